@@ -48,5 +48,10 @@ def is_blocked(body: Column) -> Column:
 
 
 def code_points(text: Column) -> Column:
-    """The text as an array of one-code-point strings ([] for empty text)."""
-    return F.split(text, "")
+    """The text as an array of one-code-point strings ([] for empty text).
+
+    A regular expression matching any single code point is used rather than
+    a split on the empty pattern, whose result for empty text has varied
+    between Spark versions.
+    """
+    return F.regexp_extract_all(text, F.lit("(?s)."), 0)

@@ -2,10 +2,11 @@
 
 Lookups are joins against the vocabulary rather than map literals: Spark
 searches a map value linearly, while a broadcast hash join looks a token up
-in constant time, and Spark falls back to a shuffle join on its own when the
-vocabulary is over the broadcast threshold.  Regrouping the exploded rows by
-(shard, line_no) reuses the partitioning of the corpus, which comes out of
-the latest-version aggregate keyed the same way.
+in constant time.  The vocabulary is bounded by the number of Unicode code
+points, and it is broadcast only after its row count has been checked.
+Regrouping the exploded rows by (shard, line_no) reuses the partitioning of
+the corpus, which comes out of the latest-version aggregate keyed the same
+way, so encoding adds no shuffle of its own.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.vocabulary import CLS, PAD, SEP, UNK, token_occurrences
+from tessera.functions.text import code_points
+from tessera.operators.joins import broadcast_if_small
+from tessera.operators.vocabulary import CLS, PAD, SEP, UNK
 
 KEY = ["shard", "line_no"]
 SEQ_LEN = 64
@@ -21,43 +24,52 @@ SEQ_LEN = 64
 
 def token_ids(bodies: DataFrame, vocab: DataFrame) -> DataFrame:
     """(shard, line_no, pos, token, token_id); unknown tokens get the [UNK] id."""
-    occ = token_occurrences(bodies)
-    return occ.join(vocab, "token", "left").select(
+    occ = bodies.select(*KEY, F.posexplode(code_points(F.col("body"))).alias("pos", "token"))
+    return occ.join(broadcast_if_small(vocab), "token", "left").select(
         *KEY, "pos", "token", F.coalesce(F.col("token_id"), F.lit(UNK)).cast("int").alias("token_id"))
 
 
-def _ordered_ids(col: str) -> Column:
-    return F.transform(F.array_sort(F.collect_list(F.struct("pos", col))), lambda s: s[col])
+def _ordered(values: Column) -> Column:
+    """Values of collected (pos, value) structs in position order."""
+    return F.transform(F.array_sort(values), lambda s: s["v"])
 
 
-def encode(bodies: DataFrame, vocab: DataFrame) -> DataFrame:
-    """(shard, line_no, ids): [CLS], the body's token ids, [SEP]."""
-    occ = bodies.select(*KEY, F.posexplode_outer(F.split(F.col("body"), "")).alias("pos", "token"))
-    looked = occ.join(vocab, "token", "left").select(
-        *KEY, "pos", F.when(F.col("token").isNull(), None).otherwise(F.coalesce("token_id", F.lit(UNK))).alias("token_id"))
-    grouped = looked.groupBy(*KEY).agg(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "token_id"))).alias("p"))
-    ids = F.transform(F.array_sort(F.col("p")), lambda s: s["token_id"])
-    return grouped.select(*KEY, F.concat(F.array(F.lit(CLS)), ids, F.array(F.lit(SEP))).cast("array<int>").alias("ids"))
+def encode(bodies: DataFrame, vocab: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """(key..., ids): [CLS], the body's token ids, [SEP]; empty text gives [2, 3].
+
+    ``key`` defaults to (shard, line_no) and must identify a body.
+    """
+    key = key or KEY
+    occ = bodies.select(*key, F.posexplode_outer(code_points(F.col("body"))).alias("pos", "token"))
+    looked = occ.join(broadcast_if_small(vocab), "token", "left").select(
+        *key, "pos", F.coalesce(F.col("token_id"), F.lit(UNK)).cast("int").alias("token_id"))
+    grouped = looked.groupBy(*key).agg(
+        F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", F.col("token_id").alias("v")))).alias("p"))
+    return grouped.select(
+        *key, F.concat(F.array(F.lit(CLS)), _ordered(F.col("p")), F.array(F.lit(SEP))).cast("array<int>").alias("ids"))
 
 
-def decode(encoded: DataFrame, vocab: DataFrame) -> DataFrame:
-    """(shard, line_no, text): tokens of all ids but [CLS] and [SEP].
+def decode(encoded: DataFrame, vocab: DataFrame, key: list[str] | None = None) -> DataFrame:
+    """(key..., text): tokens of all ids but [CLS] and [SEP], in order.
 
     [PAD] and [UNK] appear literally; an id outside the vocabulary fails the
     job instead of being skipped.
     """
-    exploded = encoded.select(*KEY, F.posexplode_outer("ids").alias("pos", "token_id"))
-    keep = exploded.where(F.col("token_id").isNull() | ~F.col("token_id").isin(CLS, SEP))
-    looked = keep.join(vocab, "token_id", "left").select(
-        *KEY, "pos",
-        F.when(F.col("pos").isNull(), None)
-        .when(F.col("token").isNull(), F.raise_error(F.concat(F.lit("id not in the vocabulary: "), F.col("token_id").cast("string"))))
-        .otherwise(F.col("token")).alias("token"))
-    grouped = looked.groupBy(*KEY).agg(F.collect_list(F.when(F.col("pos").isNotNull(), F.struct("pos", "token"))).alias("p"))
-    return grouped.select(*KEY, F.array_join(F.transform(F.array_sort("p"), lambda s: s["token"]), "").alias("text"))
+    key = key or KEY
+    exploded = encoded.select(*key, F.posexplode_outer("ids").alias("pos", "token_id"))
+    looked = exploded.join(broadcast_if_small(vocab), "token_id", "left")
+    shown = F.col("pos").isNotNull() & ~F.col("token_id").isin(CLS, SEP)
+    token = (
+        F.when(F.col("token").isNull(),
+               F.raise_error(F.concat(F.lit("id not in the vocabulary: "), F.col("token_id").cast("string"))))
+        .otherwise(F.col("token"))
+    )
+    grouped = looked.groupBy(*key).agg(
+        F.collect_list(F.when(shown, F.struct("pos", token.alias("v")))).alias("p"))
+    return grouped.select(*key, F.array_join(_ordered(F.col("p")), "").alias("text"))
 
 
 def pad_to(ids: Column, length: int | Column) -> Column:
     """Ids cut or right-padded with [PAD] to ``length``."""
     n = F.lit(length) if isinstance(length, int) else length
-    return F.slice(F.concat(ids, F.array_repeat(F.lit(PAD), n - F.size(ids))), 1, n)
+    return F.slice(F.concat(ids, F.array_repeat(F.lit(PAD), F.greatest(n - F.size(ids), F.lit(0)))), 1, n)

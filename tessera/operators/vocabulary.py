@@ -33,6 +33,10 @@ def token_occurrences(bodies: DataFrame) -> DataFrame:
     return bodies.select(*KEY, F.posexplode(code_points(F.col("body"))).alias("pos", "token"))
 
 
+def specials_frame(spark: SparkSession) -> DataFrame:
+    return spark.createDataFrame(SPECIALS, "token string, token_id int")
+
+
 def token_frequencies(bodies: DataFrame) -> DataFrame:
     """(token, freq, first_shard, first_line_no, first_pos)."""
     occ = token_occurrences(bodies)
@@ -57,5 +61,4 @@ def build_vocabulary(freqs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     w = Window.orderBy(F.desc("freq"), "first_shard", "first_line_no", "first_pos")
     ranked = frequent_tokens(freqs, min_count).select(
         "token", (F.row_number().over(w) + len(SPECIALS) - 1).cast("int").alias("token_id"))
-    specials = spark.createDataFrame(SPECIALS, "token string, token_id int")
-    return specials.unionByName(ranked)
+    return specials_frame(spark).unionByName(ranked)

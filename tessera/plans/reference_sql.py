@@ -14,7 +14,9 @@ from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
 FRAGMENTS = {"valid": "valid_measurements", "scaled": "scaled_measurements",
-             "corpus": "corpus_lines", "clean": "clean_corpus", "vocab": "vocabulary", "encoded": "encoded_corpus"}
+             "corpus": "corpus_lines", "clean": "clean_corpus", "occurrences": "token_occurrences",
+             "counts": "token_counts", "vocab": "vocabulary", "encoded": "encoded_corpus",
+             "ordered": "corpus_order", "padded": "batch_padded"}
 _PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
 
@@ -32,7 +34,7 @@ def load(name: str) -> str:
 
 
 def available() -> list[str]:
-    skip = set(FRAGMENTS.values())
+    skip = set(FRAGMENTS.values()) - {"corpus_lines", "clean_corpus"}
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem not in skip)
 
 
