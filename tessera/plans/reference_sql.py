@@ -16,7 +16,8 @@ SQL_DIR = Path(__file__).with_name("sql")
 FRAGMENTS = {"valid": "valid_measurements", "scaled": "scaled_measurements",
              "corpus": "corpus_lines", "clean": "clean_corpus", "occurrences": "token_occurrences",
              "counts": "token_counts", "vocab": "vocabulary", "encoded": "encoded_corpus",
-             "ordered": "corpus_order", "padded": "batch_padded"}
+             "ordered": "corpus_order", "padded": "batch_padded", "bigrams": "bigram_counts",
+             "probs": "next_token_probs", "topk": "top_k_probs"}
 _PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
 
