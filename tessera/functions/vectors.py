@@ -36,15 +36,28 @@ def sq_l2_to(x: Column, centre: Sequence[float]) -> Column:
 METRICS = {"l1": l1_to, "sq_l2": sq_l2_to}
 
 
+def nearest_struct(x: Column, centres: Sequence[Sequence[float]], metric: str = "l1") -> Column:
+    """struct(d, j): distance to and index of the nearest centre.
+
+    ``array_min`` over (distance, index) structs orders by distance, then
+    index, so ties go to the lowest index; each distance appears once in the
+    expression, which keeps generated code small for many centres.
+    """
+    dist = METRICS[metric]
+    return F.array_min(F.array(*[
+        F.struct(dist(x, c).alias("d"), F.lit(j).alias("j")) for j, c in enumerate(centres)]))
+
+
 def nearest(x: Column, centres: Sequence[Sequence[float]], metric: str = "l1") -> tuple[Column, Column]:
     """(cluster_id, distance) of the nearest centre; ties go to the lowest id."""
+    best = nearest_struct(x, centres, metric)
+    return best["j"].cast("int"), best["d"]
+
+
+def distance_to_chosen(x: Column, centres: Sequence[Sequence[float]], index: Column, metric: str = "l1") -> Column:
+    """Distance from ``x`` to ``centres[index]`` for a per-row 0-based index."""
     dist = METRICS[metric]
-    ds = [dist(x, c) for c in centres]
-    best = ds[0] if len(ds) == 1 else F.least(*ds)
-    cid = F.lit(len(ds) - 1)
-    for j in range(len(ds) - 2, -1, -1):
-        cid = F.when(ds[j] == best, F.lit(j)).otherwise(cid)
-    return cid.cast("int"), best
+    return F.element_at(F.array(*[dist(x, c) for c in centres]), index + 1)
 
 
 def min_distance(x: Column, centres: Sequence[Sequence[float]], metric: str = "l1") -> Column:

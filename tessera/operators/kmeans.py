@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.vectors import METRICS, nearest
+from tessera.functions.vectors import METRICS, distance_to_chosen, nearest, nearest_struct
 
 DECIMALS = 9
 
@@ -60,11 +60,10 @@ class KMeansResult:
 
 def _assign_pass(points: DataFrame, runs: dict[Hashable, Centres], keys: list, metric: str, dims: int) -> dict:
     x = F.col("x")
-    structs = []
-    for idx, key in enumerate(keys):
-        cid, dist = nearest(x, runs[key], metric)
-        structs.append(F.struct(F.lit(idx).alias("run"), cid.alias("cluster_id"), dist.alias("distance")))
-    exploded = points.select("x", F.inline(F.array(*structs)))
+    structs = [F.struct(F.lit(idx).alias("run"), nearest_struct(x, runs[key], metric).alias("best"))
+               for idx, key in enumerate(keys)]
+    exploded = points.select("x", F.inline(F.array(*structs))).select(
+        "x", "run", F.col("best.j").cast("int").alias("cluster_id"), F.col("best.d").alias("distance"))
     aggs = [F.count(F.lit(1)).alias("size"), F.sum("distance").alias("total_distance")]
     aggs += [F.avg(x[i]).alias(f"m{i}") for i in range(dims)]
     rows = exploded.groupBy("run", "cluster_id").agg(*aggs).collect()
@@ -132,12 +131,9 @@ def fit(points: DataFrame, initial: Sequence[Sequence[float]], max_iter: int = 1
 def members(points: DataFrame, result: KMeansResult) -> DataFrame:
     """Per-point cluster of the last assignment and distance to its returned centre."""
     cid, _ = nearest(F.col("x"), result.used, result.metric)
-    dist = METRICS[result.metric]
-    to_final = None
-    for j in range(result.k - 1, -1, -1):
-        d = dist(F.col("x"), result.centres[j])
-        to_final = d if to_final is None else F.when(F.col("cluster_id") == j, d).otherwise(to_final)
-    return points.withColumn("cluster_id", cid).withColumn("distance", to_final)
+    with_id = points.withColumn("cluster_id", cid)
+    return with_id.withColumn(
+        "distance", distance_to_chosen(F.col("x"), result.centres, F.col("cluster_id"), result.metric))
 
 
 def centres_frame(spark: SparkSession, result: KMeansResult) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.hashing import text_key
-from tessera.functions.vectors import l1_to, min_distance, nearest
+from tessera.functions.vectors import distance_to_chosen, min_distance, nearest
 from tessera.operators import kmeans, seeding
 from tessera.operators.joins import join_null_safe
 from tessera.operators.scaling import FeatureScale, approx_centres, fit_scales, mean_abs_about
@@ -271,11 +271,7 @@ def kmeans_k_sweep(spark: SparkSession, folder: str, ks: range = range(2, 9)) ->
     for k in ks:
         res = results[k]
         cid, _ = nearest(x, res.used)
-        to_final = None
-        for j in range(res.k - 1, -1, -1):
-            d = l1_to(x, res.centres[j])
-            to_final = d if to_final is None else F.when(cid == j, d).otherwise(to_final)
-        structs.append(F.struct(F.lit(k).alias("k"), to_final.alias("d")))
+        structs.append(F.struct(F.lit(k).alias("k"), distance_to_chosen(x, res.centres, cid).alias("d")))
     totals = rec.points.select(F.inline(F.array(*structs))).groupBy("k").agg(F.sum("d").alias("total_distance"))
     meta = spark.createDataFrame(
         [(k, results[k].iterations, results[k].converged, sum(1 for s in results[k].sizes if s == 0)) for k in ks],

@@ -11,16 +11,21 @@ from pyspark.sql import SparkSession
 WORK_DIR_CONF = "tessera.work.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tessera") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tessera",
+                  conf: dict[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution on, the UI off and UTC time.
 
     On a cluster, pass the master URL of the cluster and a shuffle partition
     count sized so that one shuffle partition fits in executor memory
     (roughly input bytes / 128 MB); adaptive execution then coalesces small
-    partitions and splits skewed ones at run time.
+    partitions and splits skewed ones at run time.  ``conf`` adds settings
+    that must be fixed at start-up, such as ``spark.checkpoint.dir``.
     """
+    builder = SparkSession.builder
+    for key, value in (conf or {}).items():
+        builder = builder.config(key, value)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -52,7 +57,6 @@ def checkpoint_dir(spark: SparkSession) -> str:
         raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
     made = tempfile.mkdtemp(prefix="tessera-checkpoints-")
     sc.setCheckpointDir(made)
-    spark.conf.set("spark.checkpoint.dir", made)
     return sc.getCheckpointDir().rstrip("/")
 
 
