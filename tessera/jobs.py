@@ -13,7 +13,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import clustering, corpus, language_model, vectors
+from tessera.plans import clustering, corpus, ingest, language_model, vectors
+from tessera.streaming import verse as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -83,4 +84,10 @@ JOBS: dict[str, Job] = {
     "generate_acrostic": language_model.generate_acrostic,
     "acrostic_requests": language_model.acrostic_requests,
     "train_select_preview": language_model.train_select_preview,
+    "measure_csv_ingest": ingest.measure_csv_ingest,
+    "measurement_merge": ingest.measurement_merge,
+    "corpus_ingest": ingest.corpus_ingest,
+    "corpus_stream_ingest": streams.corpus_stream_ingest,
+    "token_counts_stream": streams.token_counts_stream,
+    "prompt_stream_generate": streams.prompt_stream_generate,
 }

@@ -17,7 +17,7 @@ FRAGMENTS = {"valid": "valid_measurements", "scaled": "scaled_measurements",
              "corpus": "corpus_lines", "clean": "clean_corpus", "occurrences": "token_occurrences",
              "counts": "token_counts", "vocab": "vocabulary", "encoded": "encoded_corpus",
              "ordered": "corpus_order", "padded": "batch_padded", "bigrams": "bigram_counts",
-             "probs": "next_token_probs", "topk": "top_k_probs"}
+             "probs": "next_token_probs", "topk": "top_k_probs", "parsed": "parsed_csv"}
 _PLACEHOLDER = re.compile(r"\{(\w+)\}")
 
 
