@@ -37,6 +37,7 @@ JOBS: dict[str, Job] = {
     "kmeans_l1_members": clustering.kmeans_l1_members,
     "kmeanspp_l1_measurements": clustering.kmeanspp_l1_measurements,
     "kmeans_trace": clustering.kmeans_trace,
+    "cluster_centers": clustering.cluster_centers,
     "kmeans_k_sweep": clustering.kmeans_k_sweep,
     "breed_medians": clustering.breed_medians,
     "cluster_breed_mix": clustering.cluster_breed_mix,

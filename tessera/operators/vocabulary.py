@@ -37,15 +37,29 @@ def specials_frame(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(SPECIALS, "token string, token_id int")
 
 
+# First position within a shard is packed as line_no * 2**POS_BITS + pos, a
+# long that a hash aggregate can keep; bodies are far shorter than 2**24.
+POS_BITS = 24
+
+
 def token_frequencies(bodies: DataFrame) -> DataFrame:
-    """(token, freq, first_shard, first_line_no, first_pos)."""
+    """(token, freq, first_shard, first_line_no, first_pos).
+
+    Two aggregation levels: per (token, shard) a hash aggregate counts and
+    keeps the packed first position (numeric buffers only, combined on every
+    partition before the shuffle); per token a small aggregate over at most
+    tokens x shards rows adds the counts and picks the earliest shard.
+    """
     occ = token_occurrences(bodies)
-    return (
-        occ.groupBy("token")
-        .agg(F.count(F.lit(1)).alias("freq"), F.min(F.struct("shard", "line_no", "pos")).alias("first"))
-        .select("token", "freq", F.col("first.shard").alias("first_shard"),
-                F.col("first.line_no").alias("first_line_no"), F.col("first.pos").alias("first_pos"))
-    )
+    packed = F.col("line_no").cast("long") * F.lit(1 << POS_BITS) + F.col("pos")
+    per_shard = occ.groupBy("token", "shard").agg(
+        F.count(F.lit(1)).alias("n"), F.min(packed).alias("first"))
+    per_token = per_shard.groupBy("token").agg(
+        F.sum("n").cast("long").alias("freq"), F.min(F.struct("shard", "first")).alias("f"))
+    return per_token.select(
+        "token", "freq", F.col("f.shard").alias("first_shard"),
+        F.shiftright(F.col("f.first"), POS_BITS).cast("int").alias("first_line_no"),
+        (F.col("f.first").bitwiseAND(F.lit((1 << POS_BITS) - 1))).cast("int").alias("first_pos"))
 
 
 def frequent_tokens(freqs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:

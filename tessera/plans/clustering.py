@@ -238,6 +238,17 @@ def kmeans_l1_measurements(spark: SparkSession, folder: str) -> DataFrame:
     return _report_from_members(spark, members, result)
 
 
+def cluster_centers(spark: SparkSession, folder: str) -> DataFrame:
+    """Final centres of the Manhattan k-means run, one row per cluster and dimension.
+
+    Dimension 0 is scaled height, 1 scaled weight.
+    """
+    _, result = _run_l1(spark, folder, "cluster_centers")
+    return kmeans.centres_frame(spark, result).select(
+        "cluster_id", F.posexplode("center").alias("dim", "value")).select(
+        "cluster_id", F.col("dim").cast("int"), "value")
+
+
 def kmeans_l1_members(spark: SparkSession, folder: str) -> DataFrame:
     """Per-record cluster, scaled features and distance to the returned centre."""
     rec, result = _run_l1(spark, folder, "kmeans_l1_members")

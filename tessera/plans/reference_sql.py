@@ -113,6 +113,13 @@ def kmeans_l1_members_sql() -> str:
                        "p.x1 AS scaled_weight, M.distance FROM M JOIN p USING (id)")
 
 
+def cluster_centers_sql() -> str:
+    ctes = unrolled_l1_kmeans(MEASURE_POINTS, FIRST_THREE.format(p="p", k=3), 2)
+    return _with(ctes, "SELECT C.cluster_id::INT AS cluster_id, d.dim::INT AS dim, "
+                       "CASE WHEN d.dim = 0 THEN C.x0 ELSE C.x1 END AS value "
+                       "FROM C JOIN stop s ON C.it = s.it, (SELECT unnest([0, 1]) AS dim) d")
+
+
 def kmeans_trace_sql() -> str:
     ctes = unrolled_l1_kmeans(MEASURE_POINTS, FIRST_THREE.format(p="p", k=3), 2)
     return _with(ctes, "SELECT U.it::INT AS iteration, U.cluster_id::INT AS cluster_id, [U.x0, U.x1] AS center, "
@@ -207,6 +214,7 @@ GENERATED = {
     "kmeans_l1_measurements": kmeans_l1_measurements_sql,
     "kmeans_l1_members": kmeans_l1_members_sql,
     "kmeans_trace": kmeans_trace_sql,
+    "cluster_centers": cluster_centers_sql,
     "cluster_breed_mix": cluster_breed_mix_sql,
     "kmeans_k_sweep": kmeans_k_sweep_sql,
     "kmeanspp_init": kmeanspp_init_sql,
