@@ -19,11 +19,15 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
+import sys
+
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions import hashing
 from tessera.functions.hashing import uniform_py
 from tessera.functions.text import TERMINATORS
 from tessera.operators.ngram import FIRST_SAMPLED_ID
@@ -67,8 +71,10 @@ def build_model(vocab: DataFrame, topk: DataFrame, order: int, k: int = TOP_K,
     absent from it were never seen; their distribution is uniform, so their
     top k are the lowest sampled ids.
     """
+    topk = topk.select("context", "token_id", "rank", "count").persist()
     n_rows = topk.count()
     if n_rows > max_rows:
+        topk.unpersist()
         raise ValueError(f"top-k table has {n_rows} rows, over the broadcast bound of {max_rows}")
     vrows = vocab.select("token", "token_id").collect()
     size = max(r["token_id"] for r in vrows) + 1
@@ -76,14 +82,21 @@ def build_model(vocab: DataFrame, topk: DataFrame, order: int, k: int = TOP_K,
     for r in vrows:
         tokens[r["token_id"]] = r["token"]
     ids = {r["token"]: r["token_id"] for r in vrows}
-    grouped: dict[tuple, list[tuple[int, int, int]]] = {}
-    for r in topk.select("context", "token_id", "rank", "count").toLocalIterator():
-        grouped.setdefault(tuple(r["context"]), []).append((r["rank"], r["token_id"], r["count"] + 1))
+    rows = topk.toPandas()
+    topk.unpersist()
     table = {}
-    for key, rows in grouped.items():
-        rows.sort()
-        table[key] = (np.array([t for _, t, _ in rows], dtype=np.int64),
-                      np.cumsum(np.array([w for _, _, w in rows], dtype=np.int64)))
+    if len(rows):
+        width = max(order - 1, 0)
+        ctx = np.array(rows["context"].tolist(), dtype=np.int64).reshape(len(rows), width)
+        rank = rows["rank"].to_numpy(dtype=np.int64)
+        idx = np.lexsort([rank] + [ctx[:, j] for j in reversed(range(width))])
+        ctx = ctx[idx]
+        token_ids = rows["token_id"].to_numpy(dtype=np.int64)[idx]
+        weights = rows["count"].to_numpy(dtype=np.int64)[idx] + 1
+        change = np.flatnonzero(np.any(ctx[1:] != ctx[:-1], axis=1)) + 1 if width else np.array([], dtype=np.int64)
+        bounds = [0, *change.tolist(), len(rows)]
+        for a, b in zip(bounds[:-1], bounds[1:]):
+            table[tuple(ctx[a].tolist())] = (token_ids[a:b], np.cumsum(weights[a:b]))
     last = min(size - 1, FIRST_SAMPLED_ID + k - 1)
     default_ids = np.arange(FIRST_SAMPLED_ID, last + 1, dtype=np.int64)
     default = (default_ids, np.arange(1, len(default_ids) + 1, dtype=np.int64))
@@ -118,8 +131,19 @@ def sample_verse(model: SamplingModel, head: str, prompt_id: int, sample_no: int
     return "".join(out), truncated
 
 
+def _ship_by_value() -> None:
+    """Pickle the sampler and its helpers by value for the Python workers.
+
+    The sampling code then runs on executors whether or not this package is
+    installed there; everything else runs in the JVM.
+    """
+    for module in (sys.modules[__name__], hashing):
+        cloudpickle.register_pickle_by_value(module)
+
+
 def generate(requests: DataFrame, model: SamplingModel, seed: int = SEED, max_draws: int = MAX_DRAWS) -> DataFrame:
     """Verses for (prompt_id, sample_no, head) rows: (prompt_id, sample_no, text, truncated, clauses)."""
+    _ship_by_value()
     spark = requests.sparkSession
     shared = spark.sparkContext.broadcast(model)
 
