@@ -1,0 +1,105 @@
+"""Batch scoring with a supplied embedding + two-layer LSTM + softmax network.
+
+The network's weights are a small table, one row per tensor:
+``(name string, shape array<int>, values array<double>)`` with the names in
+:data:`TENSORS`.  Kernels are laid out input x 4H and recurrent kernels
+H x 4H with the gates in the order input, forget, cell, output; the dense
+kernel is H x V.  The weights are collected once, checked against a size
+bound and broadcast; each task then scores its prefixes in Arrow batches
+with NumPy, grouping prefixes of equal length so a whole group advances one
+step per matrix product.  Spark explodes the returned probability arrays
+into (prefix_id, token_id, prob) rows.
+"""
+
+from __future__ import annotations
+
+import sys
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# Tensor names of the network, in evaluation order.
+TENSORS = ["embedding", "lstm1_kernel", "lstm1_recurrent", "lstm1_bias",
+           "lstm2_kernel", "lstm2_recurrent", "lstm2_bias", "dense_kernel", "dense_bias"]
+
+WEIGHTS = T.StructType([
+    T.StructField("name", T.StringType()),
+    T.StructField("shape", T.ArrayType(T.IntegerType())),
+    T.StructField("values", T.ArrayType(T.DoubleType())),
+])
+
+# Largest number of weights shipped to every executor.
+MAX_WEIGHTS = 50_000_000
+
+
+def load_weights(weights: DataFrame, max_values: int = MAX_WEIGHTS) -> dict[str, np.ndarray]:
+    """The weight tensors as NumPy arrays, after checking their total size."""
+    sizes = weights.select(F.sum(F.size("values")).alias("n")).first()["n"] or 0
+    if sizes > max_values:
+        raise ValueError(f"network has {sizes} weights, over the broadcast bound of {max_values}")
+    tensors = {r["name"]: np.array(r["values"], dtype=np.float64).reshape(r["shape"]) for r in weights.collect()}
+    missing = [n for n in TENSORS if n not in tensors]
+    if missing:
+        raise ValueError(f"weights table lacks {missing}")
+    return tensors
+
+
+def _sigmoid(x: np.ndarray) -> np.ndarray:
+    return 1.0 / (1.0 + np.exp(-x))
+
+
+def _lstm_step(x, h, c, kernel, recurrent, bias):
+    z = x @ kernel + h @ recurrent + bias
+    n = h.shape[1]
+    i, f, g, o = _sigmoid(z[:, :n]), _sigmoid(z[:, n:2 * n]), np.tanh(z[:, 2 * n:3 * n]), _sigmoid(z[:, 3 * n:])
+    c = f * c + i * g
+    return o * np.tanh(c), c
+
+
+def next_token_probs(w: dict[str, np.ndarray], prefixes: list[np.ndarray]) -> list[np.ndarray]:
+    """Softmax over the vocabulary after each prefix (one array per prefix)."""
+    out: list[np.ndarray | None] = [None] * len(prefixes)
+    by_len: dict[int, list[int]] = {}
+    for i, p in enumerate(prefixes):
+        by_len.setdefault(len(p), []).append(i)
+    h1_size = w["lstm1_recurrent"].shape[0]
+    h2_size = w["lstm2_recurrent"].shape[0]
+    for length, rows in by_len.items():
+        ids = np.stack([prefixes[i] for i in rows]) if length else np.zeros((len(rows), 0), dtype=np.int64)
+        h1 = np.zeros((len(rows), h1_size))
+        c1 = np.zeros_like(h1)
+        h2 = np.zeros((len(rows), h2_size))
+        c2 = np.zeros_like(h2)
+        for t in range(length):
+            x = w["embedding"][ids[:, t]]
+            h1, c1 = _lstm_step(x, h1, c1, w["lstm1_kernel"], w["lstm1_recurrent"], w["lstm1_bias"])
+            h2, c2 = _lstm_step(h1, h2, c2, w["lstm2_kernel"], w["lstm2_recurrent"], w["lstm2_bias"])
+        logits = h2 @ w["dense_kernel"] + w["dense_bias"]
+        logits -= logits.max(axis=1, keepdims=True)
+        probs = np.exp(logits)
+        probs /= probs.sum(axis=1, keepdims=True)
+        for j, i in enumerate(rows):
+            out[i] = probs[j]
+    return out
+
+
+def score(prefixes: DataFrame, weights: dict[str, np.ndarray]) -> DataFrame:
+    """(prefix_id, token_id, prob) for every (prefix_id, ids array<int>) row."""
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    shared = prefixes.sparkSession.sparkContext.broadcast(weights)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        w = shared.value
+        for b in batches:
+            seqs = [np.asarray(s, dtype=np.int64) for s in b["ids"]]
+            probs = next_token_probs(w, seqs)
+            yield pd.DataFrame({"prefix_id": b["prefix_id"].astype("int64"), "probs": [p.tolist() for p in probs]})
+
+    scored = prefixes.select("prefix_id", "ids").mapInPandas(run, "prefix_id long, probs array<double>")
+    return scored.select("prefix_id", F.posexplode("probs").alias("token_id", "prob")).select(
+        "prefix_id", F.col("token_id").cast("int"), "prob")

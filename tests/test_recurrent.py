@@ -1,0 +1,69 @@
+"""Recurrent-network scoring against a scalar step-by-step evaluation.
+
+The weights are random numbers made up for the test, not a trained model.
+"""
+
+from __future__ import annotations
+
+import math
+
+import numpy as np
+import pytest
+
+from tessera.operators import recurrent
+
+V, D, H1, H2 = 5, 3, 2, 2
+
+
+@pytest.fixture
+def weights():
+    rng = np.random.default_rng(7)
+    shapes = {"embedding": (V, D), "lstm1_kernel": (D, 4 * H1), "lstm1_recurrent": (H1, 4 * H1), "lstm1_bias": (4 * H1,),
+              "lstm2_kernel": (H1, 4 * H2), "lstm2_recurrent": (H2, 4 * H2), "lstm2_bias": (4 * H2,),
+              "dense_kernel": (H2, V), "dense_bias": (V,)}
+    return {n: rng.normal(size=s) for n, s in shapes.items()}
+
+
+def _sig(x):
+    return 1 / (1 + math.exp(-x))
+
+
+def _scalar_lstm(xs, kernel, rec, bias, n):
+    h, c, out = [0.0] * n, [0.0] * n, []
+    for x in xs:
+        z = [sum(x[i] * kernel[i][j] for i in range(len(x))) + sum(h[i] * rec[i][j] for i in range(n)) + bias[j]
+             for j in range(4 * n)]
+        c = [_sig(z[n + k]) * c[k] + _sig(z[k]) * math.tanh(z[2 * n + k]) for k in range(n)]
+        h = [_sig(z[3 * n + k]) * math.tanh(c[k]) for k in range(n)]
+        out.append(h)
+    return out, h
+
+
+def _brute(w, ids):
+    xs = [list(w["embedding"][i]) for i in ids]
+    seq1, h = _scalar_lstm(xs, w["lstm1_kernel"].tolist(), w["lstm1_recurrent"].tolist(), w["lstm1_bias"].tolist(), H1)
+    _, h = _scalar_lstm(seq1, w["lstm2_kernel"].tolist(), w["lstm2_recurrent"].tolist(), w["lstm2_bias"].tolist(), H2)
+    logits = [sum(h[i] * w["dense_kernel"][i][t] for i in range(H2)) + w["dense_bias"][t] for t in range(V)]
+    m = max(logits)
+    e = [math.exp(v - m) for v in logits]
+    return [v / sum(e) for v in e]
+
+
+def test_scores_match_scalar_evaluation(spark, weights):
+    prefixes = [[2], [2, 4, 1], [2, 3, 3, 4], [], [2, 4, 1]]
+    rows = [(i, p) for i, p in enumerate(prefixes)]
+    df = spark.createDataFrame(rows, "prefix_id long, ids array<int>").repartition(3)
+    got = {}
+    for r in recurrent.score(df, weights).collect():
+        got.setdefault(r["prefix_id"], [0.0] * V)[r["token_id"]] = r["prob"]
+    for i, p in enumerate(prefixes):
+        assert got[i] == pytest.approx(_brute(weights, p), rel=1e-9, abs=1e-12)
+        assert sum(got[i]) == pytest.approx(1.0)
+
+
+def test_weights_round_trip_through_a_table(spark, weights):
+    rows = [(n, list(a.shape), a.ravel().tolist()) for n, a in weights.items()]
+    loaded = recurrent.load_weights(spark.createDataFrame(rows, recurrent.WEIGHTS))
+    assert all(np.array_equal(loaded[n], weights[n]) for n in weights)
+    with pytest.raises(ValueError):
+        recurrent.load_weights(spark.createDataFrame(rows[:-1], recurrent.WEIGHTS))
