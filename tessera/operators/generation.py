@@ -6,6 +6,8 @@ is spread over tasks and one ``mapInPandas`` pass writes every verse of a
 task.  The top-k table is shipped to executors as a broadcast variable after
 its row count is checked against a bound: it holds at most k rows per
 context, and for the order-2 model the contexts are the vocabulary ids.
+Larger tables are sampled by :func:`generate_by_joins`, one join per draw
+step, with identical results (:class:`Sampler` chooses).
 
 Draws are reproducible and independent of partitioning: draw ``step`` of
 sample ``s`` of request ``r`` uses ``u = u('seed:r:s:step')`` (see
@@ -24,14 +26,16 @@ import sys
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import hashing
-from tessera.functions.hashing import uniform_py
-from tessera.functions.text import TERMINATORS
+from tessera.functions.hashing import text_key, uniform, uniform_py
+from tessera.functions.text import TERMINATORS, code_points
+from tessera.operators.joins import broadcast_if_small
 from tessera.operators.ngram import FIRST_SAMPLED_ID
 from tessera.operators.vocabulary import CLS, SEP, UNK
+from tessera.session import checkpoint_dir
 
 MAX_DRAWS = 64
 TOP_K = 100
@@ -74,7 +78,6 @@ def build_model(vocab: DataFrame, topk: DataFrame, order: int, k: int = TOP_K,
     topk = topk.select("context", "token_id", "rank", "count").persist()
     n_rows = topk.count()
     if n_rows > max_rows:
-        topk.unpersist()
         raise ValueError(f"top-k table has {n_rows} rows, over the broadcast bound of {max_rows}")
     vrows = vocab.select("token", "token_id").collect()
     size = max(r["token_id"] for r in vrows) + 1
@@ -83,7 +86,6 @@ def build_model(vocab: DataFrame, topk: DataFrame, order: int, k: int = TOP_K,
         tokens[r["token_id"]] = r["token"]
     ids = {r["token"]: r["token_id"] for r in vrows}
     rows = topk.toPandas()
-    topk.unpersist()
     table = {}
     if len(rows):
         width = max(order - 1, 0)
@@ -162,3 +164,125 @@ def generate(requests: DataFrame, model: SamplingModel, seed: int = SEED, max_dr
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     spread = requests.select("prompt_id", F.col("sample_no").cast("int"), "head").repartition(parts, "prompt_id", "sample_no")
     return spread.mapInPandas(run, OUTPUT_SCHEMA)
+
+
+def _context_rows(vocab: DataFrame, topk: DataFrame) -> DataFrame:
+    """One row per context: its top-k ids, cumulative weights and tokens, in rank order."""
+    w = Window.partitionBy("context").orderBy("rank").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = topk.join(broadcast_if_small(vocab.select("token_id", "token")), "token_id").select(
+        "context", "rank", "token_id", "token", F.sum(F.col("count") + 1).over(w).alias("cum"))
+    grouped = ranked.groupBy("context").agg(F.sort_array(F.collect_list(F.struct("rank", "token_id", "cum", "token"))).alias("s"))
+    return grouped.select("context", F.transform("s", lambda x: x["token_id"]).alias("ids"),
+                          F.transform("s", lambda x: x["cum"]).alias("cum"),
+                          F.transform("s", lambda x: x["token"]).alias("tokens"))
+
+
+def _shift(ctx: Column, new_id: Column, width: int) -> Column:
+    """The last ``width`` ids of ``ctx`` followed by ``new_id``."""
+    if width == 0:
+        return F.array().cast("array<int>")
+    return F.slice(F.concat(ctx, F.array(new_id.cast("int"))), 2, width)
+
+
+def generate_by_joins(requests: DataFrame, vocab: DataFrame, topk: DataFrame, order: int, k: int = TOP_K,
+                      seed: int = SEED, max_draws: int = MAX_DRAWS, terminators: list[str] = TERMINATORS) -> DataFrame:
+    """Verses like :func:`generate`, for top-k tables too large to broadcast.
+
+    All unfinished samples advance one draw per round: the state table (one
+    row per sample) joins the per-context top-k table on the context, picks
+    the id whose cumulative weight first exceeds ``u * total`` (the same
+    draw as the broadcast path) and moves on; finished samples leave the
+    round.  The state is checkpointed to the shared checkpoint folder every
+    round, so the plan stays one join deep and a lost executor costs at
+    most one round.
+    """
+    spark = requests.sparkSession
+    checkpoint_dir(spark)
+    width = max(order - 1, 0)
+    vrows = {r["token"]: r["token_id"] for r in vocab.select("token", "token_id").collect()}
+    terms = [vrows[t] for t in terminators if t in vrows]
+    if not terms:
+        raise ValueError("no clause terminator is in the vocabulary: a clause could never end")
+    table = _context_rows(vocab, topk).persist()
+    size = max(vrows.values()) + 1
+    last = min(size - 1, FIRST_SAMPLED_ID + k - 1)
+    id_to_token = {v: t for t, v in vrows.items()}
+    default_ids = list(range(FIRST_SAMPLED_ID, last + 1))
+    d_ids = F.array(*[F.lit(i) for i in default_ids])
+    d_cum = F.array(*[F.lit(j + 1).cast("long") for j in range(len(default_ids))])
+    d_tok = F.array(*[F.lit(id_to_token.get(i, "")) for i in default_ids])
+
+    lookup = broadcast_if_small(vocab.select(F.col("token").alias("ch"), "token_id"))
+    chars = requests.select("prompt_id", "sample_no", F.posexplode_outer(code_points(F.col("head"))).alias("i", "ch"))
+    heads = chars.join(lookup, "ch", "left").groupBy("prompt_id", "sample_no").agg(
+        F.sort_array(F.collect_list(F.when(F.col("i").isNotNull(),
+                                           F.struct("i", "ch", F.coalesce("token_id", F.lit(UNK)).alias("id"))))).alias("h"))
+    start_ctx = F.array(*[F.lit(CLS)] * width).cast("array<int>") if width else F.array().cast("array<int>")
+    state = heads.select(
+        "prompt_id", F.col("sample_no").cast("int"),
+        F.transform("h", lambda x: x["ch"]).alias("head_chars"),
+        F.transform("h", lambda x: x["id"]).cast("array<int>").alias("head_ids"),
+        F.lit(0).alias("clause"), F.lit(0).alias("draws"), F.lit(0).cast("long").alias("step"),
+        F.when(F.size("h") > 0, _shift(start_ctx, F.col("h")[0]["id"], width)).otherwise(start_ctx).alias("ctx"),
+        F.when(F.size("h") > 0, F.array(F.col("h")[0]["ch"])).otherwise(F.array().cast("array<string>")).alias("out"),
+        F.lit(False).alias("truncated"), (F.size("h") == 0).alias("done"),
+    ).checkpoint(eager=True)
+    finished = []
+    while True:
+        active = state.where(~F.col("done"))
+        finished.append(state.where(F.col("done")))
+        if active.isEmpty():
+            break
+        j = active.join(table, active["ctx"] == table["context"], "left").drop("context")
+        ids = F.coalesce("ids", d_ids)
+        cum = F.coalesce("cum", d_cum)
+        toks = F.coalesce("tokens", d_tok)
+        u = uniform(text_key(F.lit(seed), F.col("prompt_id"), F.col("sample_no"), F.col("step")))
+        target = u * F.element_at(cum, -1).cast("double")
+        idx = F.size(F.filter(cum, lambda c: c.cast("double") <= target)) + 1
+        drawn = j.select("*", F.element_at(ids, idx).alias("t"), F.element_at(toks, idx).alias("tok"))
+        t = F.col("t")
+        ended_by_term = t.isin(*terms)
+        draws = F.col("draws") + 1
+        ended = ended_by_term | (draws >= max_draws)
+        nxt = F.col("clause") + 1
+        more = nxt < F.size("head_chars")
+        out = F.when(t != SEP, F.concat("out", F.array("tok"))).otherwise(F.col("out"))
+        ctx = _shift(F.col("ctx"), t, width)
+        state = drawn.select(
+            "prompt_id", "sample_no", "head_chars", "head_ids",
+            F.when(ended, nxt).otherwise(F.col("clause")).alias("clause"),
+            F.when(ended, 0).otherwise(draws).alias("draws"),
+            (F.col("step") + 1).alias("step"),
+            F.when(ended & more, _shift(ctx, F.element_at("head_ids", nxt + 1), width)).otherwise(ctx).alias("ctx"),
+            F.when(ended & more, F.concat(out, F.array(F.element_at("head_chars", nxt + 1)))).otherwise(out).alias("out"),
+            (F.col("truncated") | (~ended_by_term & (draws >= max_draws))).alias("truncated"),
+            (ended & ~more).alias("done"),
+        ).checkpoint(eager=True)
+    table.unpersist()
+    result = finished[0]
+    for part in finished[1:]:
+        result = result.unionByName(part)
+    return result.select("prompt_id", "sample_no", F.array_join("out", "").alias("text"), "truncated",
+                         F.size("head_chars").cast("int").alias("clauses"))
+
+
+class Sampler:
+    """Samples verses from a top-k table, broadcasting it when it is small enough.
+
+    Up to ``max_rows`` rows the table is collected into a
+    :class:`SamplingModel` and verses are written in one ``mapInPandas``
+    pass; beyond that :func:`generate_by_joins` advances all samples with one
+    join per draw.  Both give the same verses.
+    """
+
+    def __init__(self, vocab: DataFrame, topk: DataFrame, order: int, k: int = TOP_K,
+                 max_rows: int = MAX_MODEL_ROWS):
+        self.vocab, self.order, self.k = vocab, order, k
+        self.topk = topk.select("context", "token_id", "rank", "count").persist()
+        self.model = build_model(vocab, self.topk, order, k) if self.topk.count() <= max_rows else None
+
+    def generate(self, requests: DataFrame, seed: int = SEED, max_draws: int = MAX_DRAWS) -> DataFrame:
+        if self.model is not None:
+            return generate(requests, self.model, seed, max_draws)
+        return generate_by_joins(requests, self.vocab, self.topk, self.order, self.k, seed, max_draws)

@@ -169,7 +169,7 @@ def lm_train_save(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sampling_model(spark: SparkSession, vocab: DataFrame, counts: DataFrame, order: int, vocab_size: int,
-                   k: int = TOP_K) -> generation.SamplingModel:
+                   k: int = TOP_K, max_rows: int = generation.MAX_MODEL_ROWS) -> generation.Sampler:
     """Top-k sampling tables from saved counts (context array<int>, token_id, count, context_total)."""
     totals = counts.groupBy("context").agg(F.first("context_total").alias("context_total"))
     if order == 2:
@@ -179,7 +179,7 @@ def sampling_model(spark: SparkSession, vocab: DataFrame, counts: DataFrame, ord
     else:
         contexts = totals
     topk = ngram.top_k(counts, contexts, vocab_size, k, context="context")
-    return generation.build_model(vocab, topk, order, k)
+    return generation.Sampler(vocab, topk, order, k, max_rows)
 
 
 def generate_acrostic(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,7 +188,7 @@ def generate_acrostic(spark: SparkSession, folder: str) -> DataFrame:
     model = sampling_model(spark, fit.prep.vocab, _as_context_array(fit.counts), ORDER, fit.vocab_size)
     requests = distinct_requests(read_table(spark, folder, "verse_prompts")).select(
         "prompt_id", "head").persist(StorageLevel.MEMORY_AND_DISK)
-    verses = generation.generate(requests.withColumn("sample_no", F.lit(0)), model)
+    verses = model.generate(requests.withColumn("sample_no", F.lit(0)))
     return verses.join(requests, "prompt_id").select("prompt_id", "head", "text", "truncated", "clauses")
 
 
@@ -208,7 +208,7 @@ def requested_samples(prompts: DataFrame, default: int = DEFAULT_SAMPLES) -> Dat
     )
 
 
-def answer_requests(spark: SparkSession, requests: DataFrame, model: generation.SamplingModel,
+def answer_requests(spark: SparkSession, requests: DataFrame, model: generation.Sampler,
                     answers_root: str) -> DataFrame:
     """Answer requests not answered under ``answers_root`` yet; returns all answers.
 
@@ -224,7 +224,7 @@ def answer_requests(spark: SparkSession, requests: DataFrame, model: generation.
         import time
         import uuid
         path = f"{answers_root.rstrip('/')}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-        generation.generate(todo, model).write.mode("errorifexists").parquet(path)
+        model.generate(todo).write.mode("errorifexists").parquet(path)
     todo.unpersist()
     return _read_answers(spark, answers_root)
 
@@ -265,6 +265,6 @@ def train_select_preview(spark: SparkSession, folder: str) -> DataFrame:
     head = preview_head(fit.prep.bodies)
     requests = spark.range(PREVIEW_SAMPLES).select(
         F.lit(0).cast("long").alias("prompt_id"), F.col("id").cast("int").alias("sample_no"), F.lit(head).alias("head"))
-    verses = generation.generate(requests, model)
+    verses = model.generate(requests)
     return verses.select("sample_no", F.lit(order).alias("n"), F.lit(head).alias("head"), "text", "truncated")
 

@@ -117,7 +117,7 @@ def token_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     return token_counts(spark, root)
 
 
-def stream_prompts(spark: SparkSession, source: DataFrame, root: str, model: generation.SamplingModel) -> None:
+def stream_prompts(spark: SparkSession, source: DataFrame, root: str, model: generation.Sampler) -> None:
     """Answer a stream of verse_prompts rows, each request once."""
     answers = f"{root}/answers"
 
@@ -127,7 +127,7 @@ def stream_prompts(spark: SparkSession, source: DataFrame, root: str, model: gen
         if earlier is not None:
             done = earlier.where(F.col("batch_id") < batch_id).select("prompt_id").distinct()
             todo = todo.join(done, "prompt_id", "left_anti")
-        verses = generation.generate(todo, model).withColumn("batch_id", F.lit(batch_id).cast("long"))
+        verses = model.generate(todo).withColumn("batch_id", F.lit(batch_id).cast("long"))
         shard_tables.replace_partitions(verses, answers, "batch_id")
 
     _run(source, each, f"{root}/checkpoint")

@@ -14,8 +14,8 @@ from tests.conftest import data_dir
 @pytest.fixture(scope="module")
 def fitted(spark):
     fit = lm.Fitted(spark, data_dir("sf0.001"))
-    model = lm.sampling_model(spark, fit.prep.vocab, lm._as_context_array(fit.counts), 2, fit.vocab_size)
-    return fit, model
+    sampler = lm.sampling_model(spark, fit.prep.vocab, lm._as_context_array(fit.counts), 2, fit.vocab_size)
+    return fit, sampler
 
 
 def _requests(spark, heads):
@@ -27,8 +27,8 @@ HEADS = ["春花秋月", "", " x𠀀", "，。"]
 
 
 def test_clauses_follow_the_head(spark, fitted):
-    _, model = fitted
-    out = generation.generate(_requests(spark, HEADS), model).collect()
+    _, sampler = fitted
+    out = sampler.generate(_requests(spark, HEADS)).collect()
     assert len(out) == len(HEADS) * 3
     for r in out:
         head = HEADS[r["prompt_id"]]
@@ -48,14 +48,14 @@ def test_clauses_follow_the_head(spark, fitted):
 
 
 def test_draws_come_from_the_top_k(fitted):
-    _, model = fitted
+    model = fitted[1].model
     allowed = {key: set(ids.tolist()) for key, (ids, _) in model.table.items()}
     for key, ids in allowed.items():
         assert len(ids) <= generation.TOP_K and min(ids) >= 3
 
 
 def test_spark_path_equals_plain_sampler_and_ignores_partitioning(spark, fitted):
-    _, model = fitted
+    model = fitted[1].model
     req = _requests(spark, HEADS)
     a = sorted(tuple(r) for r in generation.generate(req, model).collect())
     b = sorted(tuple(r) for r in generation.generate(req.repartition(5), model).collect())
@@ -70,3 +70,17 @@ def test_vocabulary_without_terminator_is_rejected(spark, fitted):
     vocab = fit.prep.vocab.where(~F.col("token").isin(*TERMINATORS))
     with pytest.raises(ValueError):
         lm.sampling_model(spark, vocab, lm._as_context_array(fit.counts), 2, fit.vocab_size)
+
+
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_join_path_equals_broadcast_path(spark, fitted, order):
+    fit, _ = fitted
+    counts = lm._order_counts(fit.encoded, [order]).drop("n")
+    small = lm.sampling_model(spark, fit.prep.vocab, counts, order, fit.vocab_size)
+    large = lm.sampling_model(spark, fit.prep.vocab, counts, order, fit.vocab_size, max_rows=0)
+    assert small.model is not None and large.model is None
+    heads = ["春花", "", " x"]
+    req = _requests(spark, heads)
+    a = sorted(tuple(r) for r in small.generate(req, max_draws=6).collect())
+    b = sorted(tuple(r) for r in large.generate(req, max_draws=6).collect())
+    assert a == b
