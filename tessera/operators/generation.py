@@ -147,10 +147,12 @@ def generate(requests: DataFrame, model: SamplingModel, seed: int = SEED, max_dr
     """Verses for (prompt_id, sample_no, head) rows: (prompt_id, sample_no, text, truncated, clauses)."""
     _ship_by_value()
     spark = requests.sparkSession
-    shared = spark.sparkContext.broadcast(model)
+    # Broadcast values are pickled by reference to their classes, so only
+    # built-in containers and arrays are shipped; the task rebuilds the model.
+    shared = spark.sparkContext.broadcast(dict(vars(model)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        m = shared.value
+        m = SamplingModel(**shared.value)
         for b in batches:
             texts, cut, clauses = [], [], []
             for pid, sno, head in zip(b["prompt_id"], b["sample_no"], b["head"]):
