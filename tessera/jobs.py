@@ -38,6 +38,7 @@ JOBS: dict[str, Job] = {
     "kmeanspp_l1_measurements": clustering.kmeanspp_l1_measurements,
     "kmeans_trace": clustering.kmeans_trace,
     "cluster_centers": clustering.cluster_centers,
+    "seeding_agreement": clustering.seeding_agreement,
     "kmeans_k_sweep": clustering.kmeans_k_sweep,
     "breed_medians": clustering.breed_medians,
     "cluster_breed_mix": clustering.cluster_breed_mix,

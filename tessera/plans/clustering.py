@@ -263,6 +263,24 @@ def kmeanspp_l1_measurements(spark: SparkSession, folder: str) -> DataFrame:
     return kmeans.report(spark, rec.points, result)
 
 
+def seeding_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How the k-means run seeded from the smallest ids and the k-means++ run agree.
+
+    One row per (first_ids_cluster, kmeanspp_cluster) pair that occurs, with
+    the number of records assigned to both in the runs' last assignments.
+    Cluster numbers are arbitrary between runs, so a stable clustering shows
+    as one dominant pair per cluster.  Both assignments are computed in one
+    pass over the points.
+    """
+    rec = scaled_records(spark, folder)
+    first = kmeans.fit(rec.points, _given_centres(rec), MAX_ITER)
+    pp = kmeans.fit(rec.points, [s["x"] for s in _kmeanspp_seeds(rec)], MAX_ITER)
+    a, _ = nearest(F.col("x"), first.used)
+    b, _ = nearest(F.col("x"), pp.used)
+    return rec.points.groupBy(a.alias("first_ids_cluster"), b.alias("kmeanspp_cluster")).agg(
+        F.count(F.lit(1)).alias("n"))
+
+
 def kmeans_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Per-iteration centres used, cluster sizes and distance totals."""
     _, result = _run_l1(spark, folder, "kmeans_trace")

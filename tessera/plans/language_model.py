@@ -19,7 +19,7 @@ from tessera.functions.text import MAX_BODY_CHARS
 from tessera.operators import encoding, generation, ngram
 from tessera.operators.joins import broadcast_if_small
 from tessera.plans.corpus import MIN_COUNT, PreparedCorpus, distinct_requests, prepare
-from tessera.session import RunFolder, job_dir
+from tessera.session import job_dir
 from tessera.sources import model_store
 from tessera.sources.verse import KEY
 from tessera.tables import read_table
@@ -147,7 +147,7 @@ def _as_context_array(counts: DataFrame) -> DataFrame:
 def model_save_load(spark: SparkSession, folder: str) -> DataFrame:
     """Save the order-2 model with vocabulary and settings, reload it, return its counts."""
     fit = Fitted(spark, folder)
-    root = RunFolder(spark, "model_save_load", folder).table("model")
+    root = job_dir(spark, "models/saved", folder)
     _save(spark, root, fit, _as_context_array(fit.counts), ORDER, None)
     saved = model_store.load(spark, root)
     return saved.counts.select(F.element_at("context", 1).alias("context_id"), "token_id", "count", "context_total")

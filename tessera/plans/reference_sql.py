@@ -191,6 +191,16 @@ def kmeanspp_l1_measurements_sql() -> str:
     return _with(ctes, l1_report_sql("q", 2))
 
 
+def seeding_agreement_sql() -> str:
+    seeds = kmeanspp_seeds_ctes()
+    ctes = seeds + unrolled_l1_kmeans("SELECT id, x0, x1 FROM p", FIRST_THREE.format(p="ap", k=3), 2, tag="a")
+    ctes += unrolled_l1_kmeans("SELECT id, x0, x1 FROM p", "SELECT cluster_id, x0, x1 FROM seeds", 2, tag="q")
+    ctes.append("aM AS (" + l1_members_sql("a", 2) + ")")
+    ctes.append("qM AS (" + l1_members_sql("q", 2) + ")")
+    return _with(ctes, "SELECT a.cluster_id::INT AS first_ids_cluster, q.cluster_id::INT AS kmeanspp_cluster, count(*) AS n "
+                       "FROM aM a JOIN qM q USING (id) GROUP BY ALL")
+
+
 def centers_converged_sql() -> str:
     ctes = unrolled_l1_kmeans(MEASURE_POINTS, FIRST_THREE.format(p="p", k=3), 2, iters=1)
     return _with(ctes, "SELECT (SELECT conv FROM V WHERE it = 1) AS converged, "
@@ -220,6 +230,7 @@ GENERATED = {
     "kmeanspp_init": kmeanspp_init_sql,
     "kmeanspp_l1_measurements": kmeanspp_l1_measurements_sql,
     "centers_converged": centers_converged_sql,
+    "seeding_agreement": seeding_agreement_sql,
     "kmeans_l1_vectors": kmeans_l1_vectors_sql,
 }
 
