@@ -103,18 +103,21 @@ def lm_loss_by_shard(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _order_counts(encoded: DataFrame, orders=ORDERS) -> DataFrame:
-    """(n, context, token_id, count, context_total) for every order in ``orders``."""
+    """(n, context, token_id, count) for every order in ``orders``."""
     pos = encoded.select("ids", F.posexplode("ids").alias("j", "token_id")).where(F.col("j") >= 1)
     per_order = F.array(*[
         F.struct(F.lit(n).alias("n"), ngram.context_ids(F.col("ids"), F.col("j"), n).alias("context")) for n in orders])
     rows = pos.select(F.col("token_id").cast("int"), F.inline(per_order))
-    counts = rows.groupBy("n", "context", "token_id").agg(F.count(F.lit(1)).alias("count"))
-    return counts.withColumn("context_total", F.sum("count").over(Window.partitionBy("n", "context")))
+    return rows.groupBy("n", "context", "token_id").agg(F.count(F.lit(1)).alias("count"))
+
+
+def _with_totals(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("context_total", F.sum("count").over(Window.partitionBy("context")))
 
 
 def _candidates(fit: Fitted) -> tuple[DataFrame, DataFrame]:
     counts = _order_counts(fit.encoded).persist(StorageLevel.MEMORY_AND_DISK)
-    scores = ngram.cross_entropy(counts, fit.vocab_size, ["n"]).select(F.col("n").cast("int"), "loss")
+    scores = ngram.grouped_losses(counts, fit.vocab_size, ["n"]).select(F.col("n").cast("int"), "loss")
     best = F.row_number().over(Window.orderBy("loss", F.desc("n"))) == 1  # one row per candidate order
     return counts, scores.select("n", "loss", best.alias("best"))
 
@@ -129,7 +132,7 @@ def _select_and_save(spark: SparkSession, folder: str) -> tuple[Fitted, DataFram
     scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
     chosen = scored.where("best").first()
     order = int(chosen["n"])
-    best_counts = counts.where(F.col("n") == order).drop("n")
+    best_counts = _with_totals(counts.where(F.col("n") == order).drop("n"))
     _save(spark, job_dir(spark, "models/best", folder), fit, best_counts, order, float(chosen["loss"]))
     return fit, scored, order, best_counts
 
