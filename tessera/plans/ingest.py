@@ -88,18 +88,28 @@ def measurement_merge(spark: SparkSession, folder: str) -> DataFrame:
     replaces its earlier rows.
     """
     root = job_dir(spark, "measurement_merge", folder)
-    parsed = measure_csv.parse(read_table(spark, folder, "measure_csv"))
+    parsed = measure_csv.parse(read_table(spark, folder, "measure_csv")).persist()
+    # One marker row per parsed file (null key), so a file's partitions are
+    # replaced even when it no longer has good or bad lines.
+    files = parsed.select(F.col("file").alias("origin")).distinct()
     quarantine = parsed.where(F.col("status") != "ok").select(
         "file", "line_no", "line", F.col("status").alias("reason"), F.col("file").alias("origin"))
+    quarantine = quarantine.unionByName(files.select(
+        F.col("origin").alias("file"), F.lit(None).cast("int").alias("line_no"), F.lit(None).cast("string").alias("line"),
+        F.lit(None).cast("string").alias("reason"), "origin"))
     shard_tables.replace_partitions(quarantine, f"{root}/quarantine", "origin")
     csv_rows = parsed.where(F.col("status") == "ok").select(
         F.concat(F.col("file"), F.lit("#"), F.col("line_no").cast("string")).alias("record_key"),
         F.lit("csv").alias("source"), "breed", "height", "weight", F.col("file").alias("origin"))
+    markers = files.select(F.lit(None).cast("string").alias("record_key"), F.lit("csv").alias("source"),
+                           F.lit(None).cast("string").alias("breed"), F.lit(None).cast("double").alias("height"),
+                           F.lit(None).cast("double").alias("weight"), "origin")
     table_rows = distinct_records(read_table(spark, folder, "measurements")).select(
         F.col("measure_id").cast("string").alias("record_key"), F.lit("table").alias("source"),
         "breed", "height", "weight", F.lit("table").alias("origin"))
-    shard_tables.replace_partitions(table_rows.unionByName(csv_rows), f"{root}/merged", "origin")
-    merged = spark.read.schema(MERGED).parquet(f"{root}/merged")
+    shard_tables.replace_partitions(table_rows.unionByName(csv_rows).unionByName(markers), f"{root}/merged", "origin")
+    parsed.unpersist()
+    merged = spark.read.schema(MERGED).parquet(f"{root}/merged").where(F.col("record_key").isNotNull())
     return merged.select("record_key", "source", "breed", "height", "weight")
 
 
