@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions.hashing import text_key
 from tessera.functions.vectors import distance_to_chosen, min_distance, nearest

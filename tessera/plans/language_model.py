@@ -195,7 +195,7 @@ def generate_acrostic(spark: SparkSession, folder: str) -> DataFrame:
     return verses.join(requests, "prompt_id").select("prompt_id", "head", "text", "truncated", "clauses")
 
 
-def _current_model(spark: SparkSession, folder: str) -> model_store.SavedModel:
+def current_model(spark: SparkSession, folder: str) -> model_store.SavedModel:
     root = job_dir(spark, "models/current", folder)
     if model_store.latest_version(spark, root) is None:
         _train_and_save(spark, folder)
@@ -247,7 +247,7 @@ def acrostic_requests(spark: SparkSession, folder: str) -> DataFrame:
     exists) and keeps answers keyed by (prompt_id, sample_no) so that a rerun
     samples only unanswered requests.
     """
-    saved = _current_model(spark, folder)
+    saved = current_model(spark, folder)
     model = sampling_model(spark, saved.vocabulary, saved.counts, saved.order, saved.vocab_size)
     requests = requested_samples(read_table(spark, folder, "verse_prompts"))
     return answer_requests(spark, requests, model, job_dir(spark, "acrostic_requests/answers", folder))

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from tessera.functions.text import code_points
 from tessera.operators import generation
 from tessera.plans import ingest
-from tessera.plans.language_model import _current_model, requested_samples, sampling_model
+from tessera.plans.language_model import current_model, requested_samples, sampling_model
 from tessera.session import job_dir
 from tessera.sources import shard_tables
 from tessera.tables import SCHEMAS
@@ -136,7 +136,7 @@ def stream_prompts(spark: SparkSession, source: DataFrame, root: str, model: gen
 def prompt_stream_generate(spark: SparkSession, folder: str) -> DataFrame:
     """Answer acrostic requests from a stream, each (prompt_id, sample_no) exactly once."""
     root = job_dir(spark, "prompt_stream_generate", folder)
-    saved = _current_model(spark, folder)
+    saved = current_model(spark, folder)
     model = sampling_model(spark, saved.vocabulary, saved.counts, saved.order, saved.vocab_size)
     stream_prompts(spark, stream_of(spark, folder, "verse_prompts"), root, model)
     answers = shard_tables.read(spark, f"{root}/answers", ANSWERS)
