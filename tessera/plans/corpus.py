@@ -146,8 +146,7 @@ def assign_batches(spark: SparkSession, folder: str) -> DataFrame:
 def _padded_in_order(spark: SparkSession, folder: str) -> tuple[DataFrame, PreparedCorpus]:
     prep = prepare(spark, folder)
     encoded = encoding.encode(prep.bodies, prep.vocab)
-    batched = batching.in_corpus_order(prep.bodies.select(*KEY), BATCH_SIZE)
-    return batching.pad_to_batch_max(batched.join(encoded, KEY)), prep
+    return batching.pad_to_batch_max(batching.in_corpus_order(encoded, BATCH_SIZE)), prep
 
 
 def pad_to_batch_max(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,9 +262,8 @@ def heavy_tokens_approx(spark: SparkSession, folder: str, share: float = HEAVY_S
 
 
 def _shuffled_batches(prep: PreparedCorpus, seed: int = SHUFFLE_SEED) -> DataFrame:
-    encoded = encoding.encode(prep.bodies, prep.vocab)
-    order = batching.shuffled_epochs(prep.bodies.select(*KEY), 1, seed, BATCH_SIZE)
-    padded = batching.pad_to_batch_max(order.join(encoded, KEY))
+    encoded = encoding.encode(prep.bodies, prep.vocab).persist(StorageLevel.MEMORY_AND_DISK)
+    padded = batching.pad_to_batch_max(batching.shuffled_epochs(encoded, 1, seed, BATCH_SIZE))
     return padded.select(*KEY, "batch_id", "slot", *batching.shift("padded"))
 
 

@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.operators.joins import broadcast_if_small
+
 
 def read_lines(spark: SparkSession, path: str, name_from: str | None = None) -> DataFrame:
     """(file, line_no, line) for every line of the files under ``path``.
@@ -47,6 +49,6 @@ def as_verse_lines(lines: DataFrame, loaded_at: dt.datetime, first_id: int = 0)
     sizes = lines.groupBy("file").agg(F.max("line_no").alias("m"))
     offsets = sizes.select("file", (F.sum(F.col("m") + 1).over(Window.orderBy("file").rowsBetween(
         Window.unboundedPreceding, -1))).alias("off"))  # one row per file
-    return lines.join(F.broadcast(offsets), "file").select(
+    return lines.join(broadcast_if_small(offsets), "file").select(
         (F.lit(first_id) + F.coalesce("off", F.lit(0)) + F.col("line_no")).cast("long").alias("line_id"),
         F.col("file").alias("shard"), "line_no", "line", F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
