@@ -65,11 +65,18 @@ def work_dir(spark: SparkSession) -> str:
     """Root folder for the tables jobs write (quarantine, models, state).
 
     ``tessera.work.dir`` wins when set; otherwise a ``tessera`` folder inside
-    the checkpoint folder is used.
+    the configured ``spark.checkpoint.dir``.  The configured value is used
+    rather than the context's checkpoint folder, which Spark suffixes with a
+    per-application id, so that saved models, answers and ingest progress
+    are found again by the next application.
     """
     explicit = spark.conf.get(WORK_DIR_CONF, None)
     if explicit:
         return explicit.rstrip("/")
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if base:
+        checkpoint_dir(spark)
+        return base.rstrip("/") + "/tessera"
     return checkpoint_dir(spark) + "/tessera"
 
 
@@ -84,10 +91,6 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     return f"{work_dir(spark)}/{job}/{tag}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
 class RunFolder:
     """A fresh folder for the tables one run of a job writes.
 
