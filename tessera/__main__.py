@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import os
 import sys
 
 from tessera.jobs import JOBS
@@ -13,12 +14,13 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="python -m tessera", description="Run one tessera job.")
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("input", help="folder holding the input tables")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", default=None, help="master URL; by default the launcher's, else local[*]")
     parser.add_argument("--shuffle-partitions", type=int, default=8)
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 prints none)")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
     args = parser.parse_args(argv)
-    spark = build_session(args.master, args.shuffle_partitions)
+    launched = "SPARK_SUBMIT_OPTS" in os.environ or "PYSPARK_GATEWAY_PORT" in os.environ
+    spark = build_session(args.master or (None if launched else "local[*]"), args.shuffle_partitions)
     df = JOBS[args.job](spark, args.input)
     if args.output:
         df.write.mode("errorifexists").parquet(args.output)

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 WORK_DIR_CONF = "tessera.work.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tessera",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "tessera",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution on, the UI off and UTC time.
 
@@ -19,13 +19,16 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     count sized so that one shuffle partition fits in executor memory
     (roughly input bytes / 128 MB); adaptive execution then coalesces small
     partitions and splits skewed ones at run time.  ``conf`` adds settings
-    that must be fixed at start-up, such as ``spark.checkpoint.dir``.
+    that must be fixed at start-up, such as ``spark.checkpoint.dir``.  With
+    ``master=None`` the master is left to the launcher (``spark-submit``).
     """
     builder = SparkSession.builder
     for key, value in (conf or {}).items():
         builder = builder.config(key, value)
+    if master:
+        builder = builder.master(master)
     return (
-        builder.master(master)
+        builder
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
