@@ -27,3 +27,20 @@ def test_assignment_is_a_fixed_point(spark):
     assert sum(r["n"] for r in crosstab) == len(ids)
     for j in range(3):
         assert abs(sum(r["share"] for r in crosstab if r["cluster_id"] == j) - 1.0) < 1e-9
+
+
+def test_well_separated_blobs_are_recovered(spark, table_folder):
+    # Made-up vectors: three tight blobs far apart, plus rows that must be rejected.
+    rng = np.random.default_rng(3)
+    centres = [(0.0, 0.0, 0.0, 0.0), (10.0, 10.0, 0.0, 0.0), (0.0, 10.0, 10.0, 10.0)]
+    rows, truth = [], {}
+    for i in range(90):
+        blob = i % 3
+        rows.append((i, [float(v) for v in np.array(centres[blob]) + rng.normal(0, 0.1, 4)], blob))
+        truth[i] = blob
+    rows += [(90, None, 1), (91, [1.0, 2.0, 3.0], 0), (92, [1.0, None, 2.0, 3.0], 2), (93, [float("nan")] * 4, None)]
+    folder = table_folder("labeled_vectors", rows, "vec_id long, features array<double>, species int")
+    got = {r["vec_id"]: r["cluster_id"] for r in JOBS["kmeans_l2_species"](spark, folder).collect()}
+    assert set(got) == set(truth)
+    pairs = {(truth[i], got[i]) for i in truth}
+    assert len(pairs) == 3 and len({b for _, b in pairs}) == 3
