@@ -1,15 +1,17 @@
 """Ingest jobs: raw measurement CSV files and raw verse lines into clean tables.
 
-The verse ingest is incremental.  Its state is two tables partitioned by
-shard under the job folder:
+The verse ingest is incremental.  Its state is two tables under the job
+folder, partitioned by a hash bucket of (shard, line_no), so that a batch
+rewrites only the buckets its keys fall in and a shard holding a large share
+of the lines is spread over all buckets:
 
 * ``lines``: the latest non-null version of every (shard, line_no) seen so
   far, with the cleaning outcome (``kept`` or the reason) and the body;
 * ``quarantine``: every other row seen (null lines, superseded versions,
   versions that fail cleaning), with the reason.
 
-A run merges a batch of new rows into the partitions of the shards the
-batch touches and leaves all other shards alone.  Merging is idempotent
+A run merges a batch of new rows into the buckets the batch touches and
+leaves all other buckets alone.  Merging is idempotent
 (the latest version of a key is a maximum; quarantine rows are keyed by
 line_id), so a run repeated after a stop, or the same rows arriving twice,
 changes nothing.  The clean corpus is ``lines`` with outcome ``kept``.
@@ -29,6 +31,13 @@ from tessera.sources.measurements import distinct_records
 from tessera.tables import read_table
 
 KEY = ["shard", "line_no"]
+BUCKETS = 256
+
+
+def key_bucket() -> F.Column:
+    """Partition bucket of a (shard, line_no) key."""
+    return F.pmod(F.xxhash64("shard", "line_no"), F.lit(BUCKETS)).cast("int")
+
 
 LINES = T.StructType([
     T.StructField("line_no", T.IntegerType()),
@@ -38,6 +47,7 @@ LINES = T.StructType([
     T.StructField("outcome", T.StringType()),
     T.StructField("body", T.StringType()),
     T.StructField("shard", T.StringType()),
+    T.StructField("bucket", T.IntegerType()),
 ])
 
 QUARANTINE = T.StructType([
@@ -47,6 +57,7 @@ QUARANTINE = T.StructType([
     T.StructField("line", T.StringType()),
     T.StructField("reason", T.StringType()),
     T.StructField("shard", T.StringType()),
+    T.StructField("bucket", T.IntegerType()),
 ])
 
 MERGED = T.StructType([
@@ -122,15 +133,14 @@ def _outcome(line) -> F.Column:
 def merge_verse_batch(spark: SparkSession, root: str, batch: DataFrame) -> None:
     """Merge raw verse rows (verse_lines columns) into the state under ``root``.
 
-    Only the partitions of shards present in ``batch`` are read and
-    rewritten.
+    Only the buckets of keys present in ``batch`` are read and rewritten.
     """
     lines_path, quarantine_path = f"{root}/lines", f"{root}/quarantine"
-    shards = batch.select("shard").distinct()
-    old_lines = shard_tables.touched(shard_tables.read(spark, lines_path, LINES), shards, "shard")
-    old_quarantine = shard_tables.touched(shard_tables.read(spark, quarantine_path, QUARANTINE), shards, "shard")
+    rows = batch.select("shard", "line_no", "line_id", "loaded_at", "line", key_bucket().alias("bucket"))
+    buckets = rows.select("bucket").distinct()
+    old_lines = shard_tables.touched(shard_tables.read(spark, lines_path, LINES), buckets, "bucket")
+    old_quarantine = shard_tables.touched(shard_tables.read(spark, quarantine_path, QUARANTINE), buckets, "bucket")
 
-    rows = batch.select("shard", "line_no", "line_id", "loaded_at", "line")
     known = rows
     if old_lines is not None:
         known = known.unionByName(old_lines.select(*rows.columns))
@@ -150,11 +160,11 @@ def merge_verse_batch(spark: SparkSession, root: str, batch: DataFrame) -> None:
     classified = shard_tables.materialize(classified)
     current = classified.where(~F.col("outcome").isin("null_line", "superseded")).select(
         "line_no", "loaded_at", "line_id", "line", "outcome",
-        F.when(F.col("outcome") == "kept", body_of(normalize_colons(F.col("text")))).alias("body"), "shard")
+        F.when(F.col("outcome") == "kept", body_of(normalize_colons(F.col("text")))).alias("body"), "shard", "bucket")
     rejected = classified.where(F.col("outcome") != "kept").select(
-        "line_no", "line_id", "loaded_at", "line", F.col("outcome").alias("reason"), "shard")
-    shard_tables.replace_partitions(current, lines_path, "shard")
-    shard_tables.replace_partitions(rejected, quarantine_path, "shard")
+        "line_no", "line_id", "loaded_at", "line", F.col("outcome").alias("reason"), "shard", "bucket")
+    shard_tables.replace_partitions(current, lines_path, "bucket", uniform=True)
+    shard_tables.replace_partitions(rejected, quarantine_path, "bucket", uniform=True)
 
 
 def clean_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -52,13 +52,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def replace_partitions(df: DataFrame, path: str, column: str) -> None:
+def replace_partitions(df: DataFrame, path: str, column: str, uniform: bool = False) -> None:
     """Write ``df`` partitioned by ``column``, replacing only the partitions it holds.
 
-    Rows are not regrouped by ``column`` first: every task writes its own
-    files for the partitions it holds, so a partition holding a large share
-    of the rows is written by many tasks rather than one.
+    With ``uniform`` (the column is a hash bucket, so no value holds an
+    outsized share) rows are regrouped by ``column`` first and each
+    partition is written by one task, as few files.  Otherwise every task
+    writes its own files for the partitions it holds, so a partition holding
+    a large share of the rows is written by many tasks rather than one.
     """
+    if uniform:
+        df = df.repartition(column)
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
 
 

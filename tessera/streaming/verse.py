@@ -8,8 +8,8 @@ a failure or a restart leaves the tables as one clean run would:
 
 * verse lines are merged into per-shard state exactly as the batch ingest
   does (latest version wins whatever the arrival order);
-* character counts are recomputed for the shards a batch touches and
-  replace those shards' partitions;
+* character counts are recomputed for the key buckets a batch touches and
+  replace those buckets' partitions;
 * acrostic requests already answered by an earlier micro-batch are skipped,
   and a micro-batch's answers replace its own partition.
 
@@ -35,7 +35,7 @@ from tessera.tables import SCHEMAS
 COUNTS = T.StructType([
     T.StructField("token", T.StringType()),
     T.StructField("freq", T.LongType()),
-    T.StructField("shard", T.StringType()),
+    T.StructField("bucket", T.IntegerType()),
 ])
 
 ANSWERS = T.StructType([
@@ -65,20 +65,20 @@ def _run(stream: DataFrame, each, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def refresh_counts(spark: SparkSession, root: str, shards: DataFrame) -> None:
-    """Recompute the character counts of ``shards`` from the clean lines.
+def refresh_counts(spark: SparkSession, root: str, buckets: DataFrame) -> None:
+    """Recompute the character counts of the key ``buckets`` from the clean lines.
 
-    Every touched shard gets a marker row (null token) so that its partition
-    is replaced even when no clean body is left in it.
+    Every touched bucket gets a marker row (null token) so that its
+    partition is replaced even when no clean body is left in it.
     """
-    lines = shard_tables.touched(shard_tables.read(spark, f"{root}/lines", ingest.LINES), shards, "shard")
+    lines = shard_tables.touched(shard_tables.read(spark, f"{root}/lines", ingest.LINES), buckets, "bucket")
     kept = lines.where(F.col("outcome") == "kept")
-    counts = (kept.select("shard", F.explode(code_points(F.col("body"))).alias("token"))
-              .groupBy("shard", "token").agg(F.count(F.lit(1)).alias("freq")))
-    markers = shards.select(F.lit(None).cast("string").alias("token"), F.lit(0).cast("long").alias("freq"), "shard")
+    counts = (kept.select("bucket", F.explode(code_points(F.col("body"))).alias("token"))
+              .groupBy("bucket", "token").agg(F.count(F.lit(1)).alias("freq")))
+    markers = buckets.select(F.lit(None).cast("string").alias("token"), F.lit(0).cast("long").alias("freq"), "bucket")
     shard_tables.replace_partitions(
-        shard_tables.materialize(counts.select("token", "freq", "shard").unionByName(markers)),
-        f"{root}/counts", "shard")
+        shard_tables.materialize(counts.select("token", "freq", "bucket").unionByName(markers)),
+        f"{root}/counts", "bucket", uniform=True)
 
 
 def stream_verse(spark: SparkSession, source: DataFrame, root: str, counts: bool = False) -> None:
@@ -90,7 +90,7 @@ def stream_verse(spark: SparkSession, source: DataFrame, root: str, counts: bool
             return
         ingest.merge_verse_batch(spark, root, batch)
         if counts:
-            refresh_counts(spark, root, batch.select("shard").distinct())
+            refresh_counts(spark, root, batch.select(ingest.key_bucket().alias("bucket")).distinct())
 
     _run(source, each, f"{root}/checkpoint")
 
