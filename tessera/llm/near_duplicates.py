@@ -16,6 +16,9 @@ shingles reaches a threshold.  Every pair that does is found:
 * Documents under one entry are first compared with two of them each, which
   merges groups of near copies at a linear cost.  Only pairs still in different
   components are compared after that.
+* A pair is compared by small profiles first: counts of shingles by ranges of
+  their hashes, whose smaller ones bound the intersection from above.  Only pairs
+  that pass have their texts brought together.
 """
 
 from __future__ import annotations
@@ -30,6 +33,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
 from tessera.llm.words import mix, shingle_sets, text_slices, words_of
+from tessera.operators.joins import broadcast_if_small
 from tessera.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
@@ -45,16 +49,30 @@ def set_key(s: np.ndarray) -> tuple[int, int, int]:
     return len(s), int(np.sum(s, dtype=np.uint64)), int(np.sum(mix(s ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64))
 
 
+def profile(s: np.ndarray) -> np.ndarray:
+    """Numbers of the set's hashes in equal ranges; about eight a range in large sets."""
+    bits = max(5, len(s).bit_length() - 3)
+    return np.bincount((s >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint16)
+
+
+def may_reach(a: np.ndarray, b: np.ndarray, similarity: Fraction) -> bool:
+    """Whether sets with these profiles can be so similar."""
+    a, b = (a, b) if len(a) <= len(b) else (b, a)
+    b = b.reshape(len(a), -1).sum(axis=1)
+    shared, both = int(np.minimum(a, b).sum()), int(a.sum()) + int(b.sum())
+    return shared * similarity.denominator >= (both - shared) * similarity.numerator
+
+
 def _set_keys(k: int):
-    """(id, text) batches to (id, n_shingles, k1, k2): a 128-bit key of each shingle set."""
+    """(id, text) batches to (id, n_shingles, k1, k2, profile): a 128-bit key of each shingle set and its profile."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                n, k1, k2 = zip(*map(set_key, shingle_sets(words_of(part.column("text")), k)), strict=True)
+                n, k1, k2, profiles = zip(*((*set_key(s), profile(s).tobytes()) for s in shingle_sets(words_of(part.column("text")), k)), strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(n, pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (k1, k2))],
-                    ["id", "n_shingles", "k1", "k2"])
+                    [part.column("id"), pa.array(n, pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (k1, k2)), pa.array(profiles, pa.binary())],
+                    ["id", "n_shingles", "k1", "k2", "profile"])
 
     return run
 
@@ -158,6 +176,18 @@ def _index(k: int, similarity: Fraction, common):
     return run
 
 
+def _promising(similarity: Fraction):
+    """(a, b, profile, profile_b) batches to the (a, b) that may reach the similarity."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            profiles = zip(batch.column("profile").to_pylist(), batch.column("profile_b").to_pylist(), strict=True)
+            keep = [may_reach(np.frombuffer(x, np.uint16).astype(np.int64), np.frombuffer(y, np.uint16).astype(np.int64), similarity) for x, y in profiles]
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    return run
+
+
 def _similar(k: int, similarity: Fraction):
     """(a, b, text, text_b) batches to the (a, b) whose sets reach the similarity."""
 
@@ -172,7 +202,7 @@ def _similar(k: int, similarity: Fraction):
                     both = len(x) + len(other)
                     shared = both - len(np.union1d(x, other)) if min(len(x), len(other)) * similarity.denominator >= max(len(x), len(other)) * similarity.numerator else 0
                     keep.append(shared > 0 and shared * similarity.denominator >= (both - shared) * similarity.numerator)
-                yield part.select(["a", "b"]).filter(pa.array(keep))
+                yield part.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
 
@@ -191,21 +221,25 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         raise ValueError("the similarity must be from 4/5 to 1")
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    keyed = docs.mapInArrow(_set_keys(k), "id long, n_shingles long, k1 long, k2 long").checkpoint()
+    keyed = docs.mapInArrow(_set_keys(k), "id long, n_shingles long, k1 long, k2 long, profile binary").checkpoint()
     named = keyed.where("id is not null and n_shingles > 0")
     nodes = named.groupBy("n_shingles", "k1", "k2").agg(F.min("id").alias("node"))
     members = named.join(nodes, ["n_shingles", "k1", "k2"]).select("id", "node").distinct().checkpoint()
+    profiles = keyed.select("id", "profile").join(members.where("id = node"), "id").select("node", "profile").dropDuplicates(["node"])
 
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, k, common_share))
     index = docs.where("id is not null").mapInArrow(_index(k, similarity, common), "entry long, id long")
     shared = index.groupBy("entry").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("entry")
     lists = (index.join(shared, "entry").join(members, "id").select("entry", "node").distinct()).checkpoint()
-    texts = docs.join(lists.select(F.col("node").alias("id")).distinct(), "id").dropDuplicates(["id"]).checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
-        with_texts = (pairs.join(texts.select(F.col("id").alias("a"), "text"), "a")
-                      .join(texts.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b"))
-        return with_texts.mapInArrow(_similar(k, similarity), "a long, b long").checkpoint()
+        """Those of the (a, b) pairs that reach the similarity."""
+        near = (pairs.join(profiles.withColumnRenamed("node", "a"), "a").join(profiles.withColumnsRenamed({"node": "b", "profile": "profile_b"}), "b")
+                .mapInArrow(_promising(similarity), "a long, b long").checkpoint())
+        compared = broadcast_if_small(near.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+        texts = docs.join(compared, "id").dropDuplicates(["id"])
+        return (near.join(texts.withColumnRenamed("id", "a"), "a").join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b")
+                .mapInArrow(_similar(k, similarity), "a long, b long").checkpoint())
 
     ends = lists.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
     ended = lists.join(ends, "entry")
@@ -214,7 +248,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     links = linked(star)
     parts = connected_components(links)
 
-    placed = (lists.join(parts, "node", "left").select("entry", "node", F.coalesce("component", "node").alias("part")))
+    placed = lists.join(parts, "node", "left").select("entry", "node", F.coalesce("component", "node").alias("part"))
     split = placed.groupBy("entry").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("entry")
     open_lists = placed.join(split, "entry").checkpoint()
     left, right = open_lists.alias("l"), open_lists.alias("r")

@@ -89,6 +89,15 @@ def words_of(texts: pa.Array, word_bytes: np.ndarray = _WORD_BYTES) -> Words:
     return Words(hash_runs(data, starts, ends), np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted distinct values; faster on short arrays than NumPy's own."""
+    values = np.sort(values)
+    new = np.empty(len(values), bool)
+    new[:1] = True
+    np.not_equal(values[1:], values[:-1], out=new[1:])
+    return values[new]
+
+
 def shingle_sets(words: Words, k: int) -> Iterator[np.ndarray]:
     """Per text the sorted distinct hashes of its runs of ``k`` words.
 
@@ -103,7 +112,7 @@ def shingle_sets(words: Words, k: int) -> Iterator[np.ndarray]:
     runs = mix(runs)
     for a, b in zip(words.bounds[:-1].tolist(), words.bounds[1:].tolist(), strict=True):
         if b - a >= k:
-            yield np.unique(runs[a:b - k + 1])
+            yield distinct(runs[a:b - k + 1])
         elif b > a:
             yield mix(np.array([np.sum(h[a:b] * factors[:b - a], dtype=np.uint64) + np.uint64(b - a)], np.uint64))
         else:
