@@ -28,7 +28,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -224,13 +224,13 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     keyed = docs.mapInArrow(_set_keys(k), "id long, n_shingles long, k1 long, k2 long, profile binary").checkpoint()
     named = keyed.where("id is not null and n_shingles > 0")
     nodes = named.groupBy("n_shingles", "k1", "k2").agg(F.min("id").alias("node"))
-    members = named.join(nodes, ["n_shingles", "k1", "k2"]).select("id", "node").distinct().checkpoint()
+    members = named.join(nodes, ["n_shingles", "k1", "k2"]).select("id", "node", F.col("n_shingles").alias("n")).distinct().checkpoint()
     profiles = keyed.select("id", "profile").join(members.where("id = node"), "id").select("node", "profile").dropDuplicates(["node"])
 
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, k, common_share))
     index = docs.where("id is not null").mapInArrow(_index(k, similarity, common), "entry long, id long")
     shared = index.groupBy("entry").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("entry")
-    lists = (index.join(shared, "entry").join(members, "id").select("entry", "node").distinct()).checkpoint()
+    lists = (index.join(shared, "entry").join(members, "id").select("entry", "node", "n").distinct()).checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the (a, b) pairs that reach the similarity."""
@@ -241,20 +241,23 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         return (near.join(texts.withColumnRenamed("id", "a"), "a").join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b")
                 .mapInArrow(_similar(k, similarity), "a long, b long").checkpoint())
 
-    ends = lists.groupBy("entry").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
+    def sizes_fit(a: str, b: str) -> Column:
+        return F.least(a, b) * similarity.denominator >= F.greatest(a, b) * similarity.numerator
+
+    ends = lists.groupBy("entry").agg(F.min(F.struct("node", "n")).alias("low"), F.max(F.struct("node", "n")).alias("high")).where("low.node < high.node")
     ended = lists.join(ends, "entry")
-    star = (ended.select(F.col("node").alias("a"), F.col("low").alias("b")).where("a <> b")
-            .union(ended.select(F.col("node").alias("a"), F.col("high").alias("b")).where("a <> b and a <> low")).distinct())
+    star = (ended.where((F.col("node") != F.col("low.node")) & sizes_fit("n", "low.n")).select(F.col("node").alias("a"), F.col("low.node").alias("b"))
+            .union(ended.where((F.col("node") != F.col("high.node")) & sizes_fit("n", "high.n")).select(F.col("high.node").alias("a"), F.col("node").alias("b")))
+            .distinct().checkpoint())
     links = linked(star)
     parts = connected_components(links)
 
-    placed = lists.join(parts, "node", "left").select("entry", "node", F.coalesce("component", "node").alias("part"))
+    placed = lists.join(parts, "node", "left").select("entry", "node", "n", F.coalesce("component", "node").alias("part"))
     split = placed.groupBy("entry").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("entry")
-    open_lists = placed.join(split, "entry").checkpoint()
+    open_lists = placed.join(split, "entry")
     left, right = open_lists.alias("l"), open_lists.alias("r")
-    rest = (left.join(right, (F.col("l.entry") == F.col("r.entry")) & (F.col("l.part") < F.col("r.part")))
-            .select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")).distinct()
-            .join(star.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), ["a", "b"], "left_anti"))
+    rest = (left.join(right, (F.col("l.entry") == F.col("r.entry")) & (F.col("l.part") < F.col("r.part")) & sizes_fit("l.n", "r.n"))
+            .select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")).distinct().join(star, ["a", "b"], "left_anti"))
     parts = connected_components(links.union(linked(rest)))
 
     found = members.join(parts, "node", "left").groupBy("id").agg(F.min(F.coalesce("component", "node")).alias("component_id"))
