@@ -13,9 +13,9 @@ shingles reaches a threshold.  Every pair that does is found:
   shingle for each class it uses, since a class may share one shingle without
   sharing a pair.  So a sentence found in a third of all documents makes no
   entry with all of them.
-* Documents under one entry are first compared with two of them each, which
-  merges groups of near copies at a linear cost.  Only pairs still in different
-  components are compared after that.
+* Documents under one entry are first compared with one of them, in a few rounds
+  with another one each, which merges groups of near copies at a linear cost.
+  Only pairs still in different components are compared after that.
 * A pair is compared by small profiles first: counts of shingles by ranges of
   their hashes, whose smaller ones bound the intersection from above.  Only pairs
   that pass have their texts brought together.
@@ -40,6 +40,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = Fraction(4, 5)
 #: A shingle is common when more than this share of documents has it.  Only the cost depends on it.
 COMMON_SHARE = 1 / 2000
+#: Rounds of comparing the documents under an entry with one of them.
+ROUNDS = 3
 #: Shingles counted together when common ones are looked for.
 COUNTED_AT_ONCE = 4_000_000
 
@@ -228,7 +230,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     profiles = keyed.select("id", "profile").join(members.where("id = node"), "id").select("node", "profile").dropDuplicates(["node"])
 
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, k, common_share))
-    index = docs.where("id is not null").mapInArrow(_index(k, similarity, common), "entry long, id long")
+    index = docs.where("id is not null").mapInArrow(_index(k, similarity, common), "entry long, id long").repartition("entry")  # read twice, shuffled once
     shared = index.groupBy("entry").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("entry")
     lists = (index.join(shared, "entry").join(members, "id").select("entry", "node", "n").distinct()).checkpoint()
 
@@ -244,20 +246,21 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     def sizes_fit(a: str, b: str) -> Column:
         return F.least(a, b) * similarity.denominator >= F.greatest(a, b) * similarity.numerator
 
-    ends = lists.groupBy("entry").agg(F.min(F.struct("node", "n")).alias("low"), F.max(F.struct("node", "n")).alias("high")).where("low.node < high.node")
-    ended = lists.join(ends, "entry")
-    star = (ended.where((F.col("node") != F.col("low.node")) & sizes_fit("n", "low.n")).select(F.col("node").alias("a"), F.col("low.node").alias("b"))
-            .union(ended.where((F.col("node") != F.col("high.node")) & sizes_fit("n", "high.n")).select(F.col("high.node").alias("a"), F.col("node").alias("b")))
-            .distinct().checkpoint())
-    links = linked(star)
-    parts = connected_components(links)
-
-    placed = lists.join(parts, "node", "left").select("entry", "node", "n", F.coalesce("component", "node").alias("part"))
-    split = placed.groupBy("entry").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("entry")
-    open_lists = placed.join(split, "entry")
+    links, compared, open_lists = None, None, lists.withColumn("part", F.col("node"))
+    for turn in range(ROUNDS):
+        leader = F.min(F.struct(F.xxhash64(F.lit(turn), "node").alias("rank"), "node", "n", "part")).alias("leader")
+        led = open_lists.join(open_lists.groupBy("entry").agg(leader), "entry").where((F.col("part") != F.col("leader.part")) & sizes_fit("n", "leader.n"))
+        pairs = led.select(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b")).distinct()
+        pairs = (pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti")).checkpoint()
+        compared = pairs if compared is None else compared.union(pairs)
+        links = linked(pairs) if links is None else links.union(linked(pairs))
+        parts = connected_components(links)
+        placed = open_lists.drop("part").join(parts, "node", "left").select("entry", "node", "n", F.coalesce("component", "node").alias("part")).repartition("entry")
+        split = placed.groupBy("entry").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("entry")
+        open_lists = placed.join(split, "entry").checkpoint()
     left, right = open_lists.alias("l"), open_lists.alias("r")
     rest = (left.join(right, (F.col("l.entry") == F.col("r.entry")) & (F.col("l.part") < F.col("r.part")) & sizes_fit("l.n", "r.n"))
-            .select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")).distinct().join(star, ["a", "b"], "left_anti"))
+            .select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")).distinct().join(compared, ["a", "b"], "left_anti"))
     parts = connected_components(links.union(linked(rest)))
 
     found = members.join(parts, "node", "left").groupBy("id").agg(F.min(F.coalesce("component", "node")).alias("component_id"))
