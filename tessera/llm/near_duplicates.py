@@ -38,12 +38,12 @@ from tessera.session import checkpoint_dir
 
 SHINGLE_WORDS = 5
 SIMILARITY = Fraction(4, 5)
-#: A shingle is common when more than this share of documents has it.  Only the cost depends on it.
-COMMON_SHARE = 1 / 2000
+#: A shingle is common when more documents than this would be indexed by it.  Only the cost depends on it.
+COMMON_FROM = 50
+#: Bound of the common shingles known to every task: 32 MB.
+MOST_COMMON = 4_000_000
 #: Rounds of comparing the documents under an entry with one of them.
-ROUNDS = 3
-#: Shingles counted together when common ones are looked for.
-COUNTED_AT_ONCE = 4_000_000
+ROUNDS = 2
 
 
 def set_key(s: np.ndarray) -> tuple[int, int, int]:
@@ -79,44 +79,16 @@ def _set_keys(k: int):
     return run
 
 
-def _locally_common(k: int, share: float):
-    """(text) batches to (shingle, count) of those common within a chunk of the input.
+def common_shingles(docs: DataFrame, k: int, similarity: Fraction, common_from: int) -> np.ndarray:
+    """Sorted hashes of the shingles that more than ``common_from`` documents would be indexed by.
 
-    A shingle above the share over all documents is above it in at least one
-    chunk, so the chunks' findings hold every common shingle.
+    They are sent to every task, so at most the ``MOST_COMMON`` commonest are taken.  Links
+    don't depend on which shingles count as common.
     """
-
-    def found(sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        if sets:
-            values, counts = np.unique(np.concatenate(sets), return_counts=True)
-            keep = counts > max(2, share * len(sets))
-            yield pa.RecordBatch.from_arrays([pa.array(values[keep].view(np.int64)), pa.array(counts[keep])], ["shingle", "count"])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, held = [], 0
-        for batch in batches:
-            for part in text_slices(batch):
-                for s in shingle_sets(words_of(part.column("text")), k):
-                    sets.append(s)
-                    held += len(s)
-                if held > COUNTED_AT_ONCE:
-                    yield from found(sets)
-                    sets, held = [], 0
-        yield from found(sets)
-
-    return run
-
-
-def common_shingles(docs: DataFrame, k: int, share: float) -> np.ndarray:
-    """Sorted hashes of the shingles in more than about ``share`` of all documents.
-
-    At most (mean set size) / share of them exist, whatever the number of
-    documents, so they fit on the driver and in each task.
-    """
-    total = docs.count()
-    rows = (docs.select("text").mapInArrow(_locally_common(k, share), "shingle long, count long")
-            .groupBy("shingle").agg(F.sum("count").alias("n")).where(F.col("n") > max(2, share * total / 2)).select("shingle"))
-    return np.sort(rows.toPandas()["shingle"].to_numpy(np.int64).view(np.uint64))
+    alone = docs.sparkSession.sparkContext.broadcast(np.empty(0, np.uint64))
+    counts = docs.mapInArrow(_index(k, similarity, alone), "entry long, id long").groupBy("entry").count().where(F.col("count") > common_from)
+    rows = counts.orderBy(F.desc("count"), "entry").limit(MOST_COMMON).select("entry").toPandas()
+    return np.sort(rows["entry"].to_numpy(np.int64).view(np.uint64))
 
 
 def index_entries(s: np.ndarray, common: np.ndarray, similarity: Fraction) -> np.ndarray:
@@ -210,7 +182,7 @@ def _similar(k: int, similarity: Fraction):
 
 
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = SHINGLE_WORDS,
-                              similarity: Fraction = SIMILARITY, common_share: float = COMMON_SHARE) -> DataFrame:
+                              similarity: Fraction = SIMILARITY, common_from: int = COMMON_FROM) -> DataFrame:
     """(id, n_shingles, component_id) for every row of ``docs``.
 
     ``component_id`` is the smallest id reachable over links, the row's own
@@ -229,8 +201,8 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     members = named.join(nodes, ["n_shingles", "k1", "k2"]).select("id", "node", F.col("n_shingles").alias("n")).distinct().checkpoint()
     profiles = keyed.select("id", "profile").join(members.where("id = node"), "id").select("node", "profile").dropDuplicates(["node"])
 
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, k, common_share))
-    index = docs.where("id is not null").mapInArrow(_index(k, similarity, common), "entry long, id long").repartition("entry")  # read twice, shuffled once
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs.where("id is not null"), k, similarity, common_from))
+    index = docs.where("id is not null").mapInArrow(_index(k, similarity, common), "entry long, id long").where("entry is not null and id is not null").repartition("entry")  # read twice, shuffled once
     shared = index.groupBy("entry").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("entry")
     lists = (index.join(shared, "entry").join(members, "id").select("entry", "node", "n").distinct()).checkpoint()
 

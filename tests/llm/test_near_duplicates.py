@@ -51,11 +51,11 @@ def made_up_corpus() -> list[tuple]:
     return list(zip(order, rows, strict=True))
 
 
-@pytest.mark.parametrize("common_share", [1 / 2000, 0.2])
-def test_components_equal_those_of_all_pairs(spark, common_share):
+@pytest.mark.parametrize("common_from", [50, 2])
+def test_components_equal_those_of_all_pairs(spark, common_from):
     rows = made_up_corpus()
     df = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicate_components(df, common_share=common_share).collect()}
+    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in near_duplicate_components(df, common_from=common_from).collect()}
     assert got == brute_force(rows)
 
 
