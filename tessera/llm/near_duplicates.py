@@ -205,6 +205,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     index = docs.where("id is not null").mapInArrow(_index(k, similarity, common), "entry long, id long").where("entry is not null and id is not null").repartition("entry")  # read twice, shuffled once
     shared = index.groupBy("entry").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("entry")
     lists = (index.join(shared, "entry").join(members, "id").select("entry", "node", "n").distinct()).checkpoint()
+    lists = lists.join(lists.groupBy("node").agg(F.count("*").alias("entries")), "node").checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the (a, b) pairs that reach the similarity."""
@@ -220,14 +221,15 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     links, compared, open_lists = None, None, lists.withColumn("part", F.col("node"))
     for turn in range(ROUNDS):
-        leader = F.min(F.struct(F.xxhash64(F.lit(turn), "node").alias("rank"), "node", "n", "part")).alias("leader")
+        rank = F.xxhash64("node") if turn else -F.col("entries")  # the text that most others were made from shares the most entries
+        leader = F.min(F.struct(rank.alias("rank"), "node", "n", "part")).alias("leader")
         led = open_lists.join(open_lists.groupBy("entry").agg(leader), "entry").where((F.col("part") != F.col("leader.part")) & sizes_fit("n", "leader.n"))
         pairs = led.select(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b")).distinct()
         pairs = (pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti")).checkpoint()
         compared = pairs if compared is None else compared.union(pairs)
         links = linked(pairs) if links is None else links.union(linked(pairs))
         parts = connected_components(links)
-        placed = open_lists.drop("part").join(parts, "node", "left").select("entry", "node", "n", F.coalesce("component", "node").alias("part")).repartition("entry")
+        placed = open_lists.drop("part").join(parts, "node", "left").select("entry", "node", "n", "entries", F.coalesce("component", "node").alias("part")).repartition("entry")
         split = placed.groupBy("entry").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("entry")
         open_lists = placed.join(split, "entry").checkpoint()
     left, right = open_lists.alias("l"), open_lists.alias("r")
