@@ -15,7 +15,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", choices=sorted(JOBS))
     parser.add_argument("input", help="folder holding the input tables")
     parser.add_argument("--master", default=None, help="master URL; by default the launcher's, else local[*]")
-    parser.add_argument("--shuffle-partitions", type=int, default=8)
+    parser.add_argument("--shuffle-partitions", type=int, help="by default the launcher's setting or Spark's own")
     parser.add_argument("--show", type=int, default=20, help="rows to print (0 prints none)")
     parser.add_argument("--output", help="write the result as Parquet to this new folder")
     args = parser.parse_args(argv)

@@ -1,20 +1,12 @@
 """Ingest jobs: raw measurement CSV files and raw verse lines into clean tables.
 
-The verse ingest is incremental.  Its state is two tables under the job
-folder, partitioned by a hash bucket of (shard, line_no), so that a batch
-rewrites only the buckets its keys fall in and a shard holding a large share
-of the lines is spread over all buckets:
-
-* ``lines``: the latest non-null version of every (shard, line_no) seen so
-  far, with the cleaning outcome (``kept`` or the reason) and the body;
-* ``quarantine``: every other row seen (null lines, superseded versions,
-  versions that fail cleaning), with the reason.
-
-A run merges a batch of new rows into the buckets the batch touches and
-leaves all other buckets alone.  Merging is idempotent
-(the latest version of a key is a maximum; quarantine rows are keyed by
-line_id), so a run repeated after a stop, or the same rows arriving twice,
-changes nothing.  The clean corpus is ``lines`` with outcome ``kept``.
+The verse ingest is incremental.  Its only state is a table of raw rows,
+``versions``, to which each run appends the rows it doesn't hold yet, told by their
+``line_id``.  A batch costs what it adds, writes in parallel like any other
+table, and a run that stops at any point and is repeated loses and repeats nothing.
+The clean corpus and the quarantine (null lines, superseded versions, lines that
+fail cleaning) are two views of that table: the latest version of each (shard, line_no)
+is chosen when they are read.
 """
 
 from __future__ import annotations
@@ -31,33 +23,15 @@ from tessera.sources.measurements import distinct_records
 from tessera.tables import read_table
 
 KEY = ["shard", "line_no"]
-BUCKETS = 256
+ROW = ["shard", "line_no", "line_id", "loaded_at", "line"]
 
-
-def key_bucket() -> F.Column:
-    """Partition bucket of a (shard, line_no) key."""
-    return F.pmod(F.xxhash64("shard", "line_no"), F.lit(BUCKETS)).cast("int")
-
-
-LINES = T.StructType([
-    T.StructField("line_no", T.IntegerType()),
-    T.StructField("loaded_at", T.TimestampType()),
-    T.StructField("line_id", T.LongType()),
-    T.StructField("line", T.StringType()),
-    T.StructField("outcome", T.StringType()),
-    T.StructField("body", T.StringType()),
+VERSIONS = T.StructType([
     T.StructField("shard", T.StringType()),
-    T.StructField("bucket", T.IntegerType()),
-])
-
-QUARANTINE = T.StructType([
     T.StructField("line_no", T.IntegerType()),
     T.StructField("line_id", T.LongType()),
     T.StructField("loaded_at", T.TimestampType()),
     T.StructField("line", T.StringType()),
-    T.StructField("reason", T.StringType()),
-    T.StructField("shard", T.StringType()),
-    T.StructField("bucket", T.IntegerType()),
+    T.StructField("batch_id", T.LongType()),
 ])
 
 MERGED = T.StructType([
@@ -126,70 +100,51 @@ def measurement_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- verse lines
 
-def _outcome(line) -> F.Column:
-    return rejection_reason(line, MAX_BODY_CHARS)
+def versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw verse row taken in under ``root``."""
+    rows = shard_tables.read(spark, f"{root}/versions", VERSIONS)
+    return spark.createDataFrame([], VERSIONS) if rows is None else rows
 
 
-def merge_verse_batch(spark: SparkSession, root: str, batch: DataFrame) -> None:
-    """Merge raw verse rows (verse_lines columns) into the state under ``root``.
+def merge_verse_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int | None = None) -> None:
+    """Add the raw verse rows (verse_lines columns) that aren't under ``root`` yet.
 
-    Only the buckets of keys present in ``batch`` are read and rewritten.
+    With a ``batch_id`` the batch replaces what an earlier try of the same batch wrote.
     """
-    lines_path, quarantine_path = f"{root}/lines", f"{root}/quarantine"
-    rows = batch.select("shard", "line_no", "line_id", "loaded_at", "line", key_bucket().alias("bucket"))
-    buckets = rows.select("bucket").distinct()
-    old_lines = shard_tables.touched(shard_tables.read(spark, lines_path, LINES), buckets, "bucket")
-    old_quarantine = shard_tables.touched(shard_tables.read(spark, quarantine_path, QUARANTINE), buckets, "bucket")
-
-    known = rows
-    if old_lines is not None:
-        known = known.unionByName(old_lines.select(*rows.columns))
-    if old_quarantine is not None:
-        known = known.unionByName(old_quarantine.select(*rows.columns))
-    known = known.dropDuplicates(["line_id"])
-
-    version = F.struct("loaded_at", "line_id")
-    latest = F.max(F.when(F.col("line").isNotNull(), version)).over(Window.partitionBy(*KEY))
+    known, path = versions(spark, root), f"{root}/versions"
+    if batch_id is not None:
+        known = known.where(F.col("batch_id") != batch_id)
+    new = batch.select(*ROW).dropDuplicates(["line_id"]).join(known.select("line_id"), "line_id", "left_anti").select(*ROW)
+    if batch_id is None:
+        new.withColumn("batch_id", F.lit(-1).cast("long")).write.mode("append").partitionBy("batch_id").parquet(path)
+    else:
+        shard_tables.replace_partitions(new.withColumn("batch_id", F.lit(batch_id).cast("long")), path, "batch_id")
+
+
+def classified(rows: DataFrame) -> DataFrame:
+    """Raw verse rows with ``outcome``, ``kept`` or the reason why not, and the ``body`` of those kept."""
+    latest = F.max(F.when(F.col("line").isNotNull(), F.struct("loaded_at", "line_id"))).over(Window.partitionBy(*KEY))
     text = strip_one_cr(F.col("line"))
-    classified = known.select(
-        "*", text.alias("text"),
-        F.when(F.col("line").isNull(), "null_line")
-        .when(version != latest, "superseded")
-        .otherwise(_outcome(text)).alias("outcome"),
-    )
-    classified = shard_tables.materialize(classified)
-    current = classified.where(~F.col("outcome").isin("null_line", "superseded")).select(
-        "line_no", "loaded_at", "line_id", "line", "outcome",
-        F.when(F.col("outcome") == "kept", body_of(normalize_colons(F.col("text")))).alias("body"), "shard", "bucket")
-    rejected = classified.where(F.col("outcome") != "kept").select(
-        "line_no", "line_id", "loaded_at", "line", F.col("outcome").alias("reason"), "shard", "bucket")
-    shard_tables.replace_partitions(current, lines_path, "bucket", uniform=True)
-    shard_tables.replace_partitions(rejected, quarantine_path, "bucket", uniform=True)
+    outcome = (F.when(F.col("line").isNull(), "null_line").when(F.struct("loaded_at", "line_id") != F.col("latest"), "superseded")
+               .otherwise(rejection_reason(text, MAX_BODY_CHARS)))
+    return (rows.select(*ROW, latest.alias("latest")).select(*ROW, outcome.alias("outcome"))
+            .withColumn("body", F.when(F.col("outcome") == "kept", body_of(normalize_colons(text)))))
 
 
 def clean_lines(spark: SparkSession, root: str) -> DataFrame:
     """(shard, line_no, body) of the clean corpus kept under ``root``."""
-    lines = shard_tables.read(spark, f"{root}/lines", LINES)
-    if lines is None:
-        return spark.createDataFrame([], "shard string, line_no int, body string")
-    return lines.where(F.col("outcome") == "kept").select("shard", "line_no", "body")
+    return classified(versions(spark, root)).where(F.col("outcome") == "kept").select("shard", "line_no", "body")
+
+
+def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every other raw row under ``root`` with the reason."""
+    return classified(versions(spark, root)).where(F.col("outcome") != "kept").select(*ROW, F.col("outcome").alias("reason"))
 
 
 def ingest_verse(spark: SparkSession, folder: str, root: str, until=None) -> None:
-    """Merge rows loaded after the last recorded watermark (and up to ``until``)."""
-    progress_path = f"{root}/progress"
-    last = shard_tables.last_progress(spark, progress_path)
+    """Take in every row of the folder's verse lines (loaded up to ``until``) that is new."""
     rows = read_table(spark, folder, "verse_lines")
-    if last is not None and last["watermark"] is not None:
-        rows = rows.where(F.col("loaded_at") > F.lit(last["watermark"]))
-    if until is not None:
-        rows = rows.where(F.col("loaded_at") <= F.lit(until))
-    rows = shard_tables.materialize(rows)
-    high = rows.agg(F.max("loaded_at")).first()[0]
-    if high is None:
-        return
-    merge_verse_batch(spark, root, rows)
-    shard_tables.record_progress(spark, progress_path, watermark=high)
+    merge_verse_batch(spark, root, rows if until is None else rows.where(F.col("loaded_at") <= F.lit(until)))
 
 
 def corpus_ingest(spark: SparkSession, folder: str) -> DataFrame:

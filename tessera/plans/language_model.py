@@ -20,6 +20,7 @@ from tessera.operators import encoding, generation, ngram
 from tessera.operators.joins import broadcast_if_small
 from tessera.plans.corpus import MIN_COUNT, PreparedCorpus, distinct_requests, prepare
 from tessera.session import job_dir
+from tessera.sources import shard_tables
 from tessera.sources import model_store
 from tessera.sources.verse import KEY
 from tessera.tables import read_table
@@ -213,7 +214,7 @@ def requested_samples(prompts: DataFrame, default: int = DEFAULT_SAMPLES) -> Dat
 
 def answer_requests(spark: SparkSession, requests: DataFrame, model: generation.Sampler,
                     answers_root: str) -> DataFrame:
-    """Answer requests not answered under ``answers_root`` yet; returns all answers.
+    """Answer requests not answered under ``answers_root`` yet; returns the answers to ``requests``.
 
     Every call writes its new answers to a fresh folder under the root, so a
     rerun (or a run after a stop) only samples what is missing.
@@ -229,15 +230,14 @@ def answer_requests(spark: SparkSession, requests: DataFrame, model: generation.
         path = f"{answers_root.rstrip('/')}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
         model.generate(todo).write.mode("errorifexists").parquet(path)
     todo.unpersist()
-    return _read_answers(spark, answers_root)
+    answers = _read_answers(spark, answers_root)
+    if answers is None:
+        return spark.createDataFrame([], generation.OUTPUT_SCHEMA)
+    return answers.join(requests.select("prompt_id", "sample_no"), ["prompt_id", "sample_no"], "left_semi")
 
 
 def _read_answers(spark: SparkSession, root: str) -> DataFrame | None:
-    from pyspark.sql.utils import AnalysisException
-    try:
-        return spark.read.schema(generation.OUTPUT_SCHEMA).parquet(f"{root.rstrip('/')}/*")
-    except AnalysisException:
-        return None
+    return shard_tables.read(spark, f"{root.rstrip('/')}/*", generation.OUTPUT_SCHEMA)
 
 
 def acrostic_requests(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,6 +21,8 @@ from tessera.tables import read_table
 
 K = 3
 MAX_ITER = 10
+#: Lloyd passes between looks at convergence.
+L2_PASSES = 50
 L2_SEED = 2
 DIM_NAMES = [f"d{i}" for i in range(DIMS)]
 
@@ -60,9 +62,12 @@ def _fit_l2(spark: SparkSession, folder: str) -> tuple[DataFrame, kmeans.KMeansR
     data = pts.select("id", array_to_vector("x").alias("v"))
     model = KMeans(k=K, seed=L2_SEED, maxIter=100, tol=0.0, featuresCol="v").fit(data)
     start = [list(map(float, c)) for c in model.clusterCenters()]
-    # MLlib stops at maxIter or when centres stop moving; a few more Lloyd
-    # passes make the returned assignment a fixed point in every case.
-    return pts, kmeans.fit(pts, start, max_iter=50, metric="sq_l2")
+    # MLlib stops at maxIter or when centres hardly move; Lloyd passes go on
+    # until the assignment is a fixed point, which they reach on any finite data.
+    result = kmeans.fit(pts, start, max_iter=L2_PASSES, metric="sq_l2")
+    while not result.converged:
+        result = kmeans.fit(pts, [list(c) for c in result.centres], max_iter=L2_PASSES, metric="sq_l2")
+    return pts, result
 
 
 def kmeans_l2_species(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,20 +3,19 @@
 from __future__ import annotations
 
 import hashlib
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
 
-WORK_DIR_CONF = "tessera.work.dir"
+WORK_DIR_CONF = "spark.tessera.work.dir"
 
 
-def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app_name: str = "tessera",
+def build_session(master: str | None = "local[*]", shuffle_partitions: int | None = None, app_name: str = "tessera",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """A session with adaptive execution on, the UI off and UTC time.
 
     On a cluster, pass the master URL of the cluster and a shuffle partition
-    count sized so that one shuffle partition fits in executor memory
+    count (by default the launcher's or Spark's own) sized so that one shuffle partition fits in executor memory
     (roughly input bytes / 128 MB); adaptive execution then coalesces small
     partitions and splits skewed ones at run time.  ``conf`` adds settings
     that must be fixed at start-up, such as ``spark.checkpoint.dir``.  With
@@ -27,12 +26,13 @@ def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8,
         builder = builder.config(key, value)
     if master:
         builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
         builder
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -67,7 +67,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession) -> str:
     """Root folder for the tables jobs write (quarantine, models, state).
 
-    ``tessera.work.dir`` wins when set; otherwise a ``tessera`` folder inside
+    ``spark.tessera.work.dir`` wins when set; otherwise a ``tessera`` folder inside
     the configured ``spark.checkpoint.dir``.  The configured value is used
     rather than the context's checkpoint folder, which Spark suffixes with a
     per-application id, so that saved models, answers and ingest progress
@@ -83,6 +83,17 @@ def work_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark) + "/tessera"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a full URI, the same whatever folder the application runs in.
+
+    A path without a scheme is completed by the session's default file system.
+    """
+    if "://" in path:
+        return path.rstrip("/")
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString().rstrip("/")
+
+
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """Folder of one job over one input folder.
 
@@ -90,7 +101,7 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     different inputs never read each other's state, while a rerun over the
     same input finds what the previous run wrote.
     """
-    tag = hashlib.md5(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    tag = hashlib.md5(qualified(spark, source).encode("utf-8")).hexdigest()[:12]
     return f"{work_dir(spark)}/{job}/{tag}"
 
 

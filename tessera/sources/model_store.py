@@ -80,7 +80,9 @@ def latest_version(spark: SparkSession, root: str) -> dict | None:
     """Settings of the newest committed version under ``root``, or None."""
     try:
         rows = spark.read.schema(SETTINGS).parquet(f"{root.rstrip('/')}/*/settings")
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     best = rows.orderBy(F.desc("version")).limit(1).collect()
     return best[0].asDict() if best else None

@@ -35,7 +35,9 @@ def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | No
     """The table at ``path`` with its explicit schema, or None before its first write."""
     try:
         return spark.read.schema(schema).parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 

@@ -6,10 +6,10 @@ stream's checkpoint (offsets and commits) lives in the same shared folder.
 The batch functions are idempotent, so a micro-batch that is replayed after
 a failure or a restart leaves the tables as one clean run would:
 
-* verse lines are merged into per-shard state exactly as the batch ingest
-  does (latest version wins whatever the arrival order);
-* character counts are recomputed for the key buckets a batch touches and
-  replace those buckets' partitions;
+* verse lines are added to the same table as by the batch ingest
+  (the latest version wins whatever the arrival order);
+* a micro-batch's changes to the character counts, from the lines it adds or
+  supersedes, replace its own partition;
 * acrostic requests already answered by an earlier micro-batch are skipped,
   and a micro-batch's answers replace its own partition.
 
@@ -35,7 +35,7 @@ from tessera.tables import SCHEMAS
 COUNTS = T.StructType([
     T.StructField("token", T.StringType()),
     T.StructField("freq", T.LongType()),
-    T.StructField("bucket", T.IntegerType()),
+    T.StructField("batch_id", T.LongType()),
 ])
 
 ANSWERS = T.StructType([
@@ -65,32 +65,29 @@ def _run(stream: DataFrame, each, checkpoint: str) -> None:
     query.awaitTermination()
 
 
-def refresh_counts(spark: SparkSession, root: str, buckets: DataFrame) -> None:
-    """Recompute the character counts of the key ``buckets`` from the clean lines.
+def record_count_changes(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
+    """Write how micro-batch ``batch_id`` changes the character counts of the clean corpus.
 
-    Every touched bucket gets a marker row (null token) so that its
-    partition is replaced even when no clean body is left in it.
+    Only lines at the batch's positions are counted: as they were with all
+    earlier batches, taken off, and as they are with this one.
     """
-    lines = shard_tables.touched(shard_tables.read(spark, f"{root}/lines", ingest.LINES), buckets, "bucket")
-    kept = lines.where(F.col("outcome") == "kept")
-    counts = (kept.select("bucket", F.explode(code_points(F.col("body"))).alias("token"))
-              .groupBy("bucket", "token").agg(F.count(F.lit(1)).alias("freq")))
-    markers = buckets.select(F.lit(None).cast("string").alias("token"), F.lit(0).cast("long").alias("freq"), "bucket")
-    shard_tables.replace_partitions(
-        shard_tables.materialize(counts.select("token", "freq", "bucket").unionByName(markers)),
-        f"{root}/counts", "bucket", uniform=True)
+    at_keys = ingest.versions(spark, root).where(F.col("batch_id") <= batch_id).join(batch.select(*ingest.KEY).distinct(), ingest.KEY, "left_semi")
+
+    def counts(rows: DataFrame, sign: int) -> DataFrame:
+        kept = ingest.classified(rows).where(F.col("outcome") == "kept")
+        return kept.select(F.explode(code_points(F.col("body"))).alias("token"), F.lit(sign).alias("change"))
+
+    changes = counts(at_keys, 1).union(counts(at_keys.where(F.col("batch_id") < batch_id), -1)).groupBy("token").agg(F.sum("change").cast("long").alias("freq"))
+    shard_tables.replace_partitions(changes.withColumn("batch_id", F.lit(batch_id).cast("long")), f"{root}/counts", "batch_id")
 
 
 def stream_verse(spark: SparkSession, source: DataFrame, root: str, counts: bool = False) -> None:
     """Apply a stream of verse_lines rows to the state under ``root``."""
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        batch = shard_tables.materialize(batch)
-        if batch.isEmpty():
-            return
-        ingest.merge_verse_batch(spark, root, batch)
+        ingest.merge_verse_batch(spark, root, batch, batch_id)
         if counts:
-            refresh_counts(spark, root, batch.select(ingest.key_bucket().alias("bucket")).distinct())
+            record_count_changes(spark, root, batch, batch_id)
 
     _run(source, each, f"{root}/checkpoint")
 

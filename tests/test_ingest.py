@@ -63,6 +63,20 @@ def test_measurement_merge_is_idempotent(spark, table_folder):
     assert [r[0] for r in first] == ["1", "a.csv#1", "a.csv#8", "b.csv#2"]
 
 
+def test_rows_arriving_late_or_twice_are_taken_in_once(spark, tmp_path):
+    """A row may arrive after a run with the same loading time as rows already taken in, or an older one."""
+    at = [dt.datetime(2026, 1, day) for day in (1, 2, 3)]
+    schema = "line_id long, shard string, line_no int, line string, loaded_at timestamp"
+    rows = [(1, "a", 0, "t:old", at[1]), (2, "a", 1, "t:b", at[1]), (3, "a", 2, "t:c", at[1]), (4, "a", 3, "t:d", at[0]), (5, "a", 0, "t:new", at[2]), (6, "a", 1, None, at[2])]
+    root = str(tmp_path / "late")
+    for some in (rows[:2], rows[:3], rows[3:4], rows[2:], rows):
+        ingest.merge_verse_batch(spark, root, spark.createDataFrame(some, schema))
+    got = sorted(tuple(r) for r in ingest.clean_lines(spark, root).collect())
+    assert got == [("a", 0, "new"), ("a", 1, "b"), ("a", 2, "c"), ("a", 3, "d")]
+    assert sorted((r["line_id"], r["reason"]) for r in ingest.quarantined_lines(spark, root).collect()) == [(1, "superseded"), (6, "null_line")]
+    assert ingest.versions(spark, root).count() == len(rows)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_incremental_ingest_equals_one_pass(spark, tmp_path, scale):
     folder = data_dir(scale)
@@ -76,7 +90,7 @@ def test_incremental_ingest_equals_one_pass(spark, tmp_path, scale):
     got = sorted(tuple(r) for r in ingest.clean_lines(spark, root).collect())
     want = sorted(tuple(r) for r in JOBS["clean_corpus"](spark, folder).collect())
     assert got == want
-    reasons = dict(spark.read.parquet(f"{root}/quarantine").groupBy("reason").count().collect())
+    reasons = dict(ingest.quarantined_lines(spark, root).groupBy("reason").count().collect())
     report = dict((r["reason"], r["n"]) for r in JOBS["corpus_quality_report"](spark, folder).collect())
     report.pop("kept", None)
     assert reasons == report
