@@ -37,6 +37,7 @@ JOBS: dict[str, Job] = {
     "kmeans_l1_members": clustering.kmeans_l1_members,
     "kmeanspp_l1_measurements": clustering.kmeanspp_l1_measurements,
     "kmeans_trace": clustering.kmeans_trace,
+    "cluster_measure_files": clustering.cluster_measure_files,
     "cluster_centers": clustering.cluster_centers,
     "seeding_agreement": clustering.seeding_agreement,
     "kmeans_k_sweep": clustering.kmeans_k_sweep,

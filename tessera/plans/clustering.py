@@ -23,6 +23,7 @@ from tessera.operators.scaling import FeatureScale, approx_centres, fit_scales,
 from tessera.operators.stats import median_abs_profile, to_long_form
 from tessera.session import RunFolder
 from tessera.sources.measurements import FEATURES, breed_key, rejected_measurements, valid_measurements
+from tessera.plans.ingest import measurement_merge
 from tessera.tables import read_table
 
 K = 3
@@ -280,6 +281,40 @@ def seeding_agreement(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"))
 
 
+def cluster_measure_files(spark: SparkSession, folder: str, k: int = K, start: str = "random", max_iter: int = MAX_ITER,
+                          files: list[str] | None = None, seed: int = 1) -> DataFrame:
+    """The cluster of every measurement record, those of raw CSV files included.
+
+    Files are parsed and merged first, with their bad lines in quarantine;
+    ``files`` limits the records to those of some CSV files.  ``start`` is ``random``,
+    ``first`` (smallest keys) or ``kmeans++``.  Records without finite height and weight
+    go to a quarantine table, final centres with their sizes to another.
+    """
+    starts = {"random": lambda p: [r["x"] for r in seeding.random_start(p, k, seed)], "first": lambda p: [r["x"] for r in seeding.smallest_ids(p, k)],
+              "kmeans++": lambda p: [r["x"] for r in seeding.kmeanspp(p, k, seed)]}
+    merged = measurement_merge(spark, folder)
+    if files is not None:
+        merged = merged.where((F.col("source") == "csv") & F.regexp_replace("record_key", "#[0-9]+$", "").isin(files))
+    finite = F.lit(True)
+    for name in ("height", "weight"):
+        finite &= F.coalesce(F.abs(name) < float("inf"), F.lit(False))
+    out = RunFolder(spark, "cluster_measure_files", folder)
+    out.write(merged.where(~finite), "quarantine")
+    valid = merged.where(finite).persist(StorageLevel.MEMORY_AND_DISK)
+    if valid.limit(k).count() < k:
+        raise ValueError(f"{k} clusters need at least as many records")
+    scales = fit_scales(valid, ["height", "weight"])
+    points = valid.select(F.col("record_key").alias("id"), "breed", F.array(*[s.apply(F.col(s.feature)) for s in scales]).alias("x")).persist(StorageLevel.MEMORY_AND_DISK)
+    chosen = [list(x) for x in starts[start](points)]
+    result = kmeans.fit(points, chosen, max_iter)
+    centres = spark.createDataFrame([(i, c, n) for i, (c, n) in enumerate(zip(map(list, result.centres), result.sizes, strict=True))], "cluster_id int, center array<double>, size long")
+    out.write(centres, "centres")
+    path = out.write(kmeans.members(points, result).select(F.col("id").alias("record_key"), "breed", "cluster_id", "distance"), "members")
+    points.unpersist()
+    valid.unpersist()
+    return spark.read.parquet(path)
+
+
 def kmeans_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Per-iteration centres used, cluster sizes and distance totals."""
     _, result = _run_l1(spark, folder, "kmeans_trace")

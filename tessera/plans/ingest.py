@@ -73,10 +73,11 @@ def measurement_merge(spark: SparkSession, folder: str) -> DataFrame:
     replaces its earlier rows.
     """
     root = job_dir(spark, "measurement_merge", folder)
-    parsed = measure_csv.parse(read_table(spark, folder, "measure_csv")).persist()
+    raw = read_table(spark, folder, "measure_csv")
+    parsed = measure_csv.parse(raw).persist()
     # One marker row per parsed file (null key), so a file's partitions are
     # replaced even when it no longer has good or bad lines.
-    files = parsed.select(F.col("file").alias("origin")).distinct()
+    files = raw.select(F.col("file").alias("origin")).distinct()
     quarantine = parsed.where(F.col("status") != "ok").select(
         "file", "line_no", "line", F.col("status").alias("reason"), F.col("file").alias("origin"))
     quarantine = quarantine.unionByName(files.select(

@@ -1,35 +1,16 @@
 """Tables partitioned by a key column and replaced one partition at a time.
 
-An incremental job touches a few partitions per run: it reads those
-partitions, merges new rows into them, cuts the lineage with a reliable
-checkpoint (the source partitions are about to be replaced) and writes them
-back with dynamic partition overwrite, leaving every other partition as it
-was.  Rewriting a partition from its full merged content is idempotent, so
-a run repeated after a failure gives the same table.
-
-A progress log records what each run consumed; it is written after the
-tables, so a run that stops half way is simply repeated.
+Rewriting a partition with its full content by dynamic partition overwrite is
+idempotent and leaves every other partition as it was, so a run
+repeated after a failure gives the same table.
 """
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from tessera.operators.joins import broadcast_if_small
-from tessera.session import checkpoint_dir
-
-PROGRESS = T.StructType([
-    T.StructField("run", T.StringType()),
-    T.StructField("watermark", T.TimestampType()),
-    T.StructField("batch_id", T.LongType()),
-])
-
 
 def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The table at ``path`` with its explicit schema, or None before its first write."""
@@ -41,41 +22,10 @@ def read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | No
         return None
 
 
-def touched(df: DataFrame | None, keys: DataFrame, column: str) -> DataFrame | None:
-    """Rows of ``df`` whose ``column`` value occurs in ``keys``."""
-    if df is None:
-        return None
-    return df.join(broadcast_if_small(keys), column, "left_semi")
-
-
-def materialize(df: DataFrame) -> DataFrame:
-    """A reliable checkpoint of ``df`` in the session's shared checkpoint folder."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def replace_partitions(df: DataFrame, path: str, column: str, uniform: bool = False) -> None:
+def replace_partitions(df: DataFrame, path: str, column: str) -> None:
     """Write ``df`` partitioned by ``column``, replacing only the partitions it holds.
 
-    With ``uniform`` (the column is a hash bucket, so no value holds an
-    outsized share) rows are regrouped by ``column`` first and each
-    partition is written by one task, as few files.  Otherwise every task
-    writes its own files for the partitions it holds, so a partition holding
-    a large share of the rows is written by many tasks rather than one.
+    Every task writes its own files for the partitions it holds, so a partition
+    with a large share of the rows is written by many tasks.
     """
-    if uniform:
-        df = df.repartition(column)
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(path)
-
-
-def last_progress(spark: SparkSession, path: str):
-    rows = read(spark, path, PROGRESS)
-    if rows is None:
-        return None
-    best = rows.orderBy(F.desc("run")).limit(1).collect()
-    return best[0] if best else None
-
-
-def record_progress(spark: SparkSession, path: str, watermark=None, batch_id: int | None = None) -> None:
-    run = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    spark.createDataFrame([(run, watermark, batch_id)], PROGRESS).coalesce(1).write.mode("append").parquet(path)

@@ -63,6 +63,33 @@ def test_measurement_merge_is_idempotent(spark, table_folder):
     assert [r[0] for r in first] == ["1", "a.csv#1", "a.csv#8", "b.csv#2"]
 
 
+def test_reparsed_file_replaces_its_rows(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def put(name, rows, schema):
+        spark.createDataFrame(rows, schema).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+
+    put("measurements", [(1, "Pug", 12.0, 8.0, dt.datetime(2026, 1, 1))], MEASUREMENTS)
+    for lines, expected in ((["Pug,1,2", "Pug,3,4"], ["1", "a#1", "a#2"]), (["Pug,x,2", "Pug,5,6"], ["1", "a#2"]), ([], ["1"])):
+        put("measure_csv", [("a", i, line) for i, line in enumerate(["breed,height,weight", *lines])], MEASURE_CSV)
+        spark.catalog.clearCache()
+        got = JOBS["measurement_merge"](spark, folder).collect()
+        assert sorted(r["record_key"] for r in got) == expected
+
+
+def test_files_and_table_are_clustered_from_a_random_start(spark, table_folder):
+    """Three far groups: the converged clusters are the groups, whatever the start, unless two starts share one."""
+    groups = [(10, 10), (500, 20), (20, 900)]
+    csv = [("a", 0, "breed,height,weight")] + [("a", i + 1, f"B{i % 3},{groups[i % 3][0] + i / 9},{groups[i % 3][1] + i / 7}") for i in range(30)]
+    table_folder("measure_csv", csv, MEASURE_CSV)
+    folder = table_folder("measurements", [(1, "B0", 11.0, 9.0, None), (2, None, None, 5.0, None), (3, "B1", float("nan"), 5.0, None)], MEASUREMENTS)
+    rows = JOBS["cluster_measure_files"](spark, folder, k=3, start="kmeans++").collect()
+    assert len(rows) == 31 and len({(r["breed"], r["cluster_id"]) for r in rows}) == 3
+    assert len(JOBS["cluster_measure_files"](spark, folder).collect()) == 31
+    with pytest.raises(ValueError):
+        JOBS["cluster_measure_files"](spark, folder, files=["none"])
+
+
 def test_rows_arriving_late_or_twice_are_taken_in_once(spark, tmp_path):
     """A row may arrive after a run with the same loading time as rows already taken in, or an older one."""
     at = [dt.datetime(2026, 1, day) for day in (1, 2, 3)]

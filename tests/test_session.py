@@ -21,6 +21,6 @@ def test_session_keeps_the_shuffle_partitions_it_was_given(spark):
 
 
 def test_only_a_missing_table_counts_as_not_written(spark, tmp_path):
-    assert shard_tables.read(spark, str(tmp_path / "none"), shard_tables.PROGRESS) is None
+    assert shard_tables.read(spark, str(tmp_path / "none"), "a int") is None
     with pytest.raises(AnalysisException):
         shard_tables.read(spark, str(tmp_path), "a int, a int")
