@@ -86,13 +86,13 @@ def common_shingles(docs: DataFrame, k: int, similarity: Fraction, common_from:
     don't depend on which shingles count as common.
     """
     alone = docs.sparkSession.sparkContext.broadcast(np.empty(0, np.uint64))
-    counts = docs.mapInArrow(_index(k, similarity, alone), "entry long, id long").groupBy("entry").count().where(F.col("count") > common_from)
+    counts = docs.mapInArrow(_index(k, similarity, alone), "entry long, id long, most int").groupBy("entry").count().where(F.col("count") > common_from)
     rows = counts.orderBy(F.desc("count"), "entry").limit(MOST_COMMON).select("entry").toPandas()
     return np.sort(rows["entry"].to_numpy(np.int64).view(np.uint64))
 
 
-def index_entries(s: np.ndarray, common: np.ndarray, similarity: Fraction) -> np.ndarray:
-    """Index entries of one shingle set: see the module's description.
+def index_entries(s: np.ndarray, common: np.ndarray, similarity: Fraction) -> tuple[np.ndarray, int]:
+    """Index entries of one shingle set, and how many of them, the first, are single shingles: see the module's description.
 
     ``common`` marks the common ones of the sorted set ``s``.  Sets of
     similar size that straddle a power of two would deal their common shingles
@@ -103,7 +103,7 @@ def index_entries(s: np.ndarray, common: np.ndarray, similarity: Fraction) -> np
     need = n - -(-n * similarity.numerator // similarity.denominator) + 1
     rare = s[~common]
     if len(rare) >= need:
-        return rare[:need]
+        return rare[:need], need
     rest, entries = s[common], [rare]
     level = n.bit_length()
     levels = [level] + [level + 1] * (n * similarity.denominator >= (1 << level) * similarity.numerator)
@@ -123,29 +123,37 @@ def index_entries(s: np.ndarray, common: np.ndarray, similarity: Fraction) -> np
             if not same.any():
                 break
             entries.append(mix(used[:-gap][same] * np.uint64(0x9E3779B97F4A7C15) + mix(used[gap:][same] + np.uint64(at))))
-    return np.concatenate(entries)
+    return np.concatenate(entries), len(rare)
 
 
 def _index(k: int, similarity: Fraction, common):
-    """(id, text) batches to (entry, id); copies within a task are indexed once."""
+    """(id, text) batches to (entry, id, most); copies within a task are indexed once.
+
+    ``most`` bounds the shingles shared with a document that is met under this
+    entry alone.  A set with entries in pairs has all its rare shingles in the index, so
+    whoever meets it only under a pair shares none of those, at most the common ones.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, seen = common.value, set()
         for batch in batches:
             for part in text_slices(batch):
-                ids, counts, out = [], [], []
+                ids, counts, out, most = [], [], [], []
                 for i, s in zip(part.column("id").to_pylist(), shingle_sets(words_of(part.column("text")), k), strict=True):
                     key = set_key(s)
                     if len(s) < 4 or key in seen:  # sets of under four only reach the threshold when equal
                         continue
                     seen.add(key)
                     at = np.searchsorted(known, s)
-                    entries = index_entries(s, known[np.minimum(at, len(known) - 1)] == s if len(known) else np.zeros(len(s), bool), similarity)
+                    is_common = known[np.minimum(at, len(known) - 1)] == s if len(known) else np.zeros(len(s), bool)
+                    entries, alone = index_entries(s, is_common, similarity)
+                    most.append(np.where(np.arange(len(entries)) < alone, len(s), int(is_common.sum())))
                     ids.append(i)
                     counts.append(len(entries))
                     out.append(entries)
                 if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out).view(np.int64)), pa.array(np.repeat(np.array(ids, np.int64), counts))], ["entry", "id"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out).view(np.int64)), pa.array(np.repeat(np.array(ids, np.int64), counts)),
+                                                      pa.array(np.concatenate(most).astype(np.int32))], ["entry", "id", "most"])
 
     return run
 
@@ -202,9 +210,9 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     profiles = keyed.select("id", "profile").join(members.where("id = node"), "id").select("node", "profile").dropDuplicates(["node"])
 
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs.where("id is not null"), k, similarity, common_from))
-    index = docs.where("id is not null").mapInArrow(_index(k, similarity, common), "entry long, id long").where("entry is not null and id is not null").repartition("entry")  # read twice, shuffled once
+    index = docs.where("id is not null").mapInArrow(_index(k, similarity, common), "entry long, id long, most int").where("entry is not null and id is not null").repartition("entry")  # read twice, shuffled once
     shared = index.groupBy("entry").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("entry")
-    lists = (index.join(shared, "entry").join(members, "id").select("entry", "node", "n").distinct()).checkpoint()
+    lists = (index.join(shared, "entry").join(members, "id").select("entry", "node", "n", "most").distinct()).checkpoint()
     lists = lists.join(lists.groupBy("node").agg(F.count("*").alias("entries")), "node").checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -216,24 +224,26 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         return (near.join(texts.withColumnRenamed("id", "a"), "a").join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b")
                 .mapInArrow(_similar(k, similarity), "a long, b long").checkpoint())
 
-    def sizes_fit(a: str, b: str) -> Column:
-        return F.least(a, b) * similarity.denominator >= F.greatest(a, b) * similarity.numerator
+    def may_link(a: str, b: str) -> Column:
+        """Whether rows under one entry can be so similar by their sizes and what they can share."""
+        shared = F.least(f"{a}most", f"{b}most")
+        return shared * similarity.denominator >= (F.col(f"{a}n") + F.col(f"{b}n") - shared) * similarity.numerator
 
     links, compared, open_lists = None, None, lists.withColumn("part", F.col("node"))
     for turn in range(ROUNDS):
         rank = F.xxhash64("node") if turn else -F.col("entries")  # the text that most others were made from shares the most entries
-        leader = F.min(F.struct(rank.alias("rank"), "node", "n", "part")).alias("leader")
-        led = open_lists.join(open_lists.groupBy("entry").agg(leader), "entry").where((F.col("part") != F.col("leader.part")) & sizes_fit("n", "leader.n"))
+        leader = F.min(F.struct(rank.alias("rank"), "node", "n", "most", "part")).alias("leader")
+        led = open_lists.join(open_lists.groupBy("entry").agg(leader), "entry").where((F.col("part") != F.col("leader.part")) & may_link("", "leader."))
         pairs = led.select(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b")).distinct()
         pairs = (pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti")).checkpoint()
         compared = pairs if compared is None else compared.union(pairs)
         links = linked(pairs) if links is None else links.union(linked(pairs))
         parts = connected_components(links)
-        placed = open_lists.drop("part").join(parts, "node", "left").select("entry", "node", "n", "entries", F.coalesce("component", "node").alias("part")).repartition("entry")
+        placed = open_lists.drop("part").join(parts, "node", "left").select("entry", "node", "n", "most", "entries", F.coalesce("component", "node").alias("part")).repartition("entry")
         split = placed.groupBy("entry").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("entry")
         open_lists = placed.join(split, "entry").checkpoint()
     left, right = open_lists.alias("l"), open_lists.alias("r")
-    rest = (left.join(right, (F.col("l.entry") == F.col("r.entry")) & (F.col("l.part") < F.col("r.part")) & sizes_fit("l.n", "r.n"))
+    rest = (left.join(right, (F.col("l.entry") == F.col("r.entry")) & (F.col("l.part") < F.col("r.part")) & may_link("l.", "r."))
             .select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")).distinct().join(compared, ["a", "b"], "left_anti"))
     parts = connected_components(links.union(linked(rest)))
 
