@@ -211,7 +211,8 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs.where("id is not null"), k, similarity, common_from))
     index = docs.where("id is not null").mapInArrow(_index(k, similarity, common), "entry long, id long, most int").where("entry is not null and id is not null").repartition("entry")  # read twice, shuffled once
-    shared = index.groupBy("entry").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("entry")
+    shared = index.groupBy("entry").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max("most").alias("most"))
+    shared = shared.where("low < high and most > 0").select("entry")  # with all columns read here too, Spark reuses the shuffle
     lists = (index.join(shared, "entry").join(members, "id").select("entry", "node", "n", "most").distinct()).checkpoint()
     lists = lists.join(lists.groupBy("node").agg(F.count("*").alias("entries")), "node").checkpoint()
 
