@@ -13,12 +13,13 @@ shingles reaches a threshold.  Every pair that does is found:
   shingle for each class it uses, since a class may share one shingle without
   sharing a pair.  So a sentence found in a third of all documents makes no
   entry with all of them.
-* Documents under one entry are first compared with one of them, in a few rounds
+* Documents under one entry are first compared with the one that has most common shingles, in a few rounds
   with another one each, which merges groups of near copies at a linear cost.
   Only pairs still in different components are compared after that.
-* A pair is compared by small profiles first: counts of shingles by ranges of
-  their hashes, whose smaller ones bound the intersection from above.  Only pairs
-  that pass have their texts brought together.
+* A pair is compared by parity bits first.  Every shingle flips one bit of its
+  set's sketch, so two sets differ in at least as many shingles as their sketches
+  do in bits.  A short form of the sketch is compared within the join, the whole
+  one after it, and only pairs that pass have their texts brought together.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -44,6 +46,9 @@ COMMON_FROM = 50
 MOST_COMMON = 4_000_000
 #: Rounds of comparing the documents under an entry with one of them.
 ROUNDS = 2
+#: 64-bit words of the short sketch that joins compare.
+MARKS = 4
+MARK_COLUMNS = [f"mark{i}" for i in range(MARKS)]
 
 
 def set_key(s: np.ndarray) -> tuple[int, int, int]:
@@ -51,30 +56,36 @@ def set_key(s: np.ndarray) -> tuple[int, int, int]:
     return len(s), int(np.sum(s, dtype=np.uint64)), int(np.sum(mix(s ^ np.uint64(0x5851F42D4C957F2D)), dtype=np.uint64))
 
 
-def profile(s: np.ndarray) -> np.ndarray:
-    """Numbers of the set's hashes in equal ranges; about eight a range in large sets."""
-    bits = max(5, len(s).bit_length() - 3)
-    return np.bincount((s >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(np.uint16)
+def sketch(s: np.ndarray) -> np.ndarray:
+    """Parity bits of a shingle set, as 64-bit words: two to four bits a shingle, and at least ``MARKS`` words."""
+    bits = max(64 * MARKS, 2 << len(s).bit_length())
+    at = (s & np.uint64(bits - 1)).astype(np.int64)
+    return np.packbits(np.bincount(at, minlength=bits).astype(np.uint8) & 1).view(np.uint64)
 
 
-def may_reach(a: np.ndarray, b: np.ndarray, similarity: Fraction) -> bool:
-    """Whether sets with these profiles can be so similar."""
-    a, b = (a, b) if len(a) <= len(b) else (b, a)
-    b = b.reshape(len(a), -1).sum(axis=1)
-    shared, both = int(np.minimum(a, b).sum()), int(a.sum()) + int(b.sum())
-    return shared * similarity.denominator >= (both - shared) * similarity.numerator
+def folded(sketch: np.ndarray, words: int) -> np.ndarray:
+    """The sketch that the same set has in fewer words: words at the same place of each part are added up."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, words), axis=0)
+
+
+def may_reach(a: np.ndarray, b: np.ndarray, both: int, similarity: Fraction) -> bool:
+    """Whether sets with these sketches, of ``both`` shingles taken together, can be so similar."""
+    words = min(len(a), len(b))
+    differing = int(np.bitwise_count(folded(a, words) ^ folded(b, words)).sum())
+    return differing * (similarity.denominator + similarity.numerator) <= both * (similarity.denominator - similarity.numerator)
 
 
 def _set_keys(k: int):
-    """(id, text) batches to (id, n_shingles, k1, k2, profile): a 128-bit key of each shingle set and its profile."""
+    """(id, text) batches to (id, n_shingles, k1, k2, marks, sketch): a 128-bit key of each shingle set, and its sketches."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                n, k1, k2, profiles = zip(*((*set_key(s), profile(s).tobytes()) for s in shingle_sets(words_of(part.column("text")), k)), strict=True)
+                n, k1, k2, sketches = zip(*((*set_key(s), sketch(s)) for s in shingle_sets(words_of(part.column("text")), k)), strict=True)
+                marks = np.array([folded(x, MARKS) for x in sketches]).T
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(n, pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (k1, k2)), pa.array(profiles, pa.binary())],
-                    ["id", "n_shingles", "k1", "k2", "profile"])
+                    [part.column("id"), pa.array(n, pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (k1, k2, *marks)), pa.array([x.tobytes() for x in sketches], pa.binary())],
+                    ["id", "n_shingles", "k1", "k2", *MARK_COLUMNS, "sketch"])
 
     return run
 
@@ -86,7 +97,7 @@ def common_shingles(docs: DataFrame, k: int, similarity: Fraction, common_from:
     don't depend on which shingles count as common.
     """
     alone = docs.sparkSession.sparkContext.broadcast(np.empty(0, np.uint64))
-    counts = docs.mapInArrow(_index(k, similarity, alone), "entry long, id long").groupBy("entry").count().where(F.col("count") > common_from)
+    counts = docs.mapInArrow(_index(k, similarity, alone), "entry long, id long, rare long").groupBy("entry").count().where(F.col("count") > common_from)
     rows = counts.orderBy(F.desc("count"), "entry").limit(MOST_COMMON).select("entry").toPandas()
     return np.sort(rows["entry"].to_numpy(np.int64).view(np.uint64))
 
@@ -127,36 +138,39 @@ def index_entries(s: np.ndarray, common: np.ndarray, similarity: Fraction) -> np
 
 
 def _index(k: int, similarity: Fraction, common):
-    """(id, text) batches to (entry, id); copies within a task are indexed once."""
+    """(id, text) batches to (entry, id, rare); copies within a task are indexed once.  ``rare``: percentage of the set's shingles that aren't common."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, seen = common.value, set()
         for batch in batches:
             for part in text_slices(batch):
-                ids, counts, out = [], [], []
+                ids, rare, counts, out = [], [], [], []
                 for i, s in zip(part.column("id").to_pylist(), shingle_sets(words_of(part.column("text")), k), strict=True):
                     key = set_key(s)
                     if len(s) < 4 or key in seen:  # sets of under four only reach the threshold when equal
                         continue
                     seen.add(key)
                     at = np.searchsorted(known, s)
-                    entries = index_entries(s, known[np.minimum(at, len(known) - 1)] == s if len(known) else np.zeros(len(s), bool), similarity)
+                    often = known[np.minimum(at, len(known) - 1)] == s if len(known) else np.zeros(len(s), bool)
+                    entries = index_entries(s, often, similarity)
                     ids.append(i)
+                    rare.append(100 - 100 * int(often.sum()) // len(s))
                     counts.append(len(entries))
                     out.append(entries)
                 if out:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out).view(np.int64)), pa.array(np.repeat(np.array(ids, np.int64), counts))], ["entry", "id"])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(out).view(np.int64)), *(pa.array(np.repeat(np.array(x, np.int64), counts)) for x in (ids, rare))], ["entry", "id", "rare"])
 
     return run
 
 
 def _promising(similarity: Fraction):
-    """(a, b, profile, profile_b) batches to the (a, b) that may reach the similarity."""
+    """(a, b, n, n_b, sketch, sketch_b) batches to the (a, b) that may reach the similarity."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            profiles = zip(batch.column("profile").to_pylist(), batch.column("profile_b").to_pylist(), strict=True)
-            keep = [may_reach(np.frombuffer(x, np.uint16).astype(np.int64), np.frombuffer(y, np.uint16).astype(np.int64), similarity) for x, y in profiles]
+            both = pc.add(batch.column("n"), batch.column("n_b")).to_pylist()
+            sketches = zip(batch.column("sketch").to_pylist(), batch.column("sketch_b").to_pylist(), both, strict=True)
+            keep = [may_reach(np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64), n, similarity) for x, y, n in sketches]
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return run
@@ -195,43 +209,48 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         raise ValueError("the similarity must be from 4/5 to 1")
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    keyed = docs.mapInArrow(_set_keys(k), "id long, n_shingles long, k1 long, k2 long, profile binary").checkpoint()
+    keyed = docs.mapInArrow(_set_keys(k), f"id long, n_shingles long, k1 long, k2 long, {', '.join(f'{x} long' for x in MARK_COLUMNS)}, sketch binary").checkpoint()
     named = keyed.where("id is not null and n_shingles > 0")
     nodes = named.groupBy("n_shingles", "k1", "k2").agg(F.min("id").alias("node"))
-    members = named.join(nodes, ["n_shingles", "k1", "k2"]).select("id", "node", F.col("n_shingles").alias("n")).distinct().checkpoint()
-    profiles = keyed.select("id", "profile").join(members.where("id = node"), "id").select("node", "profile").dropDuplicates(["node"])
+    members = named.join(nodes, ["n_shingles", "k1", "k2"]).select("id", "node", F.col("n_shingles").alias("n"), *MARK_COLUMNS).distinct().checkpoint()
+    sketches = keyed.select("id", "sketch").join(members.where("id = node"), "id").select("node", "n", "sketch").dropDuplicates(["node"])
 
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs.where("id is not null"), k, similarity, common_from))
-    index = docs.where("id is not null").mapInArrow(_index(k, similarity, common), "entry long, id long").where("entry is not null and id is not null").repartition("entry")  # read twice, shuffled once
+    index = docs.where("id is not null").mapInArrow(_index(k, similarity, common), "entry long, id long, rare long").where("entry is not null and id is not null").repartition("entry")  # read twice, shuffled once
     shared = index.groupBy("entry").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("entry")
-    lists = (index.join(shared, "entry").join(members, "id").select("entry", "node", "n").distinct()).checkpoint()
+    lists = (index.join(shared, "entry").join(members, "id").select("entry", "node", "n", "rare", *MARK_COLUMNS).distinct()).checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the (a, b) pairs that reach the similarity."""
-        near = (pairs.join(profiles.withColumnRenamed("node", "a"), "a").join(profiles.withColumnsRenamed({"node": "b", "profile": "profile_b"}), "b")
+        near = (pairs.join(sketches.withColumnRenamed("node", "a"), "a").join(sketches.withColumnsRenamed({"node": "b", "n": "n_b", "sketch": "sketch_b"}), "b")
                 .mapInArrow(_promising(similarity), "a long, b long").checkpoint())
         compared = broadcast_if_small(near.select(F.explode(F.array("a", "b")).alias("id")).distinct())
         texts = docs.join(compared, "id").dropDuplicates(["id"])
         return (near.join(texts.withColumnRenamed("id", "a"), "a").join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b")
                 .mapInArrow(_similar(k, similarity), "a long, b long").checkpoint())
 
-    def sizes_fit(a: str, b: str) -> Column:
-        return F.least(a, b) * similarity.denominator >= F.greatest(a, b) * similarity.numerator
+    def may_link(a: str, b: str) -> Column:
+        """Whether the sizes and marks of two rows allow a link; joins test it before they make a row."""
+        both = F.col(f"{a}.n") + F.col(f"{b}.n")
+        differing = sum((F.bit_count(F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}"))) for x in MARK_COLUMNS), F.lit(0))
+        sizes_fit = F.least(f"{a}.n", f"{b}.n") * similarity.denominator >= F.greatest(f"{a}.n", f"{b}.n") * similarity.numerator
+        return sizes_fit & (differing * (similarity.denominator + similarity.numerator) <= both * (similarity.denominator - similarity.numerator))
 
     links, compared, open_lists = None, None, lists.withColumn("part", F.col("node"))
     for turn in range(ROUNDS):
-        leader = F.min(F.struct(F.xxhash64(F.lit(turn), "node").alias("rank"), "node", "n", "part")).alias("leader")
-        led = open_lists.join(open_lists.groupBy("entry").agg(leader), "entry").where((F.col("part") != F.col("leader.part")) & sizes_fit("n", "leader.n"))
-        pairs = led.select(F.greatest("node", "leader.node").alias("a"), F.least("node", "leader.node").alias("b")).distinct()
+        leader = F.min(F.struct("rare", F.xxhash64(F.lit(turn), "node").alias("rank"), "node", "n", "part", *MARK_COLUMNS)).alias("leader")
+        leaders = open_lists.groupBy("entry").agg(leader).select("entry", "leader.*").alias("r")
+        led = open_lists.alias("l").join(leaders, (F.col("l.entry") == F.col("r.entry")) & (F.col("l.part") != F.col("r.part")) & may_link("l", "r"))
+        pairs = led.select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")).distinct()
         pairs = (pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti")).checkpoint()
         compared = pairs if compared is None else compared.union(pairs)
         links = linked(pairs) if links is None else links.union(linked(pairs))
         parts = connected_components(links)
-        placed = open_lists.drop("part").join(parts, "node", "left").select("entry", "node", "n", F.coalesce("component", "node").alias("part")).repartition("entry")
+        placed = open_lists.drop("part").join(parts, "node", "left").select("entry", "node", "n", "rare", *MARK_COLUMNS, F.coalesce("component", "node").alias("part")).repartition("entry")
         split = placed.groupBy("entry").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("entry")
         open_lists = placed.join(split, "entry").checkpoint()
     left, right = open_lists.alias("l"), open_lists.alias("r")
-    rest = (left.join(right, (F.col("l.entry") == F.col("r.entry")) & (F.col("l.part") < F.col("r.part")) & sizes_fit("l.n", "r.n"))
+    rest = (left.join(right, (F.col("l.entry") == F.col("r.entry")) & (F.col("l.part") < F.col("r.part")) & may_link("l", "r"))
             .select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")).distinct().join(compared, ["a", "b"], "left_anti"))
     parts = connected_components(links.union(linked(rest)))
 
