@@ -30,7 +30,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.components import connected_components
@@ -216,8 +216,10 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     sketches = keyed.select("id", "sketch").join(members.where("id = node"), "id").select("node", "n", "sketch").dropDuplicates(["node"])
 
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs.where("id is not null"), k, similarity, common_from))
-    index = docs.where("id is not null").mapInArrow(_index(k, similarity, common), "entry long, id long, rare long").where("entry is not null and id is not null").repartition("entry")  # read twice, shuffled once
-    shared = index.groupBy("entry").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("entry")
+    index = docs.where("id is not null").mapInArrow(_index(k, similarity, common), "entry long, id long, rare long").where("entry is not null and id is not null").repartition("entry")
+    # Read twice, shuffled once: that takes the same columns in both readings, so this one has the always true condition on ``rare``.
+    shared = (index.groupBy("entry").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max("rare").alias("rarest"))
+              .where("low < high and rarest >= 0").select("entry"))
     lists = (index.join(shared, "entry").join(members, "id").select("entry", "node", "n", "rare", *MARK_COLUMNS).distinct()).checkpoint()
 
     def linked(pairs: DataFrame) -> DataFrame:
@@ -238,9 +240,8 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     links, compared, open_lists = None, None, lists.withColumn("part", F.col("node"))
     for turn in range(ROUNDS):
-        leader = F.min(F.struct("rare", F.xxhash64(F.lit(turn), "node").alias("rank"), "node", "n", "part", *MARK_COLUMNS)).alias("leader")
-        leaders = open_lists.groupBy("entry").agg(leader).select("entry", "leader.*").alias("r")
-        led = open_lists.alias("l").join(leaders, (F.col("l.entry") == F.col("r.entry")) & (F.col("l.part") != F.col("r.part")) & may_link("l", "r"))
+        leader = F.min(F.struct("rare", F.xxhash64(F.lit(turn), "node").alias("rank"), "node", "n", "part", *MARK_COLUMNS)).over(Window.partitionBy("entry"))
+        led = open_lists.withColumn("r", leader).alias("l").where((F.col("l.part") != F.col("r.part")) & may_link("l", "r"))
         pairs = led.select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")).distinct()
         pairs = (pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti")).checkpoint()
         compared = pairs if compared is None else compared.union(pairs)
