@@ -1,9 +1,9 @@
 """Secrets in texts, also where they are hidden under layers of encoding.
 
 A worklist starts with the text itself.  Every layer is scanned with the same
-patterns and searched for encoded passages: percent escapes, \\u and \\x
-escapes, base64, and gzip or zlib streams inside base64.  Each decoded passage that
-hasn't been seen becomes a layer of its own, until none is left.  A layer knows
+patterns and gives further ones: one with all its percent, \\u and \\x escapes
+decoded and the plain text between them, and one for each base64 passage and the gzip
+or zlib stream in it.  Layers that have been seen are skipped, until none is left.  A layer knows
 which characters of the text its own came from, so a secret found three
 layers deep is reported where it stands in the text.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import base64
 import binascii
+import hashlib
 import re
 import zlib
 from collections.abc import Iterator
@@ -28,9 +29,7 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-RUN = re.compile(r"[!-~]+")
-ESCAPE = re.compile(r"\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
-PERCENTS = re.compile(r"(?:%[0-9A-Fa-f]{2})+")
+ESCAPE = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
 BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
 #: A compressed stream that grows beyond this many bytes is taken for a decompression bomb and not read on.
 INFLATED_BYTES = 64 << 20
@@ -53,18 +52,23 @@ def patterns_in(text: str) -> Iterator[tuple[str, int, int]]:
     yield from (("hex", *m.span()) for m in HEX.finditer(text))
 
 
-def _replaced(passage: str, pattern: re.Pattern, decode) -> tuple[str, list[int], list[int]]:
-    """``passage`` with every match decoded, and where each character came from."""
-    out, starts, ends, at = [], [], [], 0
-    for m in pattern.finditer(passage):
-        plain = passage[at:m.start()]
-        decoded = decode(m)
-        out += [plain, decoded]
-        starts += [*range(at, m.start()), *[m.start()] * len(decoded)]
-        ends += [*range(at + 1, m.start() + 1), *[m.end()] * len(decoded)]
+def _unescaped(text: str) -> Layer | None:
+    """The whole text with every escape decoded and the plain text between them; None if there are none."""
+    if "%" not in text and "\\" not in text:
+        return None
+    parts, starts, ends, at = [], [], [], 0
+    for m in ESCAPE.finditer(text):
+        parts += [text[at:m.start()], unquote_to_bytes(m[1]).decode(errors="replace") if m[1] else chr(int(m[2] or m[3], 16))]
+        starts += [at, m.start()]
+        ends += [0, m.end()]  # 0: plain, each character came from itself
         at = m.end()
-    out.append(passage[at:])
-    return "".join(out), starts + [*range(at, len(passage))], ends + [*range(at + 1, len(passage) + 1)]
+    if not parts:
+        return None
+    parts.append(text[at:])
+    sizes = np.array([len(p) for p in parts])
+    start, end = np.repeat([*starts, at], sizes), np.repeat([*ends, 0], sizes)
+    start += np.where(end == 0, np.arange(len(start)) - np.repeat(np.cumsum(sizes) - sizes, sizes), 0)
+    return Layer("".join(parts), start, np.where(end == 0, start + 1, end))
 
 
 def _unpacked(data: bytes) -> bytes:
@@ -88,16 +92,19 @@ def _base64_text(passage: str) -> str | None:
     return text if sum(c.isprintable() or c.isspace() for c in text) >= 0.9 * len(text) else None
 
 
-def decoded_passages(text: str) -> Iterator[tuple[int, str, list[int] | None, list[int] | None, int]]:
-    """(start, decoded, starts, ends, length) of every encoded passage; no starts: each character came from all of it."""
-    for sign, pattern, decode in (("%", PERCENTS, lambda p: unquote_to_bytes(p[0]).decode(errors="replace")), ("\\", ESCAPE, lambda p: chr(int(p[1] or p[2], 16)))):
-        if sign in text and pattern.search(text):
-            for m in RUN.finditer(text):
-                if sign in m[0] and pattern.search(m[0]):
-                    yield m.start(), *_replaced(m[0], pattern, decode), len(m[0])
+def unpacked_passages(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, decoded) of every base64 passage."""
     for m in BASE64.finditer(text):
-        if (decoded := _base64_text(m[0])) is not None:
-            yield m.start(), decoded, None, None, len(m[0])
+        if decoded := _base64_text(m[0]):
+            yield *m.span(), decoded
+
+
+def _inner_layers(layer: Layer) -> Iterator[Layer]:
+    """A layer for every base64 passage, each of whose characters came from all of the passage."""
+    for start, end, decoded in unpacked_passages(layer.text):
+        if layer.starts is not None:
+            start, end = layer.starts[start], layer.ends[end - 1]
+        yield Layer(decoded, np.broadcast_to(start, len(decoded)), np.broadcast_to(end, len(decoded)))
 
 
 def secret_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int, int, int]]]:
@@ -106,23 +113,22 @@ def secret_spans(text: str) -> tuple[list[tuple[int, int, int]], list[tuple[int,
     Plain ones stand in the text as it is; the others also include what decoding uncovers.
     """
     plain = sorted((a, KINDS.index(kind), b) for kind, a, b in patterns_in(text))
-    spans, seen, work = set(plain), {(text, 0)}, [Layer(text, None, None)]
+    spans, seen, work = set(plain), set(), [iter([Layer(text, None, None)])]
     while work:
-        layer = work.pop()
-        for at, decoded, starts, ends, length in decoded_passages(layer.text):
-            if not decoded:
+        if (layer := next(work[-1], None)) is None:
+            work.pop()
+            continue
+        if layer.starts is not None:
+            mark = hashlib.blake2b(layer.text.encode(errors="surrogatepass"), digest_size=16).digest(), int(layer.starts[0])
+            if mark in seen:
                 continue
-            if starts is None:
-                first, last = np.full(len(decoded), at), np.full(len(decoded), at + length)
-            else:
-                first, last = np.array(starts) + at, np.array(ends) + at
+            seen.add(mark)
+            spans.update((int(layer.starts[a]), KINDS.index(kind), int(layer.ends[b - 1])) for kind, a, b in patterns_in(layer.text))
+        if (plainer := _unescaped(layer.text)) is not None:
             if layer.starts is not None:
-                first, last = layer.starts[first], layer.ends[last - 1]
-            if (decoded, int(first[0])) in seen:
-                continue
-            seen.add((decoded, int(first[0])))
-            spans.update((int(first[a]), KINDS.index(kind), int(last[b - 1])) for kind, a, b in patterns_in(decoded))
-            work.append(Layer(decoded, first, last))
+                plainer = Layer(plainer.text, layer.starts[plainer.starts], layer.ends[plainer.ends - 1])
+            work.append(iter([plainer]))
+        work.append(_inner_layers(layer))
     return plain, sorted(spans)
 
 

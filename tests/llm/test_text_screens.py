@@ -61,6 +61,19 @@ def test_hidden_secrets_are_found_where_they_stand(hide):
     assert all(text[a:b] in hidden for a, _, b in spans)
 
 
+@pytest.mark.parametrize("hidden", [
+    r"{\u0022password\u0022: \u0022hunter2hunter2\u0022}",
+    r"pass%77ord = \x22hunter2hunter2\x22",
+    r"{%5Cu0022password%5Cu0022: %5Cu0022hunter2hunter2%5Cu0022}",
+])
+def test_escapes_are_decoded_with_the_plain_text_between_them(hidden):
+    text = f"é 100% {hidden} after"  # made up
+    plain, spans = secret_spans(text)
+    assert plain == [] and len(spans) == 1
+    start, _, end = spans[0]
+    assert text[start:end].startswith("pass") and text[start:end].endswith("hunter2hunter2")
+
+
 def test_plain_secrets_and_odd_rows(spark):
     key = "AKIA" + "A1" * 8  # made up
     text = f'x {key} API-key api_key:"abc" Token="abcdef.g" {"0f" * 12} secret=token:abcdef %41%4b'
