@@ -10,7 +10,6 @@ layers deep is reported where it stands in the text.
 
 from __future__ import annotations
 
-import base64
 import binascii
 import hashlib
 import re
@@ -30,7 +29,18 @@ ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 ESCAPE = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
-BASE64 = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+#: Base64 may be wrapped over lines, also quoted, indented or with written-out line ends; its first line may be short.
+_BREAK = r"(?:[ \t]*\r?\n[ \t>]*|(?:\\r)?\\n)"
+BASE64 = re.compile(rf"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{{1,15}}{_BREAK})?[A-Za-z0-9+/_-]{{16,}}(?:{_BREAK}[A-Za-z0-9+/_-]+)*={{0,2}}")
+BREAK = re.compile(_BREAK)
+MARK = re.compile("[/_-]")
+#: Base64 of the first bytes of a gzip or zlib stream.
+STREAM = re.compile(r"H4sI|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r]")
+#: UTF-8 text among other bytes, and the least of it that can hold a secret or a further encoding.
+TEXT = re.compile(rb"(?:[\x00-\x7f]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3}){12,}+")
+LEAST_TEXT = re.compile(rb"[\t\n\r -~]{12}")
+#: Bytes before and after a text may look like more of it; its place is corrected by so many characters at most.
+STRAY = 32
 #: A compressed stream that grows beyond this many bytes is taken for a decompression bomb and not read on.
 INFLATED_BYTES = 64 << 20
 
@@ -71,32 +81,67 @@ def _unescaped(text: str) -> Layer | None:
     return Layer("".join(parts), start, np.where(end == 0, start + 1, end))
 
 
-def _unpacked(data: bytes) -> bytes:
-    """``data``, or what it holds if it is a gzip or zlib stream."""
-    if data[:2] == b"\x1f\x8b" or data[:1] == b"\x78":
-        try:
-            return zlib.decompressobj(47).decompress(data, INFLATED_BYTES)
-        except zlib.error:
-            pass
-    return data
+def _bytes(packed: str) -> bytes:
+    """Bytes of base64 without padding; a last character that makes no byte is left out."""
+    packed = packed[:-1] if len(packed) % 4 == 1 else packed
+    return binascii.a2b_base64(packed + "=" * (-len(packed) % 4))
 
 
-def _base64_text(passage: str) -> str | None:
-    body = passage.rstrip("=").replace("-", "+").replace("_", "/")
-    if len(body) % 4 == 1:
-        body = body[:-1]
+def _inflated(packed: str) -> bytes:
+    """What the gzip or zlib stream at the start of base64 text holds."""
     try:
-        text = _unpacked(base64.b64decode(body + "=" * (-len(body) % 4))).decode()
-    except (binascii.Error, UnicodeDecodeError):
-        return None
-    return text if sum(c.isprintable() or c.isspace() for c in text) >= 0.9 * len(text) else None
+        return zlib.decompressobj(47).decompress(_bytes(packed), INFLATED_BYTES)
+    except zlib.error:
+        return b""
+
+
+def _places(passage: str) -> tuple[np.ndarray, list[int]]:
+    """Where each base64 character of a wrapped passage stands in it, and which of them begin a line."""
+    places, lines, at = [], [0], 0
+    for m in BREAK.finditer(passage):
+        places.append(np.arange(at, m.start()))
+        lines.append(lines[-1] + m.start() - at)
+        at = m.end()
+    return np.concatenate([*places, np.arange(at, len(passage))]), lines
 
 
 def unpacked_passages(text: str) -> Iterator[tuple[int, int, str]]:
-    """(start, end, decoded) of every base64 passage."""
+    """(start, end, decoded) of all that base64 hides.
+
+    Base64 characters right before or after a passage, such as a path or a word, shift or
+    spoil its bytes.  So a run is decoded from each of its first four characters, one of which fits
+    wherever the passage starts, and the texts among the bytes are taken.  Compressed streams
+    are found by how they begin.
+    """
     for m in BASE64.finditer(text):
-        if decoded := _base64_text(m[0]):
-            yield *m.span(), decoded
+        body = m[0].rstrip("=")
+        joined = BREAK.sub("", body)
+        packed = joined.replace("-", "+").replace("_", "/")
+        readable = [(shift, data) for shift in range(4) if LEAST_TEXT.search(data := _bytes(packed[shift:]))]
+        streams = [t.start() for t in STREAM.finditer(packed)]
+        if not readable and not streams:
+            continue
+        places, lines = _places(body)
+        marks = [x.start() for x in MARK.finditer(joined)]
+        escape = ESCAPE.match(text, max(m.start() - 1, 0))  # its digits run into the passage
+        begins = np.array(sorted({*lines, *(x + 1 for x in marks), *([escape.end() - m.start()] if escape else [])}))
+        closes = np.array(sorted({*lines[1:], *marks, len(packed)}))
+
+        def span(a: int, b: int) -> tuple[int, int]:
+            return m.start() + int(places[a]), m.end() if b == len(packed) else m.start() + int(places[b - 1]) + 1
+
+        for shift, data in readable:
+            for t in TEXT.finditer(data):
+                if LEAST_TEXT.search(t[0]):
+                    first, last = t.start(), t.end() - 1
+                    a = shift + first // 3 * 4 + first % 3
+                    b = len(packed) if t.end() == len(data) else shift + last // 3 * 4 + last % 3 + 2
+                    near = begins[(begins >= a) & (begins < min(a + STRAY, b)) & ((begins - shift) % 4 == 0)]
+                    far = closes[(closes <= b) & (closes > max(b - STRAY, a + STRAY))]
+                    yield *span(int(near[0]) if len(near) else a, int(far[-1]) if len(far) else b), t[0].decode(errors="replace")
+        for at in streams:
+            if data := _inflated(packed[at:]):
+                yield *span(at, len(packed)), data.decode(errors="replace")
 
 
 def _inner_layers(layer: Layer) -> Iterator[Layer]:

@@ -74,6 +74,30 @@ def test_escapes_are_decoded_with_the_plain_text_between_them(hidden):
     assert text[start:end].startswith("pass") and text[start:end].endswith("hunter2hunter2")
 
 
+def wrapped(data: bytes, width: int = 76, end: str = "\n") -> str:
+    packed = base64.b64encode(data).decode()
+    return end.join(packed[i:i + width] for i in range(0, len(packed), width))
+
+
+LOG = " ".join(hashlib.sha256(bytes([i])).hexdigest()[:20] for i in range(60)) + " "  # too short for keys
+
+
+@pytest.mark.parametrize(("before", "hidden", "after"), [
+    ("", wrapped(f"{'x ' * 24}{SECRET}".encode()), ""),
+    ("see below\n", wrapped(f"{LOG}{SECRET}".encode(), 64, "\r\n"), "\nThanks"),
+    ("", wrapped(zlib.compress(f"{LOG}{SECRET}".encode())), ""),
+    ("key:\n> ", wrapped(zlib.compress(f"{LOG}{SECRET}".encode()), end="\n> "), ""),
+    ("https://example.org/cb/", wrapped(SECRET.encode()), ""),
+    ("https://example.org/a/", wrapped(SECRET.encode()), "/next"),
+    ("state_", wrapped(SECRET.encode()), ""),
+    ("my-", wrapped(zlib.compress(SECRET.encode())), ""),
+])
+def test_base64_is_found_over_lines_and_behind_other_text(before, hidden, after):
+    plain, spans = secret_spans(f"{before}{hidden}{after}")
+    assert plain == [] and spans
+    assert all(len(before) <= a < b <= len(before) + len(hidden) + len(after) for a, _, b in spans)
+
+
 def test_plain_secrets_and_odd_rows(spark):
     key = "AKIA" + "A1" * 8  # made up
     text = f'x {key} API-key api_key:"abc" Token="abcdef.g" {"0f" * 12} secret=token:abcdef %41%4b'
