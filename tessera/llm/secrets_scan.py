@@ -11,6 +11,7 @@ layers deep is reported where it stands in the text.
 from __future__ import annotations
 
 import binascii
+import codecs
 import hashlib
 import re
 import zlib
@@ -41,8 +42,12 @@ TEXT = re.compile(rb"(?:[\x00-\x7f]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf
 LEAST_TEXT = re.compile(rb"[\t\n\r -~]{12}")
 #: Bytes before and after a text may look like more of it; its place is corrected by so many characters at most.
 STRAY = 32
-#: A compressed stream that grows beyond this many bytes is taken for a decompression bomb and not read on.
-INFLATED_BYTES = 64 << 20
+#: Compressed streams are read to their end, in pieces of about so many bytes.
+PIECE_BYTES = 1 << 20
+#: Pieces are cut at characters that no secret, escape or base64 passage goes across.
+CUT = re.compile(r"""[^A-Za-z0-9+/_.=\-"':%\\\s>]|[.:"'=\n]\r?\n""")
+#: A piece without such a character grows to so many characters; after that the next one repeats its end.
+UNBROKEN, REPEATED = 64 << 20, 1 << 16
 
 
 class Layer(NamedTuple):
@@ -87,12 +92,42 @@ def _bytes(packed: str) -> bytes:
     return binascii.a2b_base64(packed + "=" * (-len(packed) % 4))
 
 
-def _inflated(packed: str) -> bytes:
-    """What the gzip or zlib stream at the start of base64 text holds."""
-    try:
-        return zlib.decompressobj(47).decompress(_bytes(packed), INFLATED_BYTES)
-    except zlib.error:
-        return b""
+def _inflated(packed: str) -> Iterator[tuple[bytes, int]]:
+    """(piece, characters read) of the gzip or zlib streams that follow each other at the start of base64 text."""
+    stream, data, at, full = zlib.decompressobj(47), b"", 0, False
+    while data or full or at < len(packed):
+        if not data and not full:
+            data = _bytes(packed[at:at + PIECE_BYTES])
+            at += PIECE_BYTES
+        try:
+            piece = stream.decompress(data, PIECE_BYTES)
+        except zlib.error:
+            return
+        data, full = stream.unconsumed_tail, len(piece) == PIECE_BYTES
+        if stream.eof:
+            data, full = stream.unused_data, False
+            stream = zlib.decompressobj(47)
+        elif not piece:
+            continue
+        yield piece, min(len(packed), -(-(min(at, len(packed)) * 3 // 4 - len(data)) * 4 // 3))
+
+
+def _inflated_texts(packed: str) -> Iterator[str]:
+    """The text of the streams in pieces that cut nothing in two."""
+    decoder, kept, size = codecs.getincrementaldecoder("utf-8")("replace"), [], 0
+    for piece, _ in _inflated(packed):
+        text = decoder.decode(piece)
+        cut = max((m.end() for m in CUT.finditer(text, max(0, len(text) - 4096))), default=0) or max((m.end() for m in CUT.finditer(text)), default=0)
+        if cut:
+            yield "".join([*kept, text[:cut]])
+            kept, size = [], 0
+        kept.append(text[cut:])
+        size += len(text) - cut
+        if size > UNBROKEN:
+            whole = "".join(kept)
+            yield whole
+            kept, size = [whole[-REPEATED:]], REPEATED
+    yield "".join([*kept, decoder.decode(b"", True)])
 
 
 def _places(passage: str) -> tuple[np.ndarray, list[int]]:
@@ -139,9 +174,13 @@ def unpacked_passages(text: str) -> Iterator[tuple[int, int, str]]:
                     near = begins[(begins >= a) & (begins < min(a + STRAY, b)) & ((begins - shift) % 4 == 0)]
                     far = closes[(closes <= b) & (closes > max(b - STRAY, a + STRAY))]
                     yield *span(int(near[0]) if len(near) else a, int(far[-1]) if len(far) else b), t[0].decode(errors="replace")
+        read = 0
         for at in streams:
-            if data := _inflated(packed[at:]):
-                yield *span(at, len(packed)), data.decode(errors="replace")
+            if at >= read and (length := max((n for _, n in _inflated(packed[at:])), default=0)):
+                read = at + length
+                for piece in _inflated_texts(packed[at:]):
+                    if piece:
+                        yield *span(at, read), piece
 
 
 def _inner_layers(layer: Layer) -> Iterator[Layer]:

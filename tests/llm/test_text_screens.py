@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import json
 import random
@@ -98,6 +99,20 @@ def test_base64_is_found_over_lines_and_behind_other_text(before, hidden, after)
     assert all(len(before) <= a < b <= len(before) + len(hidden) + len(after) for a, _, b in spans)
 
 
+def test_compressed_streams_are_read_to_their_end():
+    filler = "é, fine. " * 8_000_000  # 80 MB
+    for packed in (gzip.compress(f"{filler}{SECRET}".encode(), 1), gzip.compress(b"first log\n") + gzip.compress(SECRET.encode())):
+        hidden = base64.b64encode(packed).decode()
+        assert secret_spans(f"see {hidden} after") == ([], [(4, 0, 4 + len(hidden))])
+
+
+def test_secrets_across_pieces_of_a_stream_are_found(monkeypatch):
+    hidden = wrapped(zlib.compress(f"{LOG}{wrapped(SECRET.encode())} {LOG}".encode()))
+    for size in range(20, 60, 4):
+        monkeypatch.setattr("tessera.llm.secrets_scan.PIECE_BYTES", size)
+        assert secret_spans(f"{hidden}\nThanks")[1] == [(0, 0, len(hidden))]
+
+
 def test_plain_secrets_and_odd_rows(spark):
     key = "AKIA" + "A1" * 8  # made up
     text = f'x {key} API-key api_key:"abc" Token="abcdef.g" {"0f" * 12} secret=token:abcdef %41%4b'
