@@ -3,7 +3,8 @@
 A document is a bag of sentences and is toxic when at least one is.  A logistic
 model scores each sentence from its hashed words and their beginnings, which
 inflected forms share, and a noisy-or joins them:
-p(document) = 1 - product(1 - p(sentence)).  Only documents carry labels; the
+p(document) = 1 - product(1 - p(sentence)).  Sentences without a telling word add
+nothing to it, so length alone makes no document toxic.  Only documents carry labels; the
 gradient of the bag's likelihood finds out which sentences earned them.
 """
 
@@ -21,11 +22,11 @@ from tessera.llm.words import hash_runs, text_slices, words_of
 
 #: Labelled documents the model is fitted on, at most for each label; taken in the order of a hash of their id.
 FITTED_PER_LABEL = 2000
-#: Longer documents (in characters) are left out of the fit, not cut.
-FITTED_CHARS = 20_000
+#: Documents of a label are taken whole, long ones too, until they have so many characters together.
+FITTED_CHARS = 40_000_000
 #: A word takes part if its log-odds by document are so many standard errors above 0.
 LEAST_ERRORS = 3.3
-#: Pull of the weights towards 0 and of a wordless sentence towards clean.
+#: Pull of the weights towards 0 and of the bias towards clean.
 SHRINK = 1e-4
 THRESHOLD = 0.7
 #: Lengths in bytes of the word beginnings that are features beside the whole words.
@@ -35,7 +36,7 @@ _STOPS = np.isin(np.arange(256), [ord(c) for c in ".!?\n"])
 
 
 class Model(NamedTuple):
-    """Weights of hashed words (sorted) and the score of a sentence without any."""
+    """Weights of hashed words (sorted) and the bias of sentences that have any."""
 
     words: np.ndarray
     weights: np.ndarray
@@ -70,7 +71,7 @@ def sentences_of(texts: pa.Array) -> Sentences:
 
 
 def log_clean(s: Sentences, model: Model) -> np.ndarray:
-    """Log of the probability that each sentence is not toxic."""
+    """Log of the probability that each sentence is not toxic, beyond what the bias alone gives: 0 without telling words."""
     z = np.full(len(s.document), model.bias)
     if len(model.words):
         near = np.zeros(1 << 16, bool)  # most words end here, before the search
@@ -79,7 +80,7 @@ def log_clean(s: Sentences, model: Model) -> np.ndarray:
         at = np.minimum(np.searchsorted(model.words, s.words[maybe]), len(model.words) - 1)
         known = model.words[at] == s.words[maybe]
         z += np.bincount(s.sentence[maybe[known]], model.weights[at[known]], minlength=len(z))
-    return -np.logaddexp(0, z)
+    return np.minimum(np.logaddexp(0, model.bias) - np.logaddexp(0, z), 0)
 
 
 def telling_words(pairs: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
@@ -104,15 +105,16 @@ def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 200, rate: float = 0.
     odds = telling_words(np.unique(word * len(labels) + s.document[s.sentence]), labels, len(vocabulary))
     kept = odds > 0
     use = kept[word]
-    word, sentence, w, bias = (np.cumsum(kept) - 1)[word[use]], s.sentence[use], odds[kept], -7.0
+    telling, sentence = np.unique(s.sentence[use], return_inverse=True)
+    word, document, w, bias = (np.cumsum(kept) - 1)[word[use]], s.document[telling], odds[kept], -7.0
     share = np.where(labels == 1, 0.5 / (labels == 1).sum(), 0.5 / (labels == 0).sum())
     squares, bias_squares = np.full(len(w), 1e-6), 1e-6
     for _ in range(rounds):
-        z = np.bincount(sentence, w[word], minlength=len(s.document)) + bias
+        z = np.bincount(sentence, w[word], minlength=len(document)) + bias
         clean = -np.logaddexp(0, z)
-        bag = np.minimum(np.bincount(s.document, clean, minlength=len(labels)), -1e-12)
+        bag = np.minimum(np.bincount(document, clean, minlength=len(labels)), -1e-12)
         toward = np.where(labels == 1, np.exp(bag) / -np.expm1(bag), -1.0) * share
-        slope = toward[s.document] * np.exp(z + clean)
+        slope = toward[document] * np.exp(z + clean)
         by_word = np.bincount(word, slope[sentence], minlength=len(w)) - SHRINK * w
         by_bias = slope.sum() - SHRINK * (bias + 7.0)
         squares += by_word ** 2
@@ -124,19 +126,27 @@ def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 200, rate: float = 0.
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
                   per_label: int = FITTED_PER_LABEL, max_chars: int = FITTED_CHARS) -> Model:
-    """A model from at most ``per_label`` documents of either label.
+    """A model from at most ``per_label`` documents of either label, fewer if they reach ``max_chars`` characters before.
 
     Rows without a label of 0 or 1, an id or a text are left out.  If the sample lacks
     either label nothing can be learned, and the model finds every document clean.
     """
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label")).where("id is not null and label in (0, 1)")
     chosen = [marked.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_label) for label in (0, 1)]
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where(F.length("text") <= max_chars)
-    sample = rows.join(F.broadcast(chosen[0].union(chosen[1])), "id").orderBy("id").select("text", "label").toArrow().combine_chunks()
-    marks = sample.column("label").to_numpy()
-    if len(set(marks.tolist())) < 2:
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
+    sample = rows.join(F.broadcast(chosen[0].union(chosen[1])), "id").withColumn("place", F.xxhash64("id")).persist()
+    left, last = {0: max_chars, 1: max_chars}, {}
+    for label, place, size in sample.select("label", "place", F.length("text")).orderBy("place").collect():
+        if left[label] > 0:
+            last[label] = place
+        left[label] -= size
+    if len(last) < 2:
+        sample.unpersist()
         return Model(np.empty(0, np.uint64), np.empty(0), -40.0)
-    return fit(pa.concat_arrays(sample.column("text").chunks), marks)
+    within = F.col("place") <= F.when(F.col("label") == 1, last[1]).otherwise(last[0])
+    taken = sample.where(within).orderBy("id").select("text", "label").toArrow().combine_chunks()
+    sample.unpersist()
+    return fit(pa.concat_arrays(taken.column("text").chunks), taken.column("label").to_numpy())
 
 
 def _scored(model):

@@ -48,6 +48,17 @@ def test_toxicity_of_unseen_documents_and_their_sentences(spark):
     assert toxicity_scores(test, unlabelled).where("score > 0.5").count() == 0
 
 
+def test_long_documents_are_judged_by_their_words_alone(spark):
+    schema = "doc_id long, text string, toxic int"
+    clean = ". ".join(text for _, text, label in toxic_corpus(3000, 3) if not label)  # about 14,000 sentences
+    long = [(i, text + f". {' '.join(['plain'] * 4000)}" * label, label) for i, text, label in toxic_corpus(300, 4)]  # toxic ones over 20,000 characters
+    for rows in (toxic_corpus(600, 1), long):
+        train = spark.createDataFrame(rows, schema)
+        model = fit_on_labels(train.drop("toxic"), train.drop("text"))
+        test = spark.createDataFrame([(1, clean, 0), (2, f"{clean}. word1 Zorkisher fool", 1)], schema)
+        assert [r["doc_id"] for r in without_toxic(test, model).collect()] == [1]
+
+
 @pytest.mark.parametrize("hide", [
     lambda s: base64.b64encode(s.encode()).decode(),
     lambda s: base64.b64encode(zlib.compress(s.encode())).decode(),
