@@ -36,6 +36,13 @@ def test_lines_removed_equal_exact_counts(spark):
         assert got == brute_force(rows, min_sites)
 
 
+def test_long_passages_need_fewer_sites(spark):
+    passage, limit, own = (" ".join(f"{word}{i}" for i in range(n)) for word, n in (("passage", 51), ("limit", 50), ("own", 60)))
+    rows = [(1, f"{passage}\nshort\n{limit}\n{own}", "a"), (2, f"x\n {passage} \nshort\n{limit}", "b"), (3, own, "a")]
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in without_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {1: (rows[0][1], 0), 2: (f"x\nshort\n{limit}", 1), 3: (own, 0)}
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string, source string, at string, removed int"
     rows = [(1, "x\ny", None, "a", 1), (2, "x", "s", None, None), (None, "x", "t", "b", 2)]
