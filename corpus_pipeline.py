@@ -40,9 +40,9 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that a mixture of the sources draws, as often as it does."""
+    """The documents that a mixture of the sources draws, as often as it does, shard by shard in their shuffled order."""
     mix, _ = mixture(docs, word_count(F.col("text")))
-    return mix.select(*docs.columns)
+    return mix.repartitionByRange("mix_shard", "mix_order").sortWithinPartitions("mix_shard", "mix_order").select(*docs.columns)
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

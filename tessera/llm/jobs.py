@@ -49,13 +49,14 @@ def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with the words that a mixture of the sources takes from it."""
+    """Every document with the words that a mixture of the sources takes from it, and the shard and place of each draw."""
     checkpoint_dir(spark)
     sized = read(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
     mix, targets = mixture(sized, F.col("size"))
-    times = mix.groupBy("doc_id").agg(F.count("*").alias("times"))
+    times = mix.groupBy("doc_id").agg(F.count("*").alias("times"), F.sort_array(F.collect_list(F.struct("mix_shard", "mix_order"))).alias("draws"))
     return (sized.join(times, "doc_id", "left").join(F.broadcast(targets.withColumnRenamed("source", "of")), F.col("source").eqNullSafe(F.col("of")))
-            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken"), "source"))
+            .select("doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("times", F.lit(0))).alias("taken"), "source",
+                    *(F.coalesce(f"draws.{c}", F.array().cast(f"array<{kind}>")).alias(f"{c}s") for c, kind in (("mix_shard", "int"), ("mix_order", "long")))))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,6 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from corpus_pipeline import mix_sources
+from tessera.llm.jobs import document_mixture
 from tessera.llm.mixing import capped_targets, mixture, split_quotas, word_count
 from tessera.llm.sharding import minimax_cuts, sharded, stored_bytes
 
@@ -37,6 +39,16 @@ def test_mixture_meets_its_targets_and_repeats_itself(spark):
     assert mixture(docs.limit(0), word_count(F.col("text")))[0].collect() == []
 
 
+def test_mixed_documents_come_in_the_order_dealt(spark, table_folder):
+    folder = table_folder("documents", [(i, f"some text {i}", f"s{i % 3}") for i in range(900)], "doc_id long, text string, source string")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    mix, _ = mixture(docs, word_count(F.col("text")))
+    dealt = sorted((r["mix_shard"], r["mix_order"], r["doc_id"]) for r in mix.collect())
+    assert [r["doc_id"] for r in mix_sources(spark, docs, folder).collect()] == [i for _, _, i in dealt]
+    rows = document_mixture(spark, folder).collect()
+    assert sorted((s, o, r["doc_id"]) for r in rows for s, o in zip(r["mix_shards"], r["mix_orders"], strict=True)) == dealt
+
+
 @settings(max_examples=200, deadline=None)
 @given(st.lists(st.integers(1, 30), min_size=1, max_size=12), st.integers(1, 5))
 def test_largest_shard_is_the_smallest_possible(sizes, shards):
