@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import tempfile
 
@@ -64,6 +65,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def free_finished(spark: SparkSession) -> None:
+    """Let Spark delete the files of shuffles and checkpoints that no DataFrame needs any more.
+
+    Spark deletes them once the driver's JVM has collected their handles, which in a large heap
+    can be long after they have filled the executors' disks.  A job of many steps calls this between them.
+    """
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def work_dir(spark: SparkSession) -> str:
     """Root folder for the tables jobs write (quarantine, models, state).
 
