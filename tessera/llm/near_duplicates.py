@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from tessera.llm.components import connected_components
 from tessera.llm.words import mix, shingle_sets, text_slices, words_of
 from tessera.operators.joins import broadcast_if_small
-from tessera.session import checkpoint_dir
+from tessera.session import checkpoint_dir, free_finished
 
 SHINGLE_WORDS = 5
 SIMILARITY = Fraction(4, 5)
@@ -216,11 +216,14 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
     sketches = keyed.select("id", "sketch").join(members.where("id = node"), "id").select("node", "n", "sketch").dropDuplicates(["node"])
 
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs.where("id is not null"), k, similarity, common_from))
+    free_finished(docs.sparkSession)
     index = docs.where("id is not null").mapInArrow(_index(k, similarity, common), "entry long, id long, rare long").where("entry is not null and id is not null").repartition("entry")
     # Read twice, shuffled once: that takes the same columns in both readings, so this one has the always true condition on ``rare``.
     shared = (index.groupBy("entry").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.max("rare").alias("rarest"))
               .where("low < high and rarest >= 0").select("entry"))
-    lists = (index.join(shared, "entry").join(members, "id").select("entry", "node", "n", "rare", *MARK_COLUMNS).distinct()).checkpoint()
+    open_lists = (index.join(shared, "entry").join(members, "id").select("entry", "node", "n", "rare", *MARK_COLUMNS).distinct()
+                  .withColumn("part", F.col("node"))).checkpoint()
+    free_finished(docs.sparkSession)
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the (a, b) pairs that reach the similarity."""
@@ -238,7 +241,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         sizes_fit = F.least(f"{a}.n", f"{b}.n") * similarity.denominator >= F.greatest(f"{a}.n", f"{b}.n") * similarity.numerator
         return sizes_fit & (differing * (similarity.denominator + similarity.numerator) <= both * (similarity.denominator - similarity.numerator))
 
-    links, compared, open_lists = None, None, lists.withColumn("part", F.col("node"))
+    links, compared = None, None
     for turn in range(ROUNDS):
         leader = F.min(F.struct("rare", F.xxhash64(F.lit(turn), "node").alias("rank"), "node", "n", "part", *MARK_COLUMNS)).over(Window.partitionBy("entry"))
         led = open_lists.withColumn("r", leader).alias("l").where((F.col("l.part") != F.col("r.part")) & may_link("l", "r"))
@@ -250,6 +253,7 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         placed = open_lists.drop("part").join(parts, "node", "left").select("entry", "node", "n", "rare", *MARK_COLUMNS, F.coalesce("component", "node").alias("part")).repartition("entry")
         split = placed.groupBy("entry").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("entry")
         open_lists = placed.join(split, "entry").checkpoint()
+        free_finished(docs.sparkSession)
     left, right = open_lists.alias("l"), open_lists.alias("r")
     rest = (left.join(right, (F.col("l.entry") == F.col("r.entry")) & (F.col("l.part") < F.col("r.part")) & may_link("l", "r"))
             .select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")).distinct().join(compared, ["a", "b"], "left_anti"))
