@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from tessera.llm.boilerplate import without_boilerplate
 from tessera.llm.decontamination import decontamination_report
 from tessera.llm.exact_duplicates import exact_duplicates
+from tessera.llm.fill_in_middle import fill_in_middle, restored
 from tessera.llm.mixing import mixture, word_count
 from tessera.llm.near_duplicates import near_duplicate_components
+from tessera.llm.repeated_passages import without_repeated_passages
 from tessera.llm.secrets_scan import scan_secrets
 from tessera.llm.sharding import SHARDS, sharded, stored_bytes
+from tessera.llm.source_divergence import source_divergence
 from tessera.llm.toxicity import THRESHOLD, fit_on_labels, toxicity_scores
 from tessera.llm.url_filter import judge_urls
 from tessera.session import checkpoint_dir
@@ -81,3 +84,21 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read(spark, folder, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
     model = fit_on_labels(docs, read(spark, folder, "labels").where(~held_out))
     return toxicity_scores(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"), "worst_start", "worst_end")
+
+
+def document_fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-middle example, with digests of the example and of the text rebuilt from it."""
+    return fill_in_middle(read(spark, folder, "documents")).select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """What sets the sources of each language apart: the other sources by distance, and the terms a source has more of."""
+    return source_divergence(read(spark, folder, "documents"))
+
+
+def document_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with what is left of it without passages of 400 bytes that also stand elsewhere."""
+    found = without_repeated_passages(read(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

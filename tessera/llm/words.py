@@ -70,8 +70,8 @@ def hash_runs(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndar
     return out
 
 
-def words_of(texts: pa.Array, word_bytes: np.ndarray = _WORD_BYTES) -> Words:
-    """The words of every text; null counts as empty."""
+def runs_of(texts: pa.Array, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, ends, data, offsets) of the runs of ``word_bytes`` in every text; null counts as empty."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
     _, offsets, data = texts.buffers()
     offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1]
@@ -85,7 +85,12 @@ def words_of(texts: pa.Array, word_bytes: np.ndarray = _WORD_BYTES) -> Words:
     begins[first] |= inside[first]
     last = offsets[1:][offsets[:-1] < offsets[1:]] - 1
     closes[last] |= inside[last]
-    starts, ends = np.flatnonzero(begins), np.flatnonzero(closes) + 1
+    return np.flatnonzero(begins), np.flatnonzero(closes) + 1, data, offsets
+
+
+def words_of(texts: pa.Array, word_bytes: np.ndarray = _WORD_BYTES) -> Words:
+    """The words of every text; null counts as empty."""
+    starts, ends, data, offsets = runs_of(texts, word_bytes)
     return Words(hash_runs(data, starts, ends), np.searchsorted(starts, offsets), starts, ends, data, offsets)
 
 
