@@ -25,10 +25,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.words import mix, text_slices
+from tessera.llm.words import SLICE_BYTES, mix, text_slices, utf8
 from tessera.operators.joins import broadcast_if_small
 from tessera.session import checkpoint_dir, free_finished
 
@@ -45,7 +46,7 @@ LAST_ROW = (1 << PART_BIT) - 1
 
 BASE = 0x9E3779B97F4A7C15
 BYTE_VALUES = np.random.default_rng(400).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-PLACES = "row long, i int, reach int, first int, starts int, name long, around long"
+PLACES = "row long, i int, reach int, first int, starts int, salt int, sure boolean, name long, around long"
 _powers: list[np.ndarray] = []
 
 
@@ -54,7 +55,7 @@ class StringHashes:
 
     def __init__(self, data: np.ndarray):
         if not _powers or len(_powers[0]) <= len(data):
-            steps = [np.full(max(PIECE + (PIECE >> 2), len(data) + 1), b, np.uint64) for b in (BASE, pow(BASE, -1, 1 << 64))]
+            steps = [np.full(max(SLICE_BYTES, len(data)) + 1, b, np.uint64) for b in (BASE, pow(BASE, -1, 1 << 64))]
             for x in steps:
                 x[0] = 1
             _powers[:] = [np.cumprod(x, dtype=np.uint64) for x in steps]
@@ -89,55 +90,74 @@ def sizes(length: int) -> tuple[int, int, int]:
     return near, gram, length - 2 * near - gram + 2
 
 
-def places(text: np.ndarray, length: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """(i, reach, first, starts, name, around) of the places of UTF-8 bytes, piece by piece.
+def places(data: np.ndarray, offsets: np.ndarray, length: int) -> dict[str, np.ndarray]:
+    """The places of texts that follow each other in ``data``.
 
-    ``i`` numbers them; ``reach``: places that follow for sure in equal strings; ``first``, ``starts``: the
-    starts that a place stands for; ``name``: the text up to the next place; ``around``: all
-    text of its strings.
+    ``text`` and ``i`` number them; ``at``: where they are; ``reach``: places that follow for sure in equal
+    strings; ``first``, ``starts``: the starts that a place stands for; ``name``: the text up to the next place;
+    ``around``: all text of its strings.
     """
     near, gram, sure = sizes(length)
+    hashes = StringHashes(data)
+    values = hashes.all_of(gram) & np.uint64(0xFFFFFFFF00000000)
+    values |= np.arange(len(values), dtype=np.uint64)
+    least = least_of_windows(values, near).astype(np.uint32).view(np.int32)  # the lower half: where it is
+    new = np.zeros(len(least), bool)
+    new[1:] = least[1:] != least[:-1]
+    for begin, end in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
+        new[begin:begin + 1] = True
+        new[max(begin, end - near - gram + 2):end] = False  # windows that reach into the next text
+    of = np.cumsum(new, dtype=np.int32) - 1
+    first = np.flatnonzero(new)
+    at = least[first].astype(np.int64)
+    text = np.searchsorted(offsets, first, side="right") - 1
+    final = offsets[text + 1] - near - gram + 1
+    reach = of[np.minimum(at + sure, final)] - np.arange(len(at))
+    last = np.minimum(np.minimum(np.r_[first[1:], len(least)] - 1, final), offsets[text + 1] - length)
+    starts = np.maximum(last - first + 1, 0)
+    following = np.where(reach > 0, np.r_[at[1:], 0] + gram, at)
+    return {"text": text, "i": np.arange(len(at)) - np.searchsorted(text, text), "at": at, "reach": reach, "first": first - offsets[text], "starts": starts,
+            "name": hashes(at, following), "around": hashes(first, np.where(starts > 0, last + length, first))}
+
+
+def places_of_long_text(data: np.ndarray, length: int) -> Iterator[dict[str, np.ndarray]]:
+    """The same for one text, from pieces that overlap by all that decides about a place."""
+    near, gram, _ = sizes(length)
     number = 0
-    for begin in range(0, len(text), PIECE) if len(text) >= length else ():
-        low, high = max(0, begin - near), begin + PIECE + length + 2 * near + gram
-        data = text[low:high]
-        if len(data) < near + gram:
+    for begin in range(0, len(data), PIECE):
+        low = max(0, begin - near)
+        piece = data[low:begin + PIECE + length + 2 * near + gram]
+        if len(piece) < near + gram:
             return
-        hashes = StringHashes(data)
-        values = hashes.all_of(gram) & np.uint64(0xFFFFFFFF00000000)
-        values |= np.arange(len(values), dtype=np.uint64)
-        least = (least_of_windows(values, near) & np.uint64(0xFFFFFFFF)).astype(np.int64)
-        new = np.r_[True, least[1:] != least[:-1]]
-        of = np.cumsum(new) - 1
-        first = np.flatnonzero(new)
-        at = least[first]
-        reach = of[np.minimum(at + sure, len(of) - 1)] - np.arange(len(at))
-        last = np.minimum(np.r_[first[1:], len(least)] - 1, len(text) - length - low)
-        starts = np.maximum(last - first + 1, 0)
-        name = np.r_[hashes(at[:-1], at[1:] + gram), 0]
-        around = np.where(starts > 0, hashes(first, np.minimum(np.maximum(last, first) + length, len(data))), 0)
-        own = (at + low >= begin) & (at + low < begin + PIECE)
-        i = number + np.cumsum(own) - 1
-        number += int(np.count_nonzero(own))
-        own &= reach > 0
-        yield tuple(x[own] for x in (i, reach, first + low, starts, name, around))
+        found = places(piece, np.array([0, len(piece)]), length)
+        own = (found["at"] >= begin - low) & (found["at"] < begin - low + PIECE)
+        found = {name: x[own] for name, x in found.items()}
+        found["i"] = number + np.arange(len(found["i"]))
+        found["first"] += low
+        number += len(found["i"])
+        yield found
 
 
 def _places(length: int):
-    """(row, text) batches to the places of the texts."""
+    """(row, text) batches to the places of the texts.
 
+    ``sure``: the name occurs again in the same batch.  Of those, all but the first get a ``salt``, so that names
+    found everywhere are dealt out to many tasks.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                rows, found = [], []
-                for row, text in zip(part.column("row").to_pylist(), part.column("text").cast(pa.binary()), strict=True):
-                    for piece in places(np.frombuffer(text.as_py() or b"", np.uint8), length):
-                        rows.append(np.full(len(piece[0]), row, np.int64))
-                        found.append(piece)
-                if found:
-                    i, reach, first, starts, name, around = (np.concatenate(x) for x in zip(*found, strict=True))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(rows)), *(pa.array(x.astype(np.int32)) for x in (i, reach, first, starts)), pa.array(name), pa.array(around)],
-                                                     ["row", "i", "reach", "first", "starts", "name", "around"])
+                data, offsets = utf8(part.column("text"))
+                for found in [places(data, offsets, length)] if len(data) <= SLICE_BYTES else places_of_long_text(data, length):
+                    use = found["reach"] > 0
+                    found = {name: x[use] for name, x in found.items()}
+                    _, one, at, n = np.unique(found["name"], return_index=True, return_inverse=True, return_counts=True)
+                    salt = np.arange(len(at))
+                    salt[one] = 0
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("row").take(pa.array(found["text"])), *(pa.array(x.astype(np.int32)) for x in (found["i"], found["reach"], found["first"], found["starts"], salt)),
+                         pa.array(n[at] > 1), pa.array(found["name"]), pa.array(found["around"])],
+                        ["row", "i", "reach", "first", "starts", "salt", "sure", "name", "around"])
 
     return run
 
@@ -156,7 +176,7 @@ def _rank(neighbours: dict[int, tuple], turn: int):
                 continue
             if before is None:
                 part = batch.column("part")[0].as_py()
-                before, after, rank, last_rank = neighbours[part]
+                before, after, rank, last_rank = neighbours.get(part, (None, None, None, None))
                 major_before = before[0] if before else None  # of the keys before these; the same if equals may lie in another partition
                 base = turn << ROUND_BIT | part << PART_BIT
                 before = before or ()
@@ -191,7 +211,7 @@ def _rank(neighbours: dict[int, tuple], turn: int):
         if s >= 0:
             major_before = int(majors[s]) if known[s] else None
         flags = [pa.array(x) for x in (begins & ends, ends, more | others)]
-        table = rows.slice(0, n).drop_columns(["major", "minor", "part"])
+        table = rows.slice(0, n).drop_columns(["minor", "part"])
         for name, column in zip(("rank", "alone", "ends", "mixed"), (pa.array(found), *flags), strict=True):
             table = table.append_column(name, column)
         return table.to_batches(), (int(major[n - 1]), int(minor[n - 1])), int(found[-1]), major_before
@@ -200,10 +220,12 @@ def _rank(neighbours: dict[int, tuple], turn: int):
 
 
 def ranked(rows: DataFrame, major: str, minor: str, ties: list[str], turn: int, keep: str) -> DataFrame:
-    """``rows`` sorted by two whole numbers, ranked as in :func:`_rank`; those that meet ``keep``, checkpointed."""
+    """``rows`` sorted by two whole numbers, ranked as in :func:`_rank`; those that meet ``keep``, checkpointed.
+
+    Equals are dealt out by ``ties`` to as many partitions as they fill, and ranks agree where partitions meet.
+    """
     spark = rows.sparkSession
-    kept = [c for c in rows.columns if c not in (major, minor, "rank")]
-    keyed = rows.select(*kept, F.col(major).alias("major"), F.col(minor).alias("minor"))
+    keyed = with_keys(rows, major, minor)
     order = ["major", "minor", *ties]
     ordered = keyed.repartitionByRange(int(spark.conf.get("spark.sql.shuffle.partitions")), *order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id()).persist()
     keys = F.struct("major", "minor")
@@ -214,29 +236,56 @@ def ranked(rows: DataFrame, major: str, minor: str, ties: list[str], turn: int,
         last_rank = rank if rank is not None and low == high else turn << ROUND_BIT | part << PART_BIT | LAST_ROW
         neighbours[part] = (before, following and following[1], rank, last_rank)
         before = high
-    columns = [f"{f.name} {f.dataType.simpleString()}" for f in keyed.select(*kept).schema]
-    result = ordered.mapInArrow(_rank(neighbours, turn), ", ".join([*columns, "rank long", "alone boolean", "ends boolean", "mixed boolean"])).where(keep).checkpoint()
+    result = ordered.mapInArrow(_rank(neighbours, turn), ranked_schema(keyed)).where(keep).checkpoint()
     ordered.unpersist()
     del ordered, keyed, rows
     free_finished(spark)
     return result
 
 
+def compared(rows: DataFrame, major: str, minor: str, by: list[str], keep: str) -> DataFrame:
+    """The same for equals that meet in one partition, dealt by a hash of ``by``; ranks are of no use then."""
+    spark = rows.sparkSession
+    keyed = with_keys(rows, major, minor)
+    ordered = keyed.repartition(*(x if x not in (major, minor) else {major: "major", minor: "minor"}[x] for x in by)).sortWithinPartitions("major", "minor").withColumn("part", F.spark_partition_id())
+    result = ordered.mapInArrow(_rank({}, 0), ranked_schema(keyed)).where(keep).drop("rank").checkpoint()
+    del ordered, keyed, rows
+    free_finished(spark)
+    return result
+
+
+def with_keys(rows: DataFrame, major: str, minor: str) -> DataFrame:
+    return rows.select(*(c for c in rows.columns if c not in (major, minor)), F.col(major).alias("major"), F.col(minor).alias("minor"))
+
+
+def ranked_schema(keyed: DataFrame) -> str:
+    kept = [f"{f.name} {f.dataType.simpleString()}" for f in keyed.schema if f.name != "minor"]
+    return ", ".join([*kept, "rank long", "alone boolean", "ends boolean", "mixed boolean"])
+
+
 def _strings(length: int):
     """(row, text, open) batches to (row, start, sole, rank, string): a hash of the string at each start in question."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                for row, text, spans in zip(part.column("row").to_pylist(), part.column("text").cast(pa.binary()), part.column("open").to_pylist(), strict=True):
-                    data = np.frombuffer(text.as_py(), np.uint8)
-                    found = []
-                    for x in spans:
-                        starts = np.arange(x["starts"])
-                        string = StringHashes(data[x["first"]:x["first"] + x["starts"] + length - 1])(starts, starts + length)
-                        found.append((starts + x["first"], np.full(len(starts), x["alone"]), np.full(len(starts), x["rank"]), string))
-                    start, sole, rank, string = (np.concatenate(x) for x in zip(*found, strict=True))
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(start), row, np.int64)), pa.array(start.astype(np.int32)), pa.array(sole), pa.array(rank), pa.array(string)], ["row", "start", "sole", "rank", "string"])
+                data, offsets = utf8(part.column("text"))
+                spans = part.column("open")
+                text = np.repeat(np.arange(len(part)), pc.list_value_length(spans).to_numpy())
+                first, starts, rank, sole = (x.to_numpy(zero_copy_only=False) for x in spans.flatten().flatten())
+                begins = first + offsets[text]
+                order = np.argsort(begins, kind="stable")
+                i = 0
+                while i < len(order):  # strings within a bounded piece of the data at a time
+                    j = int(np.searchsorted(begins[order], begins[order[i]] + PIECE, side="right"))
+                    some, i = order[i:j], j
+                    n, low = starts[some], int(begins[some[0]])
+                    each = np.repeat(some, n)
+                    step = np.arange(len(each)) - np.repeat(np.cumsum(n) - n, n)
+                    at = begins[each] - low + step
+                    string = StringHashes(data[low:low + int(at.max()) + length])(at, at + length)
+                    yield pa.RecordBatch.from_arrays([part.column("row").take(pa.array(text[each])), pa.array((first[each] + step).astype(np.int32)), pa.array(sole[each]), pa.array(rank[each]), pa.array(string)],
+                                                     ["row", "start", "sole", "rank", "string"])
 
     return run
 
@@ -257,7 +306,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
     """(row, start, end) of the longest spans of bytes covered by repeated strings, for texts (row, text)."""
-    live = ranked(texts.mapInArrow(_places(length), PLACES).withColumn("none", F.lit(0).cast("long")), "name", "none", ["row", "i"], 0, "not alone").drop("alone", "ends", "mixed")
+    found = texts.mapInArrow(_places(length), PLACES).withColumn("none", F.lit(0).cast("long"))
+    live = compared(found, "name", "none", ["name", "salt"], "sure or not alone").withColumnRenamed("major", "rank").drop("salt", "sure", "alone", "ends", "mixed")
     done, offset, turn = None, 1, 0
     while True:
         over = live.where((F.col("reach") < 2 * offset) & (F.col("starts") > 0)).select("row", "first", "starts", "rank", "around")
@@ -266,15 +316,15 @@ def repeated_spans(texts: DataFrame, length: int) -> DataFrame:
             break
         later = F.first("rank").over(Window.partitionBy("row").orderBy("i").rangeBetween(offset, offset))
         turn += 1
-        live = ranked(live.withColumn("later", later).where((F.col("reach") >= 2 * offset) & F.col("later").isNotNull()), "rank", "later", ["row", "i"], turn, "not alone").drop("alone", "ends", "mixed")
+        live = ranked(live.withColumn("later", later).where((F.col("reach") >= 2 * offset) & F.col("later").isNotNull()), "rank", "later", ["row", "i"], turn, "not alone").drop("major", "alone", "ends", "mixed")
         offset *= 2
     # ``around`` decides for all starts of a place at once; a class with several of them has starts that must be told apart.
-    classes = ranked(done.withColumn("of", F.col("rank")), "rank", "around", ["row", "first"], turn + 1, "not alone or mixed")
+    classes = ranked(done, "rank", "around", ["row", "first"], turn + 1, "not alone or mixed")
     del live, done, over
     unclear = classes.where("ends and mixed")
-    unclear = unclear.groupBy("row").agg(F.collect_list(F.struct("first", "starts", F.col("of").alias("rank"), "alone")).alias("open"))
+    unclear = unclear.groupBy("row").agg(F.collect_list(F.struct("first", "starts", F.col("major").alias("rank"), "alone")).alias("open"))
     strings = texts.join(broadcast_if_small(unclear, BROADCAST_ROWS), "row").mapInArrow(_strings(length), "row long, start int, sole boolean, rank long, string long")
-    edges = ranked(strings, "rank", "string", ["row", "start"], turn + 2, "sole and not alone")
+    edges = compared(strings, "rank", "string", ["rank", "string"], "sole and not alone")
 
     spans = (classes.where("not alone").select("row", F.col("first").alias("start"), (F.col("first") + F.col("starts") - 1 + length).alias("end"))
              .union(edges.select("row", "start", (F.col("start") + length).alias("end"))))

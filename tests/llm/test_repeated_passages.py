@@ -38,19 +38,21 @@ def odd_texts(seed, length):
     return [*texts, "".join(near), noise(length) + texts[3][:length] + texts[3][:length], noise(500, "ab")]
 
 
-@pytest.mark.parametrize(("seed", "length", "piece"), [(1, 24, 1 << 20), (2, 40, 130), (3, 100, 1 << 20)])
-def test_equals_a_count_of_all_strings(spark, monkeypatch, seed, length, piece):
+@pytest.mark.parametrize("length", [24, 40])
+def test_pieces_of_a_long_text_have_the_same_places(monkeypatch, length):
+    monkeypatch.setattr(rp, "PIECE", 130)
+    for text in filter(None, odd_texts(2, length)):
+        data = np.frombuffer(text.encode(), np.uint8)
+        if len(data) >= length:
+            whole, pieces = rp.places(data, np.array([0, len(data)]), length), list(rp.places_of_long_text(data, length))
+            use = whole["reach"] > 0
+            for name in ("i", "reach", "first", "starts", "name", "around"):
+                assert np.array_equal(np.concatenate([x[name][x["reach"] > 0] for x in pieces]), whole[name][use]), name
+
+
+@pytest.mark.parametrize(("seed", "length"), [(1, 24), (2, 40), (3, 100)])
+def test_equals_a_count_of_all_strings(spark, seed, length):
     texts = odd_texts(seed, length)
-    if piece != rp.PIECE:  # in one process, since other tasks don't see the smaller pieces
-        monkeypatch.setattr(rp, "PIECE", piece)
-        for text in filter(None, texts):
-            data = np.frombuffer(text.encode(), np.uint8)
-            cut = [np.concatenate(x) for x in zip(*rp.places(data, length), strict=True)]
-            monkeypatch.setattr(rp, "PIECE", 1 << 20)
-            whole = [np.concatenate(x) for x in zip(*rp.places(data, length), strict=True)]
-            monkeypatch.setattr(rp, "PIECE", piece)
-            assert all(np.array_equal(a, b) for a, b in zip(cut, whole, strict=True))
-        monkeypatch.setattr(rp, "PIECE", 1 << 20)
     rows = [(i, t, "x", 0) for i, t in enumerate(texts)]
     found = rp.without_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string, spans string, row int"), length=length)
     assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in sorted(found.collect())] == by_hand(texts, length)
