@@ -38,6 +38,7 @@ JOBS: dict[str, Job] = {
     "kmeanspp_l1_measurements": clustering.kmeanspp_l1_measurements,
     "kmeans_trace": clustering.kmeans_trace,
     "cluster_measure_files": clustering.cluster_measure_files,
+    "label_new_measurements": clustering.label_new_measurements,
     "cluster_centers": clustering.cluster_centers,
     "seeding_agreement": clustering.seeding_agreement,
     "kmeans_k_sweep": clustering.kmeans_k_sweep,
@@ -82,6 +83,7 @@ JOBS: dict[str, Job] = {
     "lm_cross_entropy": language_model.lm_cross_entropy,
     "lm_loss_by_shard": language_model.lm_loss_by_shard,
     "select_best_model": language_model.select_best_model,
+    "lm_cross_validate": language_model.lm_cross_validate,
     "model_save_load": language_model.model_save_load,
     "lm_train_save": language_model.lm_train_save,
     "generate_acrostic": language_model.generate_acrostic,

@@ -193,6 +193,13 @@ def same_multiset(a: Centres, b: Centres) -> bool:
     return _multiset(a) == _multiset(b)
 
 
+def any_row_moves(points: DataFrame, result: KMeansResult) -> bool:
+    """Whether the updated centres put any point into another cluster than the last assignment did."""
+    before, _ = nearest(F.col("x"), result.used, result.metric)
+    after, _ = nearest(F.col("x"), result.centres, result.metric)
+    return not points.where(before != after).isEmpty()
+
+
 def assign(points: DataFrame, centres: Centres, metric: str = "l1") -> DataFrame:
     cid, dist = nearest(F.col("x"), centres, metric)
     return points.withColumn("cluster_id", cid).withColumn("distance", dist)

@@ -21,7 +21,8 @@ from tessera.operators import kmeans, seeding
 from tessera.operators.joins import join_null_safe
 from tessera.operators.scaling import FeatureScale, approx_centres, fit_scales, mean_abs_about
 from tessera.operators.stats import median_abs_profile, to_long_form
-from tessera.session import RunFolder
+from tessera.session import RunFolder, job_dir
+from tessera.sources import cluster_store, measure_csv
 from tessera.sources.measurements import FEATURES, breed_key, rejected_measurements, valid_measurements
 from tessera.plans.ingest import measurement_merge
 from tessera.tables import read_table
@@ -212,10 +213,16 @@ def _write_outputs(spark: SparkSession, folder: str, job: str, rec: ScaledRecord
         F.col("x")[0].alias("scaled_height"), F.col("x")[1].alias("scaled_weight"), "distance")
     path = out.write(mem, "assignments")
     out.write(kmeans.centres_frame(spark, result), "centres")
+    cluster_store.save(spark, clustering_dir(spark, folder), rec.scales, result.centres)
     rec.release()
     return spark.read.parquet(path)
 
 
+def clustering_dir(spark: SparkSession, folder: str) -> str:
+    """Where the Manhattan k-means models of a folder's measurements are saved."""
+    return job_dir(spark, "models/clusters", folder)
+
+
 def _report_from_members(spark: SparkSession, members: DataFrame, result: kmeans.KMeansResult) -> DataFrame:
     dist = members.groupBy("cluster_id").agg(F.sum("distance").alias("total_distance"))
     return (
@@ -231,7 +238,7 @@ def kmeans_l1_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """Manhattan k-means (k = 3) on scaled height and weight; one row per cluster.
 
     Writes the rejected records, the per-record assignments and the final
-    centres to a fresh run folder.
+    centres to a fresh run folder, and saves scales and centres as the current model.
     """
     rec, result = _run_l1(spark, folder, "kmeans_l1_measurements")
     members = _write_outputs(spark, folder, "kmeans_l1_measurements", rec, result)
@@ -315,6 +322,27 @@ def cluster_measure_files(spark: SparkSession, folder: str, k: int = K, start: s
     return spark.read.parquet(path)
 
 
+def label_new_measurements(spark: SparkSession, folder: str, files: list[str] | None = None) -> DataFrame:
+    """The cluster of every good line of newly arrived CSV files, by the saved Manhattan k-means model.
+
+    Lines are scaled by the median and deviation of the records that the model was fitted on,
+    never by their own, so a line's label doesn't depend on the files it arrives with.
+    ``files`` limits the job to some files.  Bad lines go to a quarantine table with the
+    reason.  Without a saved model, one is fitted on the measurements first.
+    """
+    model = cluster_store.load(spark, clustering_dir(spark, folder))
+    if model is None:
+        kmeans_l1_measurements(spark, folder)
+        model = cluster_store.load(spark, clustering_dir(spark, folder))
+    lines = read_table(spark, folder, "measure_csv")
+    parsed = measure_csv.parse(lines if files is None else lines.where(F.col("file").isin(files)))
+    out = RunFolder(spark, "label_new_measurements", folder)
+    out.write(parsed.where("status <> 'ok'").select("file", "line_no", "line", F.col("status").alias("reason")), "quarantine")
+    labelled = model.label(parsed.where("status = 'ok'")).withColumn("model", F.lit(model.version))
+    path = out.write(labelled.select("file", "line_no", "breed", "scaled_height", "scaled_weight", "cluster_id", "distance", "model"), "labels")
+    return spark.read.parquet(path).drop("model")
+
+
 def kmeans_trace(spark: SparkSession, folder: str) -> DataFrame:
     """Per-iteration centres used, cluster sizes and distance totals."""
     _, result = _run_l1(spark, folder, "kmeans_trace")

@@ -27,6 +27,7 @@ from tessera.tables import read_table
 
 ORDER = 2
 ORDERS = range(1, 5)
+FOLDS = 5
 TOP_K = generation.TOP_K
 DEFAULT_SAMPLES = 5
 PREVIEW_SAMPLES = 5
@@ -103,21 +104,12 @@ def lm_loss_by_shard(spark: SparkSession, folder: str) -> DataFrame:
     return sizes.join(losses, "shard").select("shard", "sequences", "targets", "loss", "unknown")
 
 
-def _order_counts(encoded: DataFrame, orders=ORDERS) -> DataFrame:
-    """(n, context, token_id, count) for every order in ``orders``."""
-    pos = encoded.select("ids", F.posexplode("ids").alias("j", "token_id")).where(F.col("j") >= 1)
-    per_order = F.array(*[
-        F.struct(F.lit(n).alias("n"), ngram.context_ids(F.col("ids"), F.col("j"), n).alias("context")) for n in orders])
-    rows = pos.select(F.col("token_id").cast("int"), F.inline(per_order))
-    return rows.groupBy("n", "context", "token_id").agg(F.count(F.lit(1)).alias("count"))
-
-
 def _with_totals(counts: DataFrame) -> DataFrame:
     return counts.withColumn("context_total", F.sum("count").over(Window.partitionBy("context")))
 
 
 def _candidates(fit: Fitted) -> tuple[DataFrame, DataFrame]:
-    counts = _order_counts(fit.encoded).persist(StorageLevel.MEMORY_AND_DISK)
+    counts = ngram.order_counts(fit.encoded, ORDERS).persist(StorageLevel.MEMORY_AND_DISK)
     scores = ngram.grouped_losses(counts, fit.vocab_size, ["n"]).select(F.col("n").cast("int"), "loss")
     best = F.row_number().over(Window.orderBy("loss", F.desc("n"))) == 1  # one row per candidate order
     return counts, scores.select("n", "loss", best.alias("best"))
@@ -144,6 +136,22 @@ def select_best_model(spark: SparkSession, folder: str) -> DataFrame:
     return scored
 
 
+def lm_cross_validate(spark: SparkSession, folder: str, folds: int = FOLDS) -> DataFrame:
+    """Loss of order 1 to 4 models on verses they were not trained on, fold by fold, with the best order marked.
+
+    A body's fold comes from a hash of its text, so equal bodies are never split between
+    training and test.  The order with the lowest loss over all folds is the best, the larger one of equals.
+    """
+    prep = prepare(spark, folder)
+    fold = (F.conv(F.substring(F.md5("body"), 1, 8), 16, 10).cast("long") % folds).cast("int")
+    encoded = encoding.encode(prep.bodies.withColumn("fold", fold), prep.vocab, [*KEY, "fold"]).persist(StorageLevel.MEMORY_AND_DISK)
+    losses = ngram.held_out_losses(ngram.order_counts(encoded, ORDERS, ["fold"]), prep.vocab.count(), folds).persist(StorageLevel.MEMORY_AND_DISK)
+    means = {r["n"]: r["loss"] for r in losses.groupBy("n").agg((F.sum("nll") / F.sum("targets")).alias("loss")).collect()}  # one row per order
+    best = min(means, key=lambda n: (means[n], -n), default=0)
+    sizes = encoded.groupBy("fold").agg(F.count(F.lit(1)).alias("sequences"))
+    return losses.join(F.broadcast(sizes), "fold").select("n", "fold", "sequences", "targets", (F.col("nll") / F.col("targets")).alias("loss"), (F.col("n") == best).alias("best"))
+
+
 def _as_context_array(counts: DataFrame) -> DataFrame:
     return counts.select(F.array(F.col("context_id")).alias("context"), "token_id", "count", "context_total")
 

@@ -21,8 +21,6 @@ from tessera.tables import read_table
 
 K = 3
 MAX_ITER = 10
-#: Lloyd passes between looks at convergence.
-L2_PASSES = 50
 L2_SEED = 2
 DIM_NAMES = [f"d{i}" for i in range(DIMS)]
 
@@ -62,12 +60,23 @@ def _fit_l2(spark: SparkSession, folder: str) -> tuple[DataFrame, kmeans.KMeansR
     data = pts.select("id", array_to_vector("x").alias("v"))
     model = KMeans(k=K, seed=L2_SEED, maxIter=100, tol=0.0, featuresCol="v").fit(data)
     start = [list(map(float, c)) for c in model.clusterCenters()]
-    # MLlib stops at maxIter or when centres hardly move; Lloyd passes go on
-    # until the assignment is a fixed point, which they reach on any finite data.
-    result = kmeans.fit(pts, start, max_iter=L2_PASSES, metric="sq_l2")
-    while not result.converged:
-        result = kmeans.fit(pts, [list(c) for c in result.centres], max_iter=L2_PASSES, metric="sq_l2")
-    return pts, result
+    return pts, settled(pts, start)
+
+
+def settled(points: DataFrame, centres: list[list[float]]) -> kmeans.KMeansResult:
+    """Euclidean k-means carried on from ``centres`` until no point changes its cluster.
+
+    Means of large values differ in their last digits from pass to pass, so equal centres
+    are no sign to wait for.  The summed distance must fall with every pass, which ends the rare
+    case of a point that such digits move to and fro.
+    """
+    best = float("inf")
+    while True:
+        result = kmeans.fit(points, centres, max_iter=1, metric="sq_l2")
+        cost = sum(row.total_distance for row in result.trace)
+        if result.converged or not cost < best or not kmeans.any_row_moves(points, result):
+            return result
+        best, centres = cost, [list(c) for c in result.centres]
 
 
 def kmeans_l2_species(spark: SparkSession, folder: str) -> DataFrame:
