@@ -9,7 +9,7 @@ Everything is made of built-in functions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.mixing import word_count
@@ -46,6 +46,15 @@ def widespread_lines(lines: DataFrame, min_sites: int = MIN_SITES, long_min_site
     return spread.where(F.col("sites") > F.col("least") * (1 + margin)).select("h1", "h2").union(exact)
 
 
+def between_cuts(row: Column) -> Column:
+    """The lines of (cuts, lines) between each cut and the next."""
+    def part(k: Column) -> Column:
+        after, until = F.get(row["cuts"], k), F.get(row["cuts"], k + 1)
+        return F.slice(row["lines"], after + 2, until - after - 1)
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.size(row["cuts"]) - 2), part))
+
+
 def without_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", site_col: str = "source",
                         min_sites: int = MIN_SITES, long_min_sites: int = LONG_MIN_SITES) -> DataFrame:
     """(id, text, n_lines, n_removed) for every row of ``docs``.
@@ -63,7 +72,9 @@ def without_boilerplate(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     removed = (found.join(first, ["h1", "h2"]).where(F.struct("id", "at") != F.col("first"))
                .groupBy("id").agg(F.collect_set("at").alias("removed")))
     text_lines = F.split(F.col(text_col), "\n")
-    kept = F.filter(text_lines, lambda _, i: ~F.array_contains("removed", i))
+    # What stays lies between the removed lines; each part is copied once, however many there are.
+    cuts = F.concat(F.array(F.lit(-1)), F.sort_array("removed"), F.array(F.size(text_lines)))
+    kept = F.flatten(F.transform(F.array(F.struct(cuts.alias("cuts"), text_lines.alias("lines"))), between_cuts))
     return (docs.select(F.col(id_col).alias("id"), text_col).join(removed, "id", "left")
             .select(F.col("id").alias(id_col), F.when(F.col("removed").isNull(), F.col(text_col)).otherwise(F.array_join(kept, "\n")).alias("text"),
                     F.when(F.col(text_col).isNull(), 0).otherwise(F.size(text_lines)).cast("long").alias("n_lines"),

@@ -19,9 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import broadcast_if_small
+from tessera.session import checkpoint_dir
 
 SPAN = 10
 GRAM = 5
+#: Parts that a document's wanted hashes are dealt into.
+PARTS = 32
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 #: ASCII characters that separate words: all but digits and letters.
 SEPARATORS = "".join(chr(c) for c in range(0x80) if not chr(c).isalnum())
@@ -45,14 +48,19 @@ def _fingerprints(df: DataFrame, gram: int, span: int) -> DataFrame:
 
 
 def _surrounded(df: DataFrame, gram: int, span: int, edge: str) -> DataFrame:
-    """A row for each gram of ``df`` in its ``wanted`` hashes: ``at``, ``print`` and ``around``, the words of every window with it."""
+    """A row for each gram of ``df`` in its ``wanted`` hashes: ``at``, ``print`` and ``around``, the words of every window with it.
+
+    Each gram is looked up in the part of ``wanted`` with its remainder.  The arrays are bound to ``row``, since the
+    optimizer would move their expressions into the functions that run for every gram.
+    """
     reach = span - gram
     padded = F.concat(F.array_repeat(F.lit(edge), reach), "words", F.array_repeat(F.lit(edge), reach))
-    return (df.withColumn("padded", padded)
-            .withColumn("near", F.expr(f"""transform(
-                filter(transform(grams, (x, i) -> struct(i as at, x as print)), g -> array_contains(wanted, g.print)),
-                g -> struct(g.at, g.print, slice(padded, g.at + 1, {span + reach}) as around))"""))
-            .drop("words", "grams", "prints", "wanted", "padded").select("*", F.inline_outer("near")).drop("near"))
+    parts = F.expr(f"transform(sequence(0, {PARTS - 1}), part -> filter(wanted, x -> pmod(x, {PARTS}) = part))")
+    return (df.withColumn("row", F.array(F.struct(padded.alias("padded"), parts.alias("parts"), "grams")))
+            .withColumn("near", F.expr(f"""flatten(transform(row, row -> transform(
+                filter(transform(row.grams, (x, i) -> struct(i as at, x as print)), g -> array_contains(get(row.parts, cast(pmod(g.print, {PARTS}) as int)), g.print)),
+                g -> struct(g.at, g.print, slice(row.padded, g.at + 1, {span + reach}) as around))))"""))
+            .drop("words", "grams", "prints", "wanted", "row").select("*", F.inline_outer("near")).drop("near"))
 
 
 def benchmark_hits(docs: DataFrame, items: DataFrame, span: int, gram: int) -> DataFrame:
@@ -61,7 +69,7 @@ def benchmark_hits(docs: DataFrame, items: DataFrame, span: int, gram: int) -> D
     ``docs`` is (id, words), ``items`` is (item, words).
     """
     items = _fingerprints(items, gram, span)
-    item_grams = _surrounded(items.withColumn("wanted", F.col("prints")), gram, span, ">").withColumnsRenamed({"at": "item_at", "around": "item_around"})
+    item_grams = _surrounded(items.withColumn("wanted", F.col("prints")), gram, span, ">").withColumnsRenamed({"at": "item_at", "around": "item_around"}).checkpoint()
     prints = broadcast_if_small(item_grams.select("print").distinct())
     wanted = (_fingerprints(docs, gram, span).select("id", F.explode_outer("prints").alias("print")).join(prints, "print")
               .groupBy("id").agg(F.collect_set("print").alias("wanted")))
@@ -81,6 +89,7 @@ def decontamination_report(docs: DataFrame, benchmark: DataFrame, id_col: str =
     an empty benchmark hits nothing.  Rows without an id are reported as clean.
     The length classes of short items number at most ``span`` - 1.
     """
+    checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).alias("id"), benchmark_words(F.col(text_col)).alias("words"))
     items = (benchmark.select(F.col(item_col).cast("string").alias("item"), benchmark_words(F.col(item_text_col)).alias("words"))
              .withColumn("length", F.least(F.size("words"), F.lit(span))).where("length > 0"))

@@ -49,3 +49,10 @@ def test_odd_tables(spark):
     got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in without_boilerplate(spark.createDataFrame(rows, schema), min_sites=2).collect()}
     assert got == {1: ("x\ny", 0), 2: ("", 1), None: ("x", 0)}
     assert without_boilerplate(spark.createDataFrame([], schema)).collect() == []
+
+
+def test_long_documents_of_shared_lines(spark):
+    text = "\n".join(f"shared line {i}" for i in range(40_000))
+    df = spark.createDataFrame([(i, text + f"\nown {i}", f"s{i}") for i in range(2)], "doc_id long, text string, source string")
+    got = {r["doc_id"]: (r["text"], r["n_removed"]) for r in without_boilerplate(df, min_sites=2).collect()}
+    assert got == {0: (text + "\nown 0", 0), 1: ("own 1", 40_000)}

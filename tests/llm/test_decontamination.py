@@ -56,3 +56,10 @@ def test_odd_tables(spark):
     items = spark.createDataFrame([(7, "A b")], "item_id long, text string")
     assert {r["doc_id"]: r["n_hit"] for r in decontamination_report(docs, items).collect()} == {1: 2, None: 0}
     assert decontamination_report(docs.limit(0), items).collect() == []
+
+
+def test_copy_of_a_long_item(spark):
+    text = " ".join(f"w{i * 7919 % 30011}" for i in range(30_000))
+    docs = spark.createDataFrame([(1, f"before {text} after"), (2, "something else")], "doc_id long, text string")
+    got = {r["doc_id"]: (r["n_words"], r["n_hit"]) for r in decontamination_report(docs, spark.createDataFrame([(1, text)], "item_id long, text string")).collect()}
+    assert got == {1: (30_002, 30_000), 2: (2, 0)}
