@@ -83,15 +83,32 @@ def log_clean(s: Sentences, model: Model) -> np.ndarray:
     return np.minimum(np.logaddexp(0, model.bias) - np.logaddexp(0, z), 0)
 
 
-def telling_words(pairs: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
-    """Log-odds of toxic documents to have each word, 0 where chance may explain them.
+def telling_words(toxic: np.ndarray, clean: np.ndarray, documents: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Words that toxic documents have more often than chance explains, with the log-odds of that.
 
-    ``pairs`` holds word * number of documents + document for each word of a document.
+    ``toxic`` and ``clean`` hold each word once for every document of the label that has it; ``documents`` counts those.
     """
-    toxic = labels[pairs % len(labels)] == 1
-    counts = [np.bincount(pairs[x] // len(labels), minlength=size) + 0.5 for x in (toxic, ~toxic)]
-    odds = np.log(counts[0] / ((labels == 1).sum() + 1)) - np.log(counts[1] / ((labels == 0).sum() + 1))
-    return np.where(odds > LEAST_ERRORS * np.sqrt(1 / counts[0] + 1 / counts[1]), odds, 0)
+    words, n = np.unique(toxic, return_counts=True)
+    others, m = np.unique(clean, return_counts=True)
+    at = np.minimum(np.searchsorted(others, words), max(len(others) - 1, 0))
+    counts = n + 0.5, (np.where(others[at] == words, m[at], 0) if len(others) else np.zeros(len(words))) + 0.5
+    odds = np.log(counts[0] / (documents[0] + 1)) - np.log(counts[1] / (documents[1] + 1))
+    kept = odds > LEAST_ERRORS * np.sqrt(1 / counts[0] + 1 / counts[1])
+    return words[kept], odds[kept]
+
+
+def words_by_label(texts: pa.RecordBatch, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct words of every toxic document, and of every clean one, one after the other."""
+    found, first = {0: [], 1: []}, 0
+    for part in text_slices(texts):
+        s, n = sentences_of(part.column("text")), part.num_rows
+        vocabulary, word = np.unique(s.words, return_inverse=True)
+        pairs = np.unique(word * n + s.document[s.sentence])
+        label = labels[first + pairs % n]
+        for value, words in found.items():
+            words.append(vocabulary[pairs[label == value] // n])
+        first += n
+    return np.concatenate(found[1]), np.concatenate(found[0])
 
 
 def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 200, rate: float = 0.1) -> Model:
@@ -100,13 +117,19 @@ def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 200, rate: float = 0.
     At first nothing tells which sentence of a toxic document is to blame, so
     the words start at their log-odds by document and only the telling ones take part.
     """
-    s = sentences_of(texts)
-    vocabulary, word = np.unique(s.words, return_inverse=True)
-    odds = telling_words(np.unique(word * len(labels) + s.document[s.sentence]), labels, len(vocabulary))
-    kept = odds > 0
-    use = kept[word]
-    telling, sentence = np.unique(s.sentence[use], return_inverse=True)
-    word, document, w, bias = (np.cumsum(kept) - 1)[word[use]], s.document[telling], odds[kept], -7.0
+    batch = pa.RecordBatch.from_arrays([texts], ["text"])
+    vocabulary, w = telling_words(*words_by_label(batch, labels), (int((labels == 1).sum()), int((labels == 0).sum())))
+    words, sentences, documents, first = [], [], [], 0
+    for part in text_slices(batch):  # again, so that only telling words are held for all documents
+        s = sentences_of(part.column("text"))
+        at = np.minimum(np.searchsorted(vocabulary, s.words), max(len(vocabulary) - 1, 0))
+        use = np.flatnonzero(vocabulary[at] == s.words) if len(vocabulary) else np.empty(0, np.int64)
+        telling, sentence = np.unique(s.sentence[use], return_inverse=True)
+        words.append(at[use])
+        sentences.append(sentence + sum(map(len, documents)))
+        documents.append(s.document[telling] + first)
+        first += part.num_rows
+    word, sentence, document, bias = np.concatenate(words), np.concatenate(sentences), np.concatenate(documents), -7.0
     share = np.where(labels == 1, 0.5 / (labels == 1).sum(), 0.5 / (labels == 0).sum())
     squares, bias_squares = np.full(len(w), 1e-6), 1e-6
     for _ in range(rounds):
@@ -121,7 +144,7 @@ def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 200, rate: float = 0.
         bias_squares += by_bias ** 2
         w += rate * by_word / np.sqrt(squares)
         bias += rate * by_bias / np.sqrt(bias_squares)
-    return Model(vocabulary[kept], w, bias)
+    return Model(vocabulary, w, bias)
 
 
 def fit_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
