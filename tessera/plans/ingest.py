@@ -1,12 +1,11 @@
 """Ingest jobs: raw measurement CSV files and raw verse lines into clean tables.
 
-The verse ingest is incremental.  Its only state is a table of raw rows,
-``versions``, to which each run appends the rows it doesn't hold yet, told by their
-``line_id``.  A batch costs what it adds, writes in parallel like any other
-table, and a run that stops at any point and is repeated loses and repeats nothing.
-The clean corpus and the quarantine (null lines, superseded versions, lines that
-fail cleaning) are two views of that table: the latest version of each (shard, line_no)
-is chosen when they are read.
+The verse ingest is incremental.  Each run appends the raw rows that it doesn't hold yet,
+told by their ``line_id``, to the table ``versions``.  From it come two tables, the clean
+corpus and the quarantine (null lines, superseded versions, lines that fail cleaning),
+partitioned by a hash of the file name.  Every partition of them says from how many raw rows it was
+made, and those that lag behind are written anew.  So a batch costs what its files hold,
+and a run that stops between any two writes is made good by the next one.
 """
 
 from __future__ import annotations
@@ -34,6 +33,12 @@ VERSIONS = T.StructType([
     T.StructField("batch_id", T.LongType()),
 ])
 
+#: Partitions of the clean corpus and of the quarantine.
+BUCKETS = 64
+CLEAN = T.StructType([T.StructField("shard", T.StringType()), T.StructField("line_no", T.IntegerType()), T.StructField("body", T.StringType()),
+                      T.StructField("made_from", T.LongType()), T.StructField("bucket", T.LongType())])
+QUARANTINE = T.StructType([*VERSIONS.fields[:5], T.StructField("reason", T.StringType()), T.StructField("made_from", T.LongType()), T.StructField("bucket", T.LongType())])
+
 MERGED = T.StructType([
     T.StructField("record_key", T.StringType()),
     T.StructField("source", T.StringType()),
@@ -108,7 +113,7 @@ def versions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_verse_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int | None = None) -> None:
-    """Add the raw verse rows (verse_lines columns) that aren't under ``root`` yet.
+    """Add the raw verse rows (verse_lines columns) that aren't under ``root`` yet, and bring its tables up to date.
 
     With a ``batch_id`` the batch replaces what an earlier try of the same batch wrote.
     """
@@ -120,6 +125,27 @@ def merge_verse_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id
         new.withColumn("batch_id", F.lit(-1).cast("long")).write.mode("append").partitionBy("batch_id").parquet(path)
     else:
         shard_tables.replace_partitions(new.withColumn("batch_id", F.lit(batch_id).cast("long")), path, "batch_id")
+    refresh_tables(spark, root)
+
+
+def refresh_tables(spark: SparkSession, root: str) -> None:
+    """Write the partitions of the clean corpus and the quarantine that weren't made from all raw rows.
+
+    A row without a line in each partition holds that number, also where nothing else is left.
+    """
+    bucket = F.pmod(F.xxhash64("shard"), F.lit(BUCKETS))
+    held = {r["bucket"]: r["count"] for r in versions(spark, root).groupBy(bucket.alias("bucket")).count().collect()}  # one row per bucket
+    outcomes = {"clean": F.col("outcome") == "kept", "quarantine": F.col("outcome") != "kept"}
+    columns = {"clean": ["shard", "line_no", "body"], "quarantine": [*ROW, "reason"]}
+    for table, schema in (("clean", CLEAN), ("quarantine", QUARANTINE)):
+        written = shard_tables.read(spark, f"{root}/{table}", schema)
+        made_from = {} if written is None else {r["bucket"]: r["made_from"] for r in written.where("made_from is not null").select("bucket", "made_from").collect()}
+        late = [(b, n) for b, n in held.items() if made_from.get(b) != n]
+        if late:
+            rows = classified(versions(spark, root).where(bucket.isin([b for b, _ in late]))).where(outcomes[table]).withColumnRenamed("outcome", "reason")
+            marks = spark.createDataFrame(late, "bucket long, made_from long")
+            out = rows.select(*columns[table], bucket.alias("bucket")).unionByName(marks, allowMissingColumns=True)
+            shard_tables.replace_partitions(out, f"{root}/{table}", "bucket")
 
 
 def classified(rows: DataFrame) -> DataFrame:
@@ -132,14 +158,19 @@ def classified(rows: DataFrame) -> DataFrame:
             .withColumn("body", F.when(F.col("outcome") == "kept", body_of(normalize_colons(text)))))
 
 
+def _lines(spark: SparkSession, root: str, table: str, schema: T.StructType) -> DataFrame:
+    rows = shard_tables.read(spark, f"{root}/{table}", schema)
+    return spark.createDataFrame([], schema) if rows is None else rows.where("made_from is null")
+
+
 def clean_lines(spark: SparkSession, root: str) -> DataFrame:
-    """(shard, line_no, body) of the clean corpus kept under ``root``."""
-    return classified(versions(spark, root)).where(F.col("outcome") == "kept").select("shard", "line_no", "body")
+    """(shard, line_no, body) of the clean corpus table under ``root``."""
+    return _lines(spark, root, "clean", CLEAN).select("shard", "line_no", "body")
 
 
 def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Every other raw row under ``root`` with the reason."""
-    return classified(versions(spark, root)).where(F.col("outcome") != "kept").select(*ROW, F.col("outcome").alias("reason"))
+    """The quarantine table under ``root``: every other raw row with the reason."""
+    return _lines(spark, root, "quarantine", QUARANTINE).select(*ROW, "reason")
 
 
 def ingest_verse(spark: SparkSession, folder: str, root: str, until=None) -> None:
@@ -149,7 +180,7 @@ def ingest_verse(spark: SparkSession, folder: str, root: str, until=None) -> Non
 
 
 def corpus_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Bring the clean corpus table up to date with every verse line loaded so far."""
+    """Bring the clean corpus and quarantine tables up to date with every verse line loaded so far."""
     root = job_dir(spark, "corpus_ingest", folder)
     ingest_verse(spark, folder, root)
     return clean_lines(spark, root)

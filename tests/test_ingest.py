@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tessera.jobs import JOBS
 from tessera.plans import ingest
-from tessera.sources import measure_csv
-from tessera.tables import MEASURE_CSV, MEASUREMENTS
+from tessera.session import job_dir
+from tessera.sources import measure_csv, shard_tables
+from tessera.tables import MEASURE_CSV, MEASUREMENTS, VERSE_LINES
 from tests.conftest import data_dir
 
 # Made-up CSV files: one with a byte-order mark and an age column, one with
@@ -121,3 +122,27 @@ def test_incremental_ingest_equals_one_pass(spark, tmp_path, scale):
     report = dict((r["reason"], r["n"]) for r in JOBS["corpus_quality_report"](spark, folder).collect())
     report.pop("kept", None)
     assert reasons == report
+
+
+@pytest.mark.parametrize("job", ["corpus_ingest", "corpus_stream_ingest"])
+def test_job_writes_both_tables_and_mends_a_stopped_run(spark, table_folder, monkeypatch, job):
+    """The first run stops between the clean corpus and the quarantine; the next one completes both."""
+    at = dt.datetime(2026, 1, 1)
+    rows = [(1, "a", 0, "t:one", at), (2, "a", 1, "no colon", at), (3, "b", 0, "t:old", at), (4, "b", 0, "t:new", at + dt.timedelta(1)), (5, "c", 0, None, at)]
+    folder = table_folder("verse_lines", rows, VERSE_LINES)
+    root, write = job_dir(spark, job, folder), shard_tables.replace_partitions
+
+    def stops(df, path, column):
+        if path.endswith("quarantine"):
+            raise RuntimeError("stopped")
+        write(df, path, column)
+
+    monkeypatch.setattr(shard_tables, "replace_partitions", stops)
+    with pytest.raises(Exception, match="stopped"):
+        JOBS[job](spark, folder)
+    monkeypatch.setattr(shard_tables, "replace_partitions", write)
+    assert sorted(tuple(r) for r in JOBS[job](spark, folder).collect()) == [("a", 0, "one"), ("b", 0, "new")]
+    quarantine = spark.read.parquet(f"{root}/quarantine").where("made_from is null")
+    assert sorted((r["line_id"], r["shard"], r["line_no"]) for r in quarantine.collect()) == [(2, "a", 1), (3, "b", 0), (5, "c", 0)]
+    assert {r["line_id"]: r["reason"] for r in quarantine.collect()}[3] == "superseded"
+    assert spark.read.parquet(f"{root}/clean").where("made_from is null").count() == 2
