@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -39,12 +42,8 @@ def body_of(line: Column) -> Column:
     return F.substring_index(line, COLON, -1)
 
 
-def is_blocked(body: Column) -> Column:
-    cond = None
-    for w in BLOCKLIST:
-        c = body.contains(w)
-        cond = c if cond is None else cond | c
-    return cond
+def is_blocked(body: Column, blocklist: Sequence[str] = BLOCKLIST) -> Column:
+    return reduce(Column.__or__, [body.contains(w) for w in blocklist], F.lit(False))
 
 
 def code_points(text: Column) -> Column:
@@ -55,3 +54,8 @@ def code_points(text: Column) -> Column:
     between Spark versions.
     """
     return F.regexp_extract_all(text, F.lit("(?s)."), 0)
+
+
+def clauses(text: Column) -> Column:
+    """The non-empty pieces of a verse between its clause terminators, untrimmed."""
+    return F.regexp_extract_all(text, F.lit(f"[^{''.join(TERMINATORS)}]+"), 0)

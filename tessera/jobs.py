@@ -13,7 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.plans import clustering, corpus, ingest, language_model, vectors
+from tessera.plans import clustering, corpus, ingest, language_model, pages, vectors
 from tessera.streaming import verse as streams
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -50,6 +50,7 @@ JOBS: dict[str, Job] = {
     "kmeans_l2_species": vectors.kmeans_l2_species,
     "cluster_species_crosstab": vectors.cluster_species_crosstab,
     "kmeans_l1_vectors": vectors.kmeans_l1_vectors,
+    "name_unlabeled_specimens": vectors.name_unlabeled_specimens,
     "corpus_lines": corpus.corpus_lines,
     "normalize_delimiter": corpus.normalize_delimiter,
     "filter_single_delimiter": corpus.filter_single_delimiter,
@@ -70,6 +71,7 @@ JOBS: dict[str, Job] = {
     "shift_targets": corpus.shift_targets,
     "one_hot_targets": corpus.one_hot_targets,
     "dataset_stats": corpus.dataset_stats,
+    "training_settings_sweep": corpus.training_settings_sweep,
     "shuffled_epochs": corpus.shuffled_epochs,
     "corpus_quality_report": corpus.corpus_quality_report,
     "prompt_coverage": corpus.prompt_coverage,
@@ -88,6 +90,7 @@ JOBS: dict[str, Job] = {
     "lm_train_save": language_model.lm_train_save,
     "generate_acrostic": language_model.generate_acrostic,
     "acrostic_requests": language_model.acrostic_requests,
+    "acrostic_review": language_model.acrostic_review,
     "train_select_preview": language_model.train_select_preview,
     "measure_csv_ingest": ingest.measure_csv_ingest,
     "measurement_merge": ingest.measurement_merge,
@@ -95,4 +98,5 @@ JOBS: dict[str, Job] = {
     "corpus_stream_ingest": streams.corpus_stream_ingest,
     "token_counts_stream": streams.token_counts_stream,
     "prompt_stream_generate": streams.prompt_stream_generate,
+    "label_documents_by_site": pages.label_documents_by_site,
 }

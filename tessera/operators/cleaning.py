@@ -9,10 +9,12 @@ narrow: no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.text import MAX_BODY_CHARS, body_of, colon_count, is_blocked, normalize_colons, title_of
+from tessera.functions.text import BLOCKLIST, MAX_BODY_CHARS, body_of, colon_count, is_blocked, normalize_colons, title_of
 
 KEY = ["shard", "line_no"]
 
@@ -29,21 +31,21 @@ def extract_body(lines: DataFrame) -> DataFrame:
     return lines.select(*KEY, title_of(F.col("line")).alias("title"), body_of(F.col("line")).alias("body"))
 
 
-def filter_blocklist(bodies: DataFrame) -> DataFrame:
-    return bodies.where(~is_blocked(F.col("body"))).select(*KEY, "body")
+def filter_blocklist(bodies: DataFrame, blocklist: Sequence[str] = BLOCKLIST) -> DataFrame:
+    return bodies.where(~is_blocked(F.col("body"), blocklist)).select(*KEY, "body")
 
 
 def filter_max_length(bodies: DataFrame, max_chars: int = MAX_BODY_CHARS) -> DataFrame:
     return bodies.where(F.length("body") <= max_chars)
 
 
-def clean(lines: DataFrame, max_chars: int = MAX_BODY_CHARS) -> DataFrame:
+def clean(lines: DataFrame, max_chars: int = MAX_BODY_CHARS, blocklist: Sequence[str] = BLOCKLIST) -> DataFrame:
     """(shard, line_no, body) of the lines that pass every rule."""
     return (
         lines.transform(normalize_delimiter)
         .transform(filter_single_delimiter)
         .transform(extract_body)
-        .transform(filter_blocklist)
+        .transform(lambda d: filter_blocklist(d, blocklist))
         .transform(lambda d: filter_max_length(d, max_chars))
     )
 

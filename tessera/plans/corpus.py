@@ -11,13 +11,14 @@ of first appearance.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import MAX_BODY_CHARS, code_points, strip_one_cr
+from tessera.functions.text import BLOCKLIST, MAX_BODY_CHARS, code_points, strip_one_cr
 from tessera.operators import batching, cleaning, encoding, vocabulary
 from tessera.operators.joins import broadcast_if_small
 from tessera.session import RunFolder
@@ -29,6 +30,10 @@ SEQ_LEN = 64
 EPOCHS = 3
 SHUFFLE_SEED = 1
 MIN_COUNT = vocabulary.MIN_COUNT
+#: Ids that a maximum training length sets aside, so that 64 admits bodies of 61 code points.
+MARKS = SEQ_LEN - MAX_BODY_CHARS
+SWEPT_LENGTHS = (32, 64, 128, 256)
+SWEPT_COUNTS = (1, 2, 4, 8, 16, 32)
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,6 +200,36 @@ def dataset_stats(spark: SparkSession, folder: str) -> DataFrame:
     return _stats(prepare(spark, folder))
 
 
+def training_settings_sweep(spark: SparkSession, folder: str, max_lens: Sequence[int] = SWEPT_LENGTHS,
+                            min_counts: Sequence[int] = SWEPT_COUNTS, blocklist: Sequence[str] = BLOCKLIST) -> DataFrame:
+    """Size of the training data under every pair of maximum length and minimum character count.
+
+    A maximum length includes the ``MARKS`` ids that training adds to a body.  The corpus is counted once, by character and the
+    shortest maximum length that admits the body; all settings are then summed up from that small table.
+    """
+    lens = F.array(*[F.lit(n) for n in sorted(max_lens)])
+    bodies = cleaning.clean(_lines(spark, folder), max(max_lens) - MARKS, blocklist)
+    least = F.filter(lens, lambda n: n >= F.length("body") + MARKS)[0]
+    # A null token stands for the body itself, so that one pass counts bodies and characters.
+    tokens = bodies.select(least.alias("least"), F.explode(F.concat(F.array(F.lit(None).cast("string")), code_points(F.col("body")))).alias("token"))
+    counts = tokens.groupBy("least", "token").agg(F.count(F.lit(1)).alias("n"))
+    by_length = (counts.withColumn("max_len", F.explode(F.filter(lens, lambda n: n >= F.col("least"))))
+                 .groupBy("max_len", "token").agg(F.sum("n").alias("n")))
+    settings = by_length.withColumn("min_count", F.explode(F.array(*[F.lit(n) for n in min_counts])))
+    is_token, known = F.col("token").isNotNull(), F.col("n") >= F.col("min_count")
+    sizes = settings.groupBy("max_len", "min_count").agg(
+        F.sum(F.when(~is_token, F.col("n"))).alias("sequences"), F.count(F.when(is_token & known, 1)).alias("kept"),
+        F.sum(F.when(is_token, F.col("n"))).alias("characters"), F.sum(F.when(is_token & ~known, F.col("n"))).alias("unknown"))
+    grid = spark.createDataFrame([(a, b) for a in max_lens for b in min_counts], "max_len int, min_count int")
+
+    def or_none(name: str) -> Column:
+        return F.coalesce(name, F.lit(0)).cast("long")
+
+    return grid.join(sizes, ["max_len", "min_count"], "left").select(
+        "max_len", "min_count", or_none("sequences").alias("sequences"), (or_none("kept") + len(vocabulary.SPECIALS)).cast("int").alias("vocab_size"),
+        or_none("characters").alias("characters"), or_none("unknown").alias("unknown"))
+
+
 def shuffled_epochs(spark: SparkSession, folder: str) -> DataFrame:
     """Three reproducible permutations of the clean corpus, cut into batches of 16."""
     bodies = _clean(spark, folder).select(*KEY)

@@ -15,10 +15,10 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.text import MAX_BODY_CHARS
+from tessera.functions.text import MAX_BODY_CHARS, clauses
 from tessera.operators import encoding, generation, ngram
 from tessera.operators.joins import broadcast_if_small
-from tessera.plans.corpus import MIN_COUNT, PreparedCorpus, distinct_requests, prepare
+from tessera.plans.corpus import MIN_COUNT, PreparedCorpus, clean_corpus, distinct_requests, prepare
 from tessera.session import job_dir
 from tessera.sources import shard_tables
 from tessera.sources import model_store
@@ -261,6 +261,26 @@ def acrostic_requests(spark: SparkSession, folder: str) -> DataFrame:
     return answer_requests(spark, requests, model, job_dir(spark, "acrostic_requests/answers", folder))
 
 
+def reviewed(verses: DataFrame, bodies: DataFrame) -> DataFrame:
+    """``verses`` with the number of their clauses, whether all are of one length, and how many stand in ``bodies`` as they are.
+
+    Clauses are compared through a join, so neither the verses nor the corpus has to fit in memory.
+    A text without clauses has 0 of them and null for ``regular``.
+    """
+    known = bodies.select(F.explode(clauses(F.col("body"))).alias("clause")).distinct().withColumn("known", F.lit(True))
+    parts = clauses(F.coalesce("text", F.lit("")))
+    lengths = F.array_distinct(F.transform(parts, F.length))
+    shape = verses.select("*", F.size(parts).alias("clauses"), F.when(F.size(parts) > 0, F.size(lengths) == 1).alias("regular"))
+    found = shape.select("*", F.explode_outer(parts).alias("clause")).join(known, "clause", "left")
+    return found.groupBy(*shape.columns).agg(F.count("known").cast("int").alias("copied"))
+
+
+def acrostic_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Every verse written for the acrostic requests: is its form regular, and how many clauses are copied from the corpus?"""
+    verses = acrostic_requests(spark, folder).select("prompt_id", "sample_no", "text")
+    return reviewed(verses, clean_corpus(spark, folder))
+
+
 def preview_head(bodies: DataFrame, chars: int = PREVIEW_HEAD_CHARS) -> str:
     """The first ``chars`` code points of the first non-empty body in corpus order."""
     first = bodies.where(F.length("body") > 0).orderBy(*KEY).select("body").limit(1).collect()

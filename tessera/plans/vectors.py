@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.vectors import nearest
 from tessera.operators import kmeans, seeding
+from tessera.operators.joins import broadcast_if_small
 from tessera.operators.scaling import fit_scales
 from tessera.session import RunFolder
 from tessera.sources.vectors import DIMS, valid_vectors, validate_vectors
@@ -98,6 +99,24 @@ def cluster_species_crosstab(spark: SparkSession, folder: str) -> DataFrame:
         "cluster_id", "species", "n", (F.col("n") / F.col("size")).alias("share"))
 
 
+def named_by_cluster(assigned: DataFrame) -> DataFrame:
+    """``assigned`` (cluster_id, species and more) with the species that most labelled members of each cluster have.
+
+    ``predicted`` is that species, the lower number of equally frequent ones, and ``agreement`` its share
+    of the labelled members; both are null in a cluster without any.
+    """
+    votes = assigned.where("species is not null").groupBy("cluster_id", "species").agg(F.count(F.lit(1)).alias("n"))
+    named = votes.groupBy("cluster_id").agg(
+        F.max(F.struct("n", (-F.col("species").cast("long")).alias("lower"))).alias("most"), F.sum("n").alias("labelled"),
+    ).select("cluster_id", (-F.col("most.lower")).cast("int").alias("predicted"), (F.col("most.n") / F.col("labelled")).alias("agreement"))
+    return assigned.join(broadcast_if_small(named), "cluster_id", "left")
+
+
+def name_unlabeled_specimens(spark: SparkSession, folder: str) -> DataFrame:
+    """Species of every usable vector, known or not, as its Euclidean cluster suggests, and how far the cluster's labels agree."""
+    return named_by_cluster(kmeans_l2_species(spark, folder)).select("vec_id", "cluster_id", "species", "predicted", "agreement")
+
+
 def kmeans_l1_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Manhattan k-means (k = 3) on median-scaled four-element vectors."""
     ok = valid_vectors(read_table(spark, folder, "labeled_vectors"))

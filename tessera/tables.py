@@ -44,12 +44,19 @@ LABELED_VECTORS = T.StructType([
     T.StructField("species", T.IntegerType()),
 ])
 
+PAGE_TEXTS = T.StructType([
+    T.StructField("page_id", T.LongType()),
+    T.StructField("url", T.StringType()),
+    T.StructField("text", T.StringType()),
+])
+
 SCHEMAS = {
     "verse_lines": VERSE_LINES,
     "verse_prompts": VERSE_PROMPTS,
     "measurements": MEASUREMENTS,
     "measure_csv": MEASURE_CSV,
     "labeled_vectors": LABELED_VECTORS,
+    "page_texts": PAGE_TEXTS,
 }
 
 

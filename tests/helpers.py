@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-INPUT_TABLES = ["verse_lines", "verse_prompts", "measurements", "measure_csv", "labeled_vectors"]
+INPUT_TABLES = ["verse_lines", "verse_prompts", "measurements", "measure_csv", "labeled_vectors", "page_texts"]
 
 
 def norm(v):
