@@ -1,7 +1,7 @@
 """Secrets in texts, also where they are hidden under layers of encoding.
 
 A worklist starts with the text itself.  Every layer is scanned with the same
-patterns and gives further ones: one with all its percent, \\u and \\x escapes
+patterns and gives further ones: one with all its percent and backslash escapes
 decoded and the plain text between them, and one for each base64 passage and the gzip
 or zlib stream in it.  Layers that have been seen are skipped, until none is left.  A layer knows
 which characters of the text its own came from, so a secret found three
@@ -14,6 +14,7 @@ import binascii
 import codecs
 import hashlib
 import re
+import sys
 import zlib
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -29,7 +30,9 @@ ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[
 ASSIGN_WORDS = ("passw", "secret", "token", "api")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-ESCAPE = re.compile(r"((?:%[0-9A-Fa-f]{2})+)|\\u([0-9A-Fa-f]{4})|\\x([0-9A-Fa-f]{2})")
+#: Percent escapes, where a plus sign next to one is a blank of an encoded form, escaped code points, and other escapes of strings.
+ESCAPE = re.compile(r"""((?:\+?%[0-9A-Fa-f]{2})+\+?)|\\(?:u([0-9A-Fa-f]{4})|x([0-9A-Fa-f]{2})|u\{([0-9A-Fa-f]{1,6})\}|U([0-9A-Fa-f]{8})|(["'/\\nrt]))""")
+CONTROLS = {"n": "\n", "r": "\r", "t": "\t"}
 #: Base64 may be wrapped over lines, also quoted, indented or with written-out line ends; its first line may be short.
 _BREAK = r"(?:[ \t]*\r?\n[ \t>]*|(?:\\r)?\\n)"
 BASE64 = re.compile(rf"(?<![A-Za-z0-9+/_-])(?:[A-Za-z0-9+/_-]{{1,15}}{_BREAK})?[A-Za-z0-9+/_-]{{16,}}(?:{_BREAK}[A-Za-z0-9+/_-]+)*={{0,2}}")
@@ -39,13 +42,15 @@ MARK = re.compile("[/_-]")
 STREAM = re.compile(r"H4sI|eA[E-H]|eF[4-7]|eJ[w-z]|eN[o-r]")
 #: UTF-8 text among other bytes, and the least of it that can hold a secret or a further encoding.
 TEXT = re.compile(rb"(?:[\x00-\x7f]|[\xc2-\xdf][\x80-\xbf]|[\xe0-\xef][\x80-\xbf]{2}|[\xf0-\xf4][\x80-\xbf]{3}){12,}+")
-LEAST_TEXT = re.compile(rb"[\t\n\r -~]{12}")
+LEAST_TEXT = re.compile(rb"[\t\n\r -~]{12}|(?:[\t\n\r -~]\x00){11}")
+#: The same in UTF-16, of either byte order.
+WIDE = re.compile(rb"(?:[\t\n\r -~]\x00){11,}+")
 #: Bytes before and after a text may look like more of it; its place is corrected by so many characters at most.
 STRAY = 32
 #: Compressed streams are read to their end, in pieces of about so many bytes.
 PIECE_BYTES = 1 << 20
 #: Pieces are cut at characters that no secret, escape or base64 passage goes across.
-CUT = re.compile(r"""[^A-Za-z0-9+/_.=\-"':%\\\s>]|[.:"'=\n]\r?\n""")
+CUT = re.compile(r"""[^A-Za-z0-9+/_.=\-"':%\\\s>{}]|[.:"'=\n]\r?\n""")
 #: A piece without such a character grows to so many characters; after that the next one repeats its end.
 UNBROKEN, REPEATED = 64 << 20, 1 << 16
 
@@ -67,13 +72,23 @@ def patterns_in(text: str) -> Iterator[tuple[str, int, int]]:
     yield from (("hex", *m.span()) for m in HEX.finditer(text))
 
 
+def _plain(escape: re.Match) -> str:
+    """What an escape stands for; one beyond Unicode stands for itself."""
+    if escape[1]:
+        return unquote_to_bytes(escape[1].replace("+", " ")).decode(errors="replace")
+    if escape[6]:
+        return CONTROLS.get(escape[6], escape[6])
+    point = int(escape[2] or escape[3] or escape[4] or escape[5], 16)
+    return chr(point) if point <= sys.maxunicode else escape[0]
+
+
 def _unescaped(text: str) -> Layer | None:
     """The whole text with every escape decoded and the plain text between them; None if there are none."""
     if "%" not in text and "\\" not in text:
         return None
     parts, starts, ends, at = [], [], [], 0
     for m in ESCAPE.finditer(text):
-        parts += [text[at:m.start()], unquote_to_bytes(m[1]).decode(errors="replace") if m[1] else chr(int(m[2] or m[3], 16))]
+        parts += [text[at:m.start()], _plain(m)]
         starts += [at, m.start()]
         ends += [0, m.end()]  # 0: plain, each character came from itself
         at = m.end()
@@ -173,7 +188,7 @@ def unpacked_passages(text: str) -> Iterator[tuple[int, int, str]]:
                     b = len(packed) if t.end() == len(data) else shift + last // 3 * 4 + last % 3 + 2
                     near = begins[(begins >= a) & (begins < min(a + STRAY, b)) & ((begins - shift) % 4 == 0)]
                     far = closes[(closes <= b) & (closes > max(b - STRAY, a + STRAY))]
-                    yield *span(int(near[0]) if len(near) else a, int(far[-1]) if len(far) else b), t[0].decode(errors="replace")
+                    yield *span(int(near[0]) if len(near) else a, int(far[-1]) if len(far) else b), WIDE.sub(lambda w: w[0].replace(b"\0", b""), t[0]).decode(errors="replace")
         read = 0
         for at in streams:
             if at >= read and (length := max((n for _, n in _inflated(packed[at:])), default=0)):

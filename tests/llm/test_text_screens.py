@@ -77,6 +77,11 @@ def test_hidden_secrets_are_found_where_they_stand(hide):
     r"{\u0022password\u0022: \u0022hunter2hunter2\u0022}",
     r"pass%77ord = \x22hunter2hunter2\x22",
     r"{%5Cu0022password%5Cu0022: %5Cu0022hunter2hunter2%5Cu0022}",
+    r"{\"password\": \"hunter2hunter2\"}",
+    r"{\\\"password\\\": \\\"hunter2hunter2\\\"}",
+    r"{\\u0022password\\u0022: \\u0022hunter2hunter2\\u0022}",
+    "user=me&note=password+%3D+hunter2hunter2",
+    r"pass\u{77}ord \U0000003d hunter2hunter2",
 ])
 def test_escapes_are_decoded_with_the_plain_text_between_them(hidden):
     text = f"é 100% {hidden} after"  # made up
@@ -86,6 +91,18 @@ def test_escapes_are_decoded_with_the_plain_text_between_them(hidden):
     assert text[start:end].startswith("pass") and text[start:end].endswith("hunter2hunter2")
 
 
+@pytest.mark.parametrize("code", ["utf-16", "utf-16-le", "utf-16-be"])
+def test_secrets_in_two_byte_text_are_found(code):
+    hidden = base64.b64encode(f"é {SECRET}".encode(code)).decode()
+    plain, spans = secret_spans(f"run {hidden} now")
+    assert plain == [] and len(spans) == 1
+    assert 4 <= spans[0][0] < spans[0][2] <= 4 + len(hidden)
+
+
+def test_escapes_that_stand_for_nothing_stay():
+    assert secret_spans(r"\U99999999 \u{110000} \u{} \q ++%zz \\ %") == ([], [])
+
+
 def wrapped(data: bytes, width: int = 76, end: str = "\n") -> str:
     packed = base64.b64encode(data).decode()
     return end.join(packed[i:i + width] for i in range(0, len(packed), width))
