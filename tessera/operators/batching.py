@@ -9,6 +9,7 @@ rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -36,16 +37,22 @@ def shuffled_epochs(bodies: DataFrame, epochs: int, seed: int = 1, batch_size: i
 
     The permutation orders bodies by the MD5 of (seed, epoch, shard,
     line_no), so it repeats for a seed, differs between epochs and does not
-    depend on partitioning.
+    depend on partitioning.  The first digits of the MD5 deal the bodies evenly to
+    ordered buckets, whose sizes give every bucket its place: ``bodies`` is computed once.
     """
     if epochs < 1:
         raise ValueError("epochs must be at least 1")
+    buckets = int(bodies.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = bodies.select("*", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))).alias("epoch"))
     rows = rows.withColumn("__h", shuffle_key(seed, F.col("epoch")))
-    idx = global_index(rows, [F.col("epoch"), F.col("__h"), F.col("shard"), F.col("line_no")], "__g")
-    n = bodies.count()
-    pos = (F.col("__g") - F.col("epoch").cast("long") * F.lit(n)).alias("position")
-    out = idx.select("*", pos).drop("__g", "__h")
+    bucket = F.shiftright(F.conv(F.substring("__h", 1, 8), 16, 10).cast("long") * buckets, 32)
+    in_bucket = Window.partitionBy("epoch", "__b").orderBy("__h", "shard", "line_no")
+    ranked = (rows.withColumn("__b", bucket).withColumn("__r", F.row_number().over(in_bucket) - 1)
+              .drop("__h").persist(StorageLevel.MEMORY_AND_DISK))
+    before = Window.partitionBy("epoch").orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)  # one row per bucket
+    offsets = ranked.groupBy("epoch", "__b").agg(F.count(F.lit(1)).alias("n")).select(
+        "epoch", "__b", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("__off"))
+    out = ranked.join(F.broadcast(offsets), ["epoch", "__b"]).withColumn("position", F.col("__off") + F.col("__r")).drop("__b", "__r", "__off")
     return out.withColumn("batch_id", F.floor(F.col("position") / batch_size).cast("long")) \
               .withColumn("slot", (F.col("position") % batch_size).cast("int"))
 

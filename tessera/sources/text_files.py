@@ -1,12 +1,8 @@
 """Raw text files (verse files, measurement CSV files) as numbered lines.
 
-``read_lines`` reads each file whole (``wholetext``) and numbers its lines
-from 0, giving the (file, line_no, line) rows the parsing and cleaning jobs
-take.  Line numbers need a file's lines in order, so one file is read by one
-task: producers should shard large inputs into many files (as the verse
-corpus does), and Spark spreads the files over tasks.  A trailing CR stays
-on its line, as the jobs expect; a final line break does not produce an
-extra empty line.
+``read_lines`` gives the (file, line_no, line) rows the parsing and cleaning
+jobs take.  A large file is read in many splits at once: lines are counted per
+split, and the counts of a file's earlier splits say where the next one starts.
 """
 
 from __future__ import annotations
@@ -19,21 +15,38 @@ from pyspark.sql import functions as F
 from tessera.operators.joins import broadcast_if_small
 
 
+#: Byte-order mark, and the names of files that are decompressed while they are read.
+MARK = "\ufeff"
+COMPRESSED = r"\.(gz|bz2|deflate|lz4|snappy|zst)$"
+
+
 def read_lines(spark: SparkSession, path: str, name_from: str | None = None) -> DataFrame:
-    """(file, line_no, line) for every line of the files under ``path``.
+    """(file, line_no, line) for every line of the files under ``path``, numbered from 0.
 
     ``file`` is the path relative to ``name_from`` when given, else the full
-    path.
+    path.  Lines end at line feeds, so a trailing CR stays on its line; a final
+    line feed starts no further line, and an empty file has none.
+
+    Spark leaves out a byte-order mark at the start of a file.  It is put back where an uncompressed
+    file is three bytes larger than its lines, so that the first line is as written.
     """
-    raw = spark.read.text(path, wholetext=True).select(
-        F.input_file_name().alias("file"), F.col("value"))
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
-    lines = raw.select("file", F.posexplode(F.split(body, "\n", -1)).alias("line_no", "line"))
+    split = F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"))
+    rows = spark.read.text(path, lineSep="\n").select(split.alias("split"), F.monotonically_increasing_id().alias("row"),
+                                                       F.col("value").alias("line"), F.col("_metadata.file_size").alias("size"))
+    counts = rows.groupBy("split").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"), F.max("size").alias("size"),
+                                       F.sum(F.octet_length("line") + 1).alias("bytes"))
+    earlier = Window.partitionBy("split.file").orderBy("split.start").rowsBetween(Window.unboundedPreceding, -1)  # one row per split
+    left_out = F.col("size") - F.sum("bytes").over(Window.partitionBy("split.file"))  # one less without a final line feed
+    marked = left_out.isin(len(MARK.encode()), len(MARK.encode()) - 1) & ~F.col("split.file").rlike(COMPRESSED)
+    offsets = counts.select("split", (F.coalesce(F.sum("n").over(earlier), F.lit(0)) - F.col("first")).alias("shift"), marked.alias("marked"))
+    line_no = (F.col("row") + F.col("shift")).cast("int")
+    line = F.when(F.col("marked") & (line_no == 0), F.concat(F.lit(MARK), "line")).otherwise(F.col("line"))
+    lines = rows.join(broadcast_if_small(offsets), "split").select("split.file", line_no.alias("line_no"), line.alias("line"))
     if name_from:
         prefix = name_from.rstrip("/") + "/"
-        local = F.regexp_replace("file", r"^file:(//)?", "")
+        local = F.regexp_replace(F.url_decode(F.replace("file", F.lit("+"), F.lit("%2B"))), r"^file:(//)?", "")
         lines = lines.withColumn("file", F.regexp_replace(local, "^" + _quote(prefix.removeprefix("file:")), ""))
-    return lines.select("file", F.col("line_no").cast("int"), "line")
+    return lines
 
 
 def _quote(text: str) -> str:

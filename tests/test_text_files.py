@@ -45,3 +45,21 @@ def test_verse_files(spark, tmp_path):
     assert clean == [("one.txt", 0, "春花，秋月。"), ("two.txt", 0, "春风。")]
     direct = cleaning.clean(rows.select("shard", "line_no", "line"))
     assert sorted(r["line_no"] for r in direct.collect()) == [0, 0]
+
+
+def test_a_file_read_in_many_splits_is_numbered_without_gaps(spark, tmp_path):
+    """Lines of uneven length, empty ones too, some longer than a split."""
+    wanted = {}
+    for name, n in (("long one+1.txt", 3000), ("short.txt", 3), ("empty.txt", 0)):
+        lines = [f"{i}春" * (i % 7) + "x" * (5000 if i % 997 == 5 else 0) for i in range(n)]
+        _write(tmp_path / name, "\n".join(lines))
+        wanted |= {(name, i): line for i, line in enumerate(lines)}
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        rows = text_files.read_lines(spark, str(tmp_path), name_from=str(tmp_path))
+        assert spark.read.text(str(tmp_path)).rdd.getNumPartitions() > 8
+        got = rows.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert {(r["file"], r["line_no"]): r["line"] for r in got} == wanted and len(got) == len(wanted)
