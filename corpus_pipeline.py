@@ -12,13 +12,15 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.llm.decontamination import decontamination_report
 from tessera.llm.mixing import mixture, word_count
 from tessera.llm.near_duplicates import near_duplicate_components
 from tessera.llm.sharding import sharded, stored_bytes
 from tessera.llm.toxicity import fit_on_labels, without_toxic
-from tessera.session import work_dir
+from tessera.session import job_dir
+from tessera.sources import shard_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -50,6 +52,9 @@ def cut_into_shards(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
     return sharded(docs, F.coalesce("text", F.lit("")), stored_bytes(F.col("text")))
 
 
+#: Written behind the documents of a stage, so that half-written ones are never taken for whole.
+FINISHED = T.StructType([T.StructField("attempt", T.StringType())])
+
 STAGES = [
     ("toxicity", remove_toxic),
     ("near_duplicates", keep_one_of_near_copies),
@@ -59,10 +64,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents of a folder; returns the sharded result."""
-    docs, root = spark.read.parquet(f"{sf_dir}/documents.parquet"), f"{work_dir(spark)}/corpus_pipeline/{uuid.uuid4().hex}"
+def finished(spark: SparkSession, folder: str) -> str | None:
+    """The documents of a stage that has been written to its end under ``folder``, or None."""
+    attempts = shard_tables.read(spark, f"{folder}/*/finished", FINISHED)
+    first = attempts and attempts.agg(F.min("attempt")).first()[0]
+    return first and f"{folder}/{first}/documents"
+
+
+def run(spark: SparkSession, sf_dir: str, run_name: str | None = None) -> DataFrame:
+    """All stages over the documents of a folder; returns the sharded result.
+
+    A run that was stopped goes on behind its last finished stage when it is started again with the same
+    ``run_name``.  Without a name every run starts anew.
+    """
+    docs, root = spark.read.parquet(f"{sf_dir}/documents.parquet"), f"{job_dir(spark, 'corpus_pipeline', sf_dir)}/{run_name or uuid.uuid4().hex}"
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{root}/{name}")
-        docs = spark.read.parquet(f"{root}/{name}")
+        path = finished(spark, f"{root}/{name}") if run_name else None
+        if path is None:
+            attempt = uuid.uuid4().hex
+            path = f"{root}/{name}/{attempt}/documents"
+            stage(spark, docs, sf_dir).write.parquet(path)
+            if run_name:
+                spark.createDataFrame([(attempt,)], FINISHED).write.parquet(f"{root}/{name}/{attempt}/finished")
+        docs = spark.read.parquet(path)
     return docs
