@@ -15,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,54 +84,69 @@ def log_clean(s: Sentences, model: Model) -> np.ndarray:
     return np.minimum(np.logaddexp(0, model.bias) - np.logaddexp(0, z), 0)
 
 
-def telling_words(toxic: np.ndarray, clean: np.ndarray, documents: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Words that toxic documents have more often than chance explains, with the log-odds of that.
+def _words_by_label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(text, label) batches to (word, toxic, clean): the number of documents of either label in a slice that have the word."""
+    for batch in batches:
+        for part in text_slices(batch):
+            s, n = sentences_of(part.column("text")), part.num_rows
+            vocabulary, word = np.unique(s.words, return_inverse=True)
+            pairs = np.unique(word * n + s.document[s.sentence])
+            toxic = part.column("label").to_numpy()[pairs % n] == 1
+            counts = [np.bincount(pairs[of] // n, minlength=len(vocabulary)) for of in (toxic, ~toxic)]
+            yield pa.RecordBatch.from_arrays([pa.array(vocabulary.view(np.int64)), *map(pa.array, counts)], ["word", "toxic", "clean"])
 
-    ``toxic`` and ``clean`` hold each word once for every document of the label that has it; ``documents`` counts those.
+
+def telling_words(sample: DataFrame, n_toxic: int, n_clean: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words (sorted) that toxic documents have more often than chance explains, with the log-odds of that.
+
+    ``sample`` holds (text, label) rows, ``n_toxic`` and ``n_clean`` of them with either label.
     """
-    words, n = np.unique(toxic, return_counts=True)
-    others, m = np.unique(clean, return_counts=True)
-    at = np.minimum(np.searchsorted(others, words), max(len(others) - 1, 0))
-    counts = n + 0.5, (np.where(others[at] == words, m[at], 0) if len(others) else np.zeros(len(words))) + 0.5
-    odds = np.log(counts[0] / (documents[0] + 1)) - np.log(counts[1] / (documents[1] + 1))
-    kept = odds > LEAST_ERRORS * np.sqrt(1 / counts[0] + 1 / counts[1])
-    return words[kept], odds[kept]
-
-
-def words_by_label(texts: pa.RecordBatch, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct words of every toxic document, and of every clean one, one after the other."""
-    found, first = {0: [], 1: []}, 0
-    for part in text_slices(texts):
-        s, n = sentences_of(part.column("text")), part.num_rows
-        vocabulary, word = np.unique(s.words, return_inverse=True)
-        pairs = np.unique(word * n + s.document[s.sentence])
-        label = labels[first + pairs % n]
-        for value, words in found.items():
-            words.append(vocabulary[pairs[label == value] // n])
-        first += n
-    return np.concatenate(found[1]), np.concatenate(found[0])
-
-
-def fit(texts: pa.Array, labels: np.ndarray, rounds: int = 200, rate: float = 0.1) -> Model:
-    """The model that maximises the likelihood of the documents' labels, both labels weighing the same.
+    counts = (sample.select("text", "label").mapInArrow(_words_by_label, "word long, toxic long, clean long")
+              .groupBy("word").agg((F.sum("toxic") + 0.5).alias("n"), (F.sum("clean") + 0.5).alias("m")).where("n > 0.5"))
+    odds = F.log(F.col("n") / (n_toxic + 1)) - F.log(F.col("m") / (n_clean + 1))
+    found = counts.where(odds > LEAST_ERRORS * F.sqrt(1 / F.col("n") + 1 / F.col("m"))).select("word", odds.alias("odds")).toArrow()
+    words = found.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(words)
+    return words[order], found.column("odds").to_numpy()[order]
+
+
+def _telling_sentences(vocabulary):
+    """(id, text, label) batches to (id, label, words, sentences): places in ``vocabulary`` of a document's telling words, and the sentence of each."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = vocabulary.value
+        for batch in batches:
+            for part in text_slices(batch):
+                s = sentences_of(part.column("text"))
+                at = np.minimum(np.searchsorted(known, s.words), max(len(known) - 1, 0))
+                use = np.flatnonzero(known[at] == s.words) if len(known) else np.empty(0, np.int64)
+                use = use[np.argsort(s.sentence[use], kind="stable")]
+                bounds = pa.array(np.searchsorted(s.document[s.sentence[use]], np.arange(part.num_rows + 1)), pa.int32())
+                lists = [pa.ListArray.from_arrays(bounds, pa.array(x, pa.int32())) for x in (at[use], s.sentence[use])]
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("label"), *lists], ["id", "label", "words", "sentences"])
+
+    return run
+
+
+def fit(sample: DataFrame, n_toxic: int, n_clean: int, rounds: int = 200, rate: float = 0.1) -> Model:
+    """The model that maximises the likelihood of the labels of ``sample`` (id, text, label), both labels weighing the same.
 
     At first nothing tells which sentence of a toxic document is to blame, so
     the words start at their log-odds by document and only the telling ones take part.
+    Texts are read in tasks; the driver gets the places of their telling words.
     """
-    batch = pa.RecordBatch.from_arrays([texts], ["text"])
-    vocabulary, w = telling_words(*words_by_label(batch, labels), (int((labels == 1).sum()), int((labels == 0).sum())))
-    words, sentences, documents, first = [], [], [], 0
-    for part in text_slices(batch):  # again, so that only telling words are held for all documents
-        s = sentences_of(part.column("text"))
-        at = np.minimum(np.searchsorted(vocabulary, s.words), max(len(vocabulary) - 1, 0))
-        use = np.flatnonzero(vocabulary[at] == s.words) if len(vocabulary) else np.empty(0, np.int64)
-        telling, sentence = np.unique(s.sentence[use], return_inverse=True)
-        words.append(at[use])
-        sentences.append(sentence + sum(map(len, documents)))
-        documents.append(s.document[telling] + first)
-        first += part.num_rows
-    word, sentence, document, bias = np.concatenate(words), np.concatenate(sentences), np.concatenate(documents), -7.0
-    share = np.where(labels == 1, 0.5 / (labels == 1).sum(), 0.5 / (labels == 0).sum())
+    vocabulary, w = telling_words(sample, n_toxic, n_clean)
+    sent = sample.sparkSession.sparkContext.broadcast(vocabulary)
+    kind = sample.schema["id"].dataType.simpleString()
+    found = (sample.select("id", "text", "label").mapInArrow(_telling_sentences(sent), f"id {kind}, label int, words array<int>, sentences array<int>")
+             .orderBy("id", "label", "words").select("label", "words", "sentences").toArrow())
+    labels, words = found.column("label").to_numpy(), found.column("words").combine_chunks()
+    of = np.repeat(np.arange(len(labels)), pc.list_value_length(words).to_numpy())
+    numbers = pc.list_flatten(found.column("sentences")).to_numpy()
+    word = pc.list_flatten(words).to_numpy()
+    new = np.r_[True, (of[1:] != of[:-1]) | (numbers[1:] != numbers[:-1])][:len(of)]
+    sentence, document, bias = np.cumsum(new) - 1, of[new], -7.0
+    share = np.where(labels == 1, 0.5 / n_toxic, 0.5 / n_clean)
     squares, bias_squares = np.full(len(w), 1e-6), 1e-6
     for _ in range(rounds):
         z = np.bincount(sentence, w[word], minlength=len(document)) + bias
@@ -158,18 +174,19 @@ def fit_on_labels(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     chosen = [marked.where(F.col("label") == label).orderBy(F.xxhash64("id"), "id").limit(per_label) for label in (0, 1)]
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
     sample = rows.join(F.broadcast(chosen[0].union(chosen[1])), "id").withColumn("place", F.xxhash64("id")).persist()
-    left, last = {0: max_chars, 1: max_chars}, {}
+    left, last, taken = {0: max_chars, 1: max_chars}, {}, {0: 0, 1: 0}
     for label, place, size in sample.select("label", "place", F.length("text")).orderBy("place").collect():
-        if left[label] > 0:
+        if left[label] > 0 or place == last.get(label):
             last[label] = place
+            taken[label] += 1
         left[label] -= size
     if len(last) < 2:
         sample.unpersist()
         return Model(np.empty(0, np.uint64), np.empty(0), -40.0)
     within = F.col("place") <= F.when(F.col("label") == 1, last[1]).otherwise(last[0])
-    taken = sample.where(within).orderBy("id").select("text", "label").toArrow().combine_chunks()
+    model = fit(sample.where(within), taken[1], taken[0])
     sample.unpersist()
-    return fit(pa.concat_arrays(taken.column("text").chunks), taken.column("label").to_numpy())
+    return model
 
 
 def _scored(model):
