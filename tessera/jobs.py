@@ -1,22 +1,25 @@
 """Every job of the library by name, and a command line to run one.
 
-    python -m tessera JOB INPUT_FOLDER [--show N] [--output PATH]
+    python -m tessera JOB INPUT_FOLDER [--set NAME=VALUE ...] [--show N] [--output PATH]
 
 A job takes a SparkSession and the folder holding the input tables
 (``verse_lines.parquet``, ``measurements.parquet`` and so on) and returns a
-DataFrame.
+DataFrame.  Many take settings as further arguments, all with a default.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import inspect
+import json
+from collections.abc import Callable, Iterable
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans import clustering, corpus, ingest, language_model, pages, vectors
 from tessera.streaming import verse as streams
 
-Job = Callable[[SparkSession, str], DataFrame]
+Job = Callable[..., DataFrame]
 
 JOBS: dict[str, Job] = {
     "assemble_features": clustering.assemble_features,
@@ -100,3 +103,34 @@ JOBS: dict[str, Job] = {
     "prompt_stream_generate": streams.prompt_stream_generate,
     "label_documents_by_site": pages.label_documents_by_site,
 }
+
+
+def settings(name: str) -> dict[str, Any]:
+    """The settings that a job takes, with their defaults."""
+    return {p.name: p.default for p in list(inspect.signature(JOBS[name]).parameters.values())[2:]}
+
+
+def parse_settings(name: str, given: Iterable[str]) -> dict[str, Any]:
+    """``NAME=VALUE`` texts as arguments of a job.
+
+    Values are JSON (``5``, ``0.5``, ``["a.csv"]``); text needs no quotes.  A name that the job
+    doesn't take, or a value that isn't of its default's kind, is a ValueError.
+    """
+    known, found = settings(name), {}
+    for text in given:
+        key, equals, value = text.partition("=")
+        if not equals or key not in known:
+            raise ValueError(f"{name} takes {', '.join(known) or 'no settings'}; got {text!r}")
+        default = known[key]
+        if isinstance(default, str):
+            found[key] = value
+            continue
+        try:
+            found[key] = json.loads(value)
+        except json.JSONDecodeError:
+            raise ValueError(f"{key} needs a value such as {default!r}; got {value!r}") from None
+        number = isinstance(default, (int, float))
+        fits = type(found[key]) in ((int,) if isinstance(default, int) else (int, float)) if number else isinstance(found[key], list)
+        if not fits:
+            raise ValueError(f"{key} needs {'a number' if number else 'a list'}; got {value!r}")
+    return found

@@ -110,8 +110,8 @@ def robust_standardize_approx(spark: SparkSession, folder: str) -> DataFrame:
     return valid.select("measure_id", *cols, *[F.lit(centres[f]).alias("center_" + f) for f in FEATURES])
 
 
-def _given_centres(rec: ScaledRecords) -> list[list[float]]:
-    return _first_ids(rec.points, K)[1]
+def _given_centres(rec: ScaledRecords, k: int = K) -> list[list[float]]:
+    return _first_ids(rec.points, k)[1]
 
 
 def center_distances(spark: SparkSession, folder: str) -> DataFrame:
@@ -183,8 +183,8 @@ def weighted_sample(spark: SparkSession, folder: str) -> DataFrame:
     return picked.select(F.col("group").alias("breed_key"), "measure_id", "weight")
 
 
-def _kmeanspp_seeds(rec: ScaledRecords) -> list[dict]:
-    return seeding.kmeanspp(rec.points, K, SEED)
+def _kmeanspp_seeds(rec: ScaledRecords, k: int = K, seed: int = SEED) -> list[dict]:
+    return seeding.kmeanspp(rec.points, k, seed)
 
 
 def kmeanspp_init(spark: SparkSession, folder: str) -> DataFrame:
@@ -195,13 +195,14 @@ def kmeanspp_init(spark: SparkSession, folder: str) -> DataFrame:
                                  "cluster_id int, measure_id bigint, center array<double>, weight double")
 
 
-def _run_l1(spark: SparkSession, folder: str, job: str, start: str = "first") -> tuple[ScaledRecords, kmeans.KMeansResult]:
+def _run_l1(spark: SparkSession, folder: str, job: str, start: str = "first", k: int = K, max_iter: int = MAX_ITER,
+            seed: int = SEED) -> tuple[ScaledRecords, kmeans.KMeansResult]:
     rec = scaled_records(spark, folder)
     if start == "first":
-        initial = _given_centres(rec)
+        initial = _given_centres(rec, k)
     else:
-        initial = [s["x"] for s in _kmeanspp_seeds(rec)]
-    result = kmeans.fit(rec.points, initial, MAX_ITER)
+        initial = [s["x"] for s in _kmeanspp_seeds(rec, k, seed)]
+    result = kmeans.fit(rec.points, initial, max_iter)
     return rec, result
 
 
@@ -234,13 +235,13 @@ def _report_from_members(spark: SparkSession, members: DataFrame, result: kmeans
     )
 
 
-def kmeans_l1_measurements(spark: SparkSession, folder: str) -> DataFrame:
-    """Manhattan k-means (k = 3) on scaled height and weight; one row per cluster.
+def kmeans_l1_measurements(spark: SparkSession, folder: str, k: int = K, max_iter: int = MAX_ITER) -> DataFrame:
+    """Manhattan k-means on scaled height and weight; one row per cluster.
 
     Writes the rejected records, the per-record assignments and the final
     centres to a fresh run folder, and saves scales and centres as the current model.
     """
-    rec, result = _run_l1(spark, folder, "kmeans_l1_measurements")
+    rec, result = _run_l1(spark, folder, "kmeans_l1_measurements", k=k, max_iter=max_iter)
     members = _write_outputs(spark, folder, "kmeans_l1_measurements", rec, result)
     return _report_from_members(spark, members, result)
 
@@ -256,17 +257,17 @@ def cluster_centers(spark: SparkSession, folder: str) -> DataFrame:
         "cluster_id", F.col("dim").cast("int"), "value")
 
 
-def kmeans_l1_members(spark: SparkSession, folder: str) -> DataFrame:
+def kmeans_l1_members(spark: SparkSession, folder: str, k: int = K, max_iter: int = MAX_ITER) -> DataFrame:
     """Per-record cluster, scaled features and distance to the returned centre."""
-    rec, result = _run_l1(spark, folder, "kmeans_l1_members")
+    rec, result = _run_l1(spark, folder, "kmeans_l1_members", k=k, max_iter=max_iter)
     return kmeans.members(rec.points, result).select(
         F.col("id").alias("measure_id"), "cluster_id",
         F.col("x")[0].alias("scaled_height"), F.col("x")[1].alias("scaled_weight"), "distance")
 
 
-def kmeanspp_l1_measurements(spark: SparkSession, folder: str) -> DataFrame:
-    """Manhattan k-means seeded by k-means++ draws weighted by distance, seed 1."""
-    rec, result = _run_l1(spark, folder, "kmeanspp_l1_measurements", start="pp")
+def kmeanspp_l1_measurements(spark: SparkSession, folder: str, k: int = K, max_iter: int = MAX_ITER, seed: int = SEED) -> DataFrame:
+    """Manhattan k-means seeded by k-means++ draws weighted by distance."""
+    rec, result = _run_l1(spark, folder, "kmeanspp_l1_measurements", "pp", k, max_iter, seed)
     return kmeans.report(spark, rec.points, result)
 
 
@@ -343,9 +344,9 @@ def label_new_measurements(spark: SparkSession, folder: str, files: list[str] |
     return spark.read.parquet(path).drop("model")
 
 
-def kmeans_trace(spark: SparkSession, folder: str) -> DataFrame:
+def kmeans_trace(spark: SparkSession, folder: str, k: int = K, max_iter: int = MAX_ITER) -> DataFrame:
     """Per-iteration centres used, cluster sizes and distance totals."""
-    _, result = _run_l1(spark, folder, "kmeans_trace")
+    _, result = _run_l1(spark, folder, "kmeans_trace", k=k, max_iter=max_iter)
     return kmeans.trace_frame(spark, result)
 
 

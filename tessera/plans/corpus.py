@@ -40,28 +40,31 @@ def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return latest_lines(read_table(spark, folder, "verse_lines"))
 
 
-def _clean(spark: SparkSession, folder: str) -> DataFrame:
-    return cleaning.clean(_lines(spark, folder))
+def _clean(spark: SparkSession, folder: str, max_chars: int = MAX_BODY_CHARS, blocklist: Sequence[str] = BLOCKLIST) -> DataFrame:
+    return cleaning.clean(_lines(spark, folder), max_chars, blocklist)
 
 
 @dataclass
 class PreparedCorpus:
-    """The clean corpus and its vocabulary, persisted for reuse within a job."""
+    """The clean corpus and its vocabulary, persisted for reuse within a job, and the settings they were made with."""
 
     bodies: DataFrame
     freqs: DataFrame
     vocab: DataFrame
+    min_count: int = MIN_COUNT
+    max_chars: int = MAX_BODY_CHARS
 
     def release(self) -> None:
         for df in (self.vocab, self.freqs, self.bodies):
             df.unpersist()
 
 
-def prepare(spark: SparkSession, folder: str, min_count: int = MIN_COUNT) -> PreparedCorpus:
-    bodies = _clean(spark, folder).persist(StorageLevel.MEMORY_AND_DISK)
+def prepare(spark: SparkSession, folder: str, min_count: int = MIN_COUNT, max_chars: int = MAX_BODY_CHARS,
+            blocklist: Sequence[str] = BLOCKLIST) -> PreparedCorpus:
+    bodies = _clean(spark, folder, max_chars, blocklist).persist(StorageLevel.MEMORY_AND_DISK)
     freqs = vocabulary.token_frequencies(bodies).persist(StorageLevel.MEMORY_AND_DISK)
     vocab = vocabulary.build_vocabulary(freqs, min_count).persist(StorageLevel.MEMORY_AND_DISK)
-    return PreparedCorpus(bodies, freqs, vocab)
+    return PreparedCorpus(bodies, freqs, vocab, min_count, max_chars)
 
 
 def corpus_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,9 +98,9 @@ def filter_max_length(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.filter_max_length(filter_blocklist(spark, folder), MAX_BODY_CHARS)
 
 
-def clean_corpus(spark: SparkSession, folder: str) -> DataFrame:
+def clean_corpus(spark: SparkSession, folder: str, max_chars: int = MAX_BODY_CHARS, blocklist: Sequence[str] = BLOCKLIST) -> DataFrame:
     """(shard, line_no, body) of every line that passes all cleaning rules."""
-    return _clean(spark, folder)
+    return _clean(spark, folder, max_chars, blocklist)
 
 
 def char_tokenize(spark: SparkSession, folder: str) -> DataFrame:
@@ -187,7 +190,7 @@ def _stats(prep: PreparedCorpus, batch_size: int = BATCH_SIZE) -> DataFrame:
     sequences = prep.bodies.count()
     chars = prep.freqs.agg(
         F.coalesce(F.sum("freq"), F.lit(0)).cast("long").alias("characters"),
-        F.coalesce(F.sum(F.when(F.col("freq") < MIN_COUNT, F.col("freq"))), F.lit(0)).cast("long").alias("unknown"),
+        F.coalesce(F.sum(F.when(F.col("freq") < prep.min_count, F.col("freq"))), F.lit(0)).cast("long").alias("unknown"),
     ).first()
     row = (sequences, v, chars["characters"], chars["unknown"], batch_size,
            sequences // batch_size, -(-sequences // batch_size))
@@ -195,9 +198,10 @@ def _stats(prep: PreparedCorpus, batch_size: int = BATCH_SIZE) -> DataFrame:
                                         "batch_size int, steps_per_epoch bigint, batches_per_epoch bigint")
 
 
-def dataset_stats(spark: SparkSession, folder: str) -> DataFrame:
+def dataset_stats(spark: SparkSession, folder: str, min_count: int = MIN_COUNT, max_chars: int = MAX_BODY_CHARS,
+                  blocklist: Sequence[str] = BLOCKLIST, batch_size: int = BATCH_SIZE) -> DataFrame:
     """Sequences, vocabulary size, characters, unknown characters and batches per epoch."""
-    return _stats(prepare(spark, folder))
+    return _stats(prepare(spark, folder, min_count, max_chars, blocklist), batch_size)
 
 
 def training_settings_sweep(spark: SparkSession, folder: str, max_lens: Sequence[int] = SWEPT_LENGTHS,
@@ -230,10 +234,10 @@ def training_settings_sweep(spark: SparkSession, folder: str, max_lens: Sequence
         or_none("characters").alias("characters"), or_none("unknown").alias("unknown"))
 
 
-def shuffled_epochs(spark: SparkSession, folder: str) -> DataFrame:
-    """Three reproducible permutations of the clean corpus, cut into batches of 16."""
+def shuffled_epochs(spark: SparkSession, folder: str, epochs: int = EPOCHS, seed: int = SHUFFLE_SEED, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Reproducible permutations of the clean corpus, one for each epoch, cut into batches."""
     bodies = _clean(spark, folder).select(*KEY)
-    return batching.shuffled_epochs(bodies, EPOCHS, SHUFFLE_SEED, BATCH_SIZE).select(
+    return batching.shuffled_epochs(bodies, epochs, seed, batch_size).select(
         F.col("epoch").cast("int"), *KEY, "position", "batch_id", "slot")
 
 
@@ -296,22 +300,23 @@ def heavy_tokens_approx(spark: SparkSession, folder: str, share: float = HEAVY_S
     return freqs.where(F.col("freq") >= F.lit(share * total)).select("token", F.col("freq").alias("est_freq"))
 
 
-def _shuffled_batches(prep: PreparedCorpus, seed: int = SHUFFLE_SEED) -> DataFrame:
+def _shuffled_batches(prep: PreparedCorpus, seed: int = SHUFFLE_SEED, batch_size: int = BATCH_SIZE) -> DataFrame:
     encoded = encoding.encode(prep.bodies, prep.vocab).persist(StorageLevel.MEMORY_AND_DISK)
-    padded = batching.pad_to_batch_max(batching.shuffled_epochs(encoded, 1, seed, BATCH_SIZE))
+    padded = batching.pad_to_batch_max(batching.shuffled_epochs(encoded, 1, seed, batch_size))
     return padded.select(*KEY, "batch_id", "slot", *batching.shift("padded"))
 
 
-def prepare_training_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw verse to shuffled, encoded, padded and shifted batches of 16.
+def prepare_training_batches(spark: SparkSession, folder: str, min_count: int = MIN_COUNT, max_chars: int = MAX_BODY_CHARS,
+                             blocklist: Sequence[str] = BLOCKLIST, batch_size: int = BATCH_SIZE, seed: int = SHUFFLE_SEED) -> DataFrame:
+    """Raw verse to shuffled, encoded, padded and shifted batches.
 
     Writes the vocabulary, the batches and the dataset statistics to a fresh
     run folder and returns the batches as written.
     """
-    prep = prepare(spark, folder)
+    prep = prepare(spark, folder, min_count, max_chars, blocklist)
     out = RunFolder(spark, "prepare_training_batches", folder)
     out.write(prep.vocab, "vocabulary")
-    path = out.write(_shuffled_batches(prep), "batches")
-    out.write(_stats(prep), "dataset_stats")
+    path = out.write(_shuffled_batches(prep, seed, batch_size), "batches")
+    out.write(_stats(prep, batch_size), "dataset_stats")
     prep.release()
     return spark.read.parquet(path)

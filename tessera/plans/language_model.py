@@ -37,8 +37,8 @@ PREVIEW_HEAD_CHARS = 4
 class Fitted:
     """The clean corpus, its vocabulary, encoded bodies and order-2 counts."""
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.prep: PreparedCorpus = prepare(spark, folder)
+    def __init__(self, spark: SparkSession, folder: str, min_count: int = MIN_COUNT, max_chars: int = MAX_BODY_CHARS):
+        self.prep: PreparedCorpus = prepare(spark, folder, min_count, max_chars)
         self.encoded = encoding.encode(self.prep.bodies, self.prep.vocab).persist(StorageLevel.MEMORY_AND_DISK)
         self.counts = ngram.pair_counts(ngram.bigram_targets(self.encoded)).persist(StorageLevel.MEMORY_AND_DISK)
         self.vocab_size = self.prep.vocab.count()
@@ -116,7 +116,7 @@ def _candidates(fit: Fitted) -> tuple[DataFrame, DataFrame]:
 
 
 def _save(spark: SparkSession, root: str, fit: Fitted, counts: DataFrame, order: int, loss: float | None) -> str:
-    return model_store.save(spark, root, fit.prep.vocab, counts, order, MIN_COUNT, MAX_BODY_CHARS, loss)
+    return model_store.save(spark, root, fit.prep.vocab, counts, order, fit.prep.min_count, fit.prep.max_chars, loss)
 
 
 def _select_and_save(spark: SparkSession, folder: str) -> tuple[Fitted, DataFrame, int, DataFrame]:
@@ -165,8 +165,8 @@ def model_save_load(spark: SparkSession, folder: str) -> DataFrame:
     return saved.counts.select(F.element_at("context", 1).alias("context_id"), "token_id", "count", "context_total")
 
 
-def _train_and_save(spark: SparkSession, folder: str) -> tuple[Fitted, dict]:
-    fit = Fitted(spark, folder)
+def _train_and_save(spark: SparkSession, folder: str, min_count: int = MIN_COUNT, max_chars: int = MAX_BODY_CHARS) -> tuple[Fitted, dict]:
+    fit = Fitted(spark, folder, min_count, max_chars)
     loss = _loss_row(fit.counts, fit.vocab_size).first()
     _save(spark, job_dir(spark, "models/current", folder), fit, _as_context_array(fit.counts), ORDER, float(loss["loss"]))
     row = {"sequences": fit.prep.bodies.count(), "vocab_size": fit.vocab_size, "targets": loss["targets"],
@@ -174,9 +174,9 @@ def _train_and_save(spark: SparkSession, folder: str) -> tuple[Fitted, dict]:
     return fit, row
 
 
-def lm_train_save(spark: SparkSession, folder: str) -> DataFrame:
+def lm_train_save(spark: SparkSession, folder: str, min_count: int = MIN_COUNT, max_chars: int = MAX_BODY_CHARS) -> DataFrame:
     """Train the order-2 model from raw verse, save it as the current model, report its loss."""
-    _, row = _train_and_save(spark, folder)
+    _, row = _train_and_save(spark, folder, min_count, max_chars)
     return spark.createDataFrame([row], "sequences bigint, vocab_size int, targets bigint, loss double, perplexity double")
 
 
@@ -194,13 +194,14 @@ def sampling_model(spark: SparkSession, vocab: DataFrame, counts: DataFrame, ord
     return generation.Sampler(vocab, topk, order, k, max_rows)
 
 
-def generate_acrostic(spark: SparkSession, folder: str) -> DataFrame:
+def generate_acrostic(spark: SparkSession, folder: str, top_k: int = TOP_K, seed: int = generation.SEED,
+                      max_draws: int = generation.MAX_DRAWS) -> DataFrame:
     """One acrostic verse per distinct request, sampled from the order-2 model."""
     fit = Fitted(spark, folder)
-    model = sampling_model(spark, fit.prep.vocab, _as_context_array(fit.counts), ORDER, fit.vocab_size)
+    model = sampling_model(spark, fit.prep.vocab, _as_context_array(fit.counts), ORDER, fit.vocab_size, top_k)
     requests = distinct_requests(read_table(spark, folder, "verse_prompts")).select(
         "prompt_id", "head").persist(StorageLevel.MEMORY_AND_DISK)
-    verses = model.generate(requests.withColumn("sample_no", F.lit(0)))
+    verses = model.generate(requests.withColumn("sample_no", F.lit(0)), seed, max_draws)
     return verses.join(requests, "prompt_id").select("prompt_id", "head", "text", "truncated", "clauses")
 
 
