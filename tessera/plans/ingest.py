@@ -10,12 +10,15 @@ and a run that stops between any two writes is made good by the next one.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.text import MAX_BODY_CHARS, body_of, normalize_colons, strip_one_cr
 from tessera.operators.cleaning import rejection_reason
+from tessera.operators.joins import broadcast_if_small
 from tessera.session import RunFolder, job_dir
 from tessera.sources import measure_csv, shard_tables
 from tessera.sources.measurements import distinct_records
@@ -39,14 +42,18 @@ CLEAN = T.StructType([T.StructField("shard", T.StringType()), T.StructField("lin
                       T.StructField("made_from", T.LongType()), T.StructField("bucket", T.LongType())])
 QUARANTINE = T.StructType([*VERSIONS.fields[:5], T.StructField("reason", T.StringType()), T.StructField("made_from", T.LongType()), T.StructField("bucket", T.LongType())])
 
-MERGED = T.StructType([
-    T.StructField("record_key", T.StringType()),
-    T.StructField("source", T.StringType()),
+#: Parsed CSV lines, good and bad ones, and the files that they were read from.  ``version`` tells the runs apart.
+CSV_LINES = T.StructType([
+    T.StructField("file", T.StringType()),
+    T.StructField("line_no", T.IntegerType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("status", T.StringType()),
     T.StructField("breed", T.StringType()),
     T.StructField("height", T.DoubleType()),
     T.StructField("weight", T.DoubleType()),
-    T.StructField("origin", T.StringType()),
+    T.StructField("version", T.LongType()),
 ])
+CSV_FILES = T.StructType([T.StructField("file", T.StringType()), T.StructField("digest", T.StringType()), T.StructField("version", T.LongType())])
 
 
 # ---------------------------------------------------------------- CSV files
@@ -68,40 +75,54 @@ def measure_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return parsed.select(*measure_csv.OUTPUT_COLUMNS)
 
 
+def merged_files(spark: SparkSession, root: str) -> DataFrame:
+    """(file, digest, version) of the newest version of every CSV file merged under ``root``."""
+    files = shard_tables.read(spark, f"{root}/files", CSV_FILES)
+    if files is None:
+        return spark.createDataFrame([], CSV_FILES)
+    return files.groupBy("file").agg(F.max(F.struct("version", "digest")).alias("newest")).select("file", "newest.digest", "newest.version")
+
+
+def merge_csv_files(spark: SparkSession, raw: DataFrame, root: str) -> None:
+    """Parse the CSV files in ``raw`` (measure_csv columns) that are new or have changed, and add their lines under ``root``.
+
+    A file is told by its name, and its content by a digest of its lines.  Lines are only ever added, under a new version, and a
+    file's new version counts once it is listed, after its lines are written.  So a run that stops
+    leaves the earlier version in force, and merging the same files again writes nothing.
+    """
+    raw = raw.withColumn("file", F.coalesce("file", F.lit("")))
+    lines = F.sum(F.xxhash64("line_no", "line").cast("decimal(38,0)"))
+    found = raw.groupBy("file").agg(F.concat_ws(":", F.count(F.lit(1)), lines).alias("digest"))
+    changed = found.join(merged_files(spark, root), ["file", "digest"], "left_anti").persist()
+    if not changed.isEmpty():
+        version = F.lit(time.time_ns()).alias("version")
+        parsed = measure_csv.parse(raw.join(broadcast_if_small(changed.select("file")), "file", "left_semi"))
+        parsed.select(*CSV_LINES.names[:-1], version).write.mode("append").partitionBy("version").parquet(f"{root}/lines")
+        changed.select("file", "digest", version).write.mode("append").parquet(f"{root}/files")
+    changed.unpersist()
+
+
+def merged_csv_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The parsed lines of the newest version of every file under ``root``; those with a ``status`` other than ok are its quarantine."""
+    lines = shard_tables.read(spark, f"{root}/lines", CSV_LINES)
+    if lines is None:
+        return spark.createDataFrame([], CSV_LINES)
+    return lines.join(broadcast_if_small(merged_files(spark, root).select("file", "version")), ["file", "version"], "left_semi")
+
+
 def measurement_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert parsed CSV files and the typed measurements into one merged table.
+    """The typed measurements together with the good lines of all CSV files merged so far, one row per record.
 
-    The merged table is partitioned by origin ('table' for the typed
-    measurements, the file name for CSV rows).  A merge replaces exactly the
-    partitions of the files it parses (and the 'table' partition), so
-    merging the same files again changes nothing and a re-parsed file
-    replaces its earlier rows.
+    A changed file replaces its earlier lines.  Only CSV lines are stored, see :func:`merge_csv_files`; the
+    typed measurements are read where they are.
     """
-    root = job_dir(spark, "measurement_merge", folder)
-    raw = read_table(spark, folder, "measure_csv")
-    parsed = measure_csv.parse(raw).persist()
-    # One marker row per parsed file (null key), so a file's partitions are
-    # replaced even when it no longer has good or bad lines.
-    files = raw.select(F.col("file").alias("origin")).distinct()
-    quarantine = parsed.where(F.col("status") != "ok").select(
-        "file", "line_no", "line", F.col("status").alias("reason"), F.col("file").alias("origin"))
-    quarantine = quarantine.unionByName(files.select(
-        F.col("origin").alias("file"), F.lit(None).cast("int").alias("line_no"), F.lit(None).cast("string").alias("line"),
-        F.lit(None).cast("string").alias("reason"), "origin"))
-    shard_tables.replace_partitions(quarantine, f"{root}/quarantine", "origin")
-    csv_rows = parsed.where(F.col("status") == "ok").select(
-        F.concat(F.col("file"), F.lit("#"), F.col("line_no").cast("string")).alias("record_key"),
-        F.lit("csv").alias("source"), "breed", "height", "weight", F.col("file").alias("origin"))
-    markers = files.select(F.lit(None).cast("string").alias("record_key"), F.lit("csv").alias("source"),
-                           F.lit(None).cast("string").alias("breed"), F.lit(None).cast("double").alias("height"),
-                           F.lit(None).cast("double").alias("weight"), "origin")
+    root = job_dir(spark, "measurement_merge/files", folder)
+    merge_csv_files(spark, read_table(spark, folder, "measure_csv"), root)
+    csv_rows = merged_csv_lines(spark, root).where(F.col("status") == "ok").select(
+        F.concat("file", F.lit("#"), F.col("line_no").cast("string")).alias("record_key"), F.lit("csv").alias("source"), "breed", "height", "weight")
     table_rows = distinct_records(read_table(spark, folder, "measurements")).select(
-        F.col("measure_id").cast("string").alias("record_key"), F.lit("table").alias("source"),
-        "breed", "height", "weight", F.lit("table").alias("origin"))
-    shard_tables.replace_partitions(table_rows.unionByName(csv_rows).unionByName(markers), f"{root}/merged", "origin")
-    parsed.unpersist()
-    merged = spark.read.schema(MERGED).parquet(f"{root}/merged").where(F.col("record_key").isNotNull())
-    return merged.select("record_key", "source", "breed", "height", "weight")
+        F.col("measure_id").cast("string").alias("record_key"), F.lit("table").alias("source"), "breed", "height", "weight")
+    return table_rows.unionByName(csv_rows).where(F.col("record_key").isNotNull())
 
 
 # ---------------------------------------------------------------- verse lines

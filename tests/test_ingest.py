@@ -78,6 +78,29 @@ def test_reparsed_file_replaces_its_rows(spark, tmp_path):
         assert sorted(r["record_key"] for r in got) == expected
 
 
+def test_merge_adds_changed_files_only_and_survives_a_stop(spark, tmp_path):
+    root = str(tmp_path / "merged")
+
+    def merge(**files):
+        rows = [(name, i, line) for name, lines in files.items() for i, line in enumerate(["breed,height,weight", *lines])]
+        ingest.merge_csv_files(spark, spark.createDataFrame(rows, MEASURE_CSV), root)
+
+    def held():
+        return sorted((r["file"], r["line_no"], r["status"]) for r in ingest.merged_csv_lines(spark, root).collect())
+
+    assert held() == []
+    merge(a=["Pug,1,2", "Pug,x,2"], b=["Pug,3,4"])
+    first = [("a", 1, "ok"), ("a", 2, "bad_number"), ("b", 1, "ok")]
+    assert held() == first
+    merge(a=["Pug,1,2", "Pug,x,2"])
+    assert held() == first and spark.read.parquet(f"{root}/lines").select("version").distinct().count() == 1
+    # What a run leaves that stopped before it listed its files.
+    spark.createDataFrame([("a", 9, "", "ok", "", 0.0, 0.0, 9)], ingest.CSV_LINES).write.mode("append").partitionBy("version").parquet(f"{root}/lines")
+    assert held() == first
+    merge(b=[], c=["Pug,5,6"])
+    assert held() == [*first[:2], ("c", 1, "ok")]
+
+
 def test_files_and_table_are_clustered_from_a_random_start(spark, table_folder):
     """Three far groups: the converged clusters are the groups, whatever the start, unless two starts share one."""
     groups = [(10, 10), (500, 20), (20, 900)]
