@@ -64,3 +64,18 @@ def test_repeated_rows_missing_ids_and_empty_table(spark):
     found = rp.without_repeated_passages(docs, length=32)
     assert sorted((r.doc_id or 0, r.n_bytes, r.n_removed) for r in found.collect()) == [(0, 0, 0), (0, 39, 0), (1, 69, 69), (1, 69, 69), (2, 5, 0)]
     assert rp.without_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_many_spans_of_few_texts_are_joined_by_a_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(rp, "BROADCAST_SPANS", 3)
+    texts = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "row long, text string")
+    spans = spark.createDataFrame([(1, [1, 2]), (2, [3, 4])], "row long, spans array<int>")
+    for some, sent in ((spans, False), (spans.where("row = 1"), True)):
+        joined = rp.with_spans(texts, some, "spans", "left")
+        assert ("strategy=broadcast" in joined._jdf.queryExecution().logical().toString()) == sent
+        assert {r.row: r.spans for r in joined.collect()} == {1: [1, 2], 2: None if sent else [3, 4], 3: None}
+
+
+def test_result_is_the_same_without_broadcasts(spark, monkeypatch):
+    monkeypatch.setattr(rp, "BROADCAST_SPANS", 0)
+    test_equals_a_count_of_all_strings(spark, 2, 40)
