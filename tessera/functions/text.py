@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ def strip_one_cr(line: Column) -> Column:
 
 def normalize_colons(line: Column) -> Column:
     """Every full-width colon replaced by an ASCII colon."""
-    return F.translate(line, FULL_WIDTH_COLON, COLON)
+    return F.replace(line, F.lit(FULL_WIDTH_COLON), F.lit(COLON))
 
 
 def colon_count(line: Column) -> Column:
@@ -43,7 +43,11 @@ def body_of(line: Column) -> Column:
 
 
 def is_blocked(body: Column, blocklist: Sequence[str] = BLOCKLIST) -> Column:
-    return reduce(Column.__or__, [body.contains(w) for w in blocklist], F.lit(False))
+    """Whether ``body`` contains a blocklisted text.
+
+    One pattern for all of them, so that Spark, which puts the expression for ``body`` in place of the column, works it out once.
+    """
+    return body.rlike("|".join(map(re.escape, blocklist))) if blocklist else F.lit(False)
 
 
 def code_points(text: Column) -> Column:
