@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import code_points
 from tessera.operators.joins import broadcast_if_small
-from tessera.operators.vocabulary import CLS, PAD, SEP, UNK
+from tessera.operators.vocabulary import CLS, PAD, SEP, UNK, token_occurrences
 
 KEY = ["shard", "line_no"]
 SEQ_LEN = 64
@@ -26,8 +26,7 @@ PAGE_BITS = 8
 
 def token_ids(bodies: DataFrame, vocab: DataFrame) -> DataFrame:
     """(shard, line_no, pos, token, token_id); unknown tokens get the [UNK] id."""
-    occ = bodies.select(*KEY, F.posexplode(code_points(F.col("body"))).alias("pos", "token"))
-    return occ.join(broadcast_if_small(vocab), "token", "left").select(
+    return token_occurrences(bodies).join(broadcast_if_small(vocab), "token", "left").select(
         *KEY, "pos", "token", F.coalesce(F.col("token_id"), F.lit(UNK)).cast("int").alias("token_id"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tessera.operators import cleaning
+from tessera.operators import cleaning, vocabulary
 
 
 def test_a_longer_blocklist_does_not_repeat_the_work_on_a_line(spark):
@@ -20,3 +20,11 @@ def test_a_longer_blocklist_does_not_repeat_the_work_on_a_line(spark):
 def test_blocked_texts_are_taken_literally(spark, blocklist, kept):
     lines = spark.createDataFrame([("a", i, f"t\uff1a{b}") for i, b in enumerate(["b|c", "b.", "b", ""])], "shard string, line_no int, line string")
     assert {r.body for r in cleaning.clean(lines, blocklist=blocklist).collect()} == kept
+
+
+def test_characters_are_counted_before_the_shuffle_whatever_the_number_of_shards(spark):
+    bodies = spark.createDataFrame([(f"s{i:03}", 5 - i % 3, "x\U00020000x" if i else "\0yx") for i in reversed(range(300))] + [(None, None, "y"), (None, 7, "zy"), ("s", 1, None)],
+                                   "shard string, line_no int, body string").coalesce(1)
+    found = vocabulary.token_frequencies(bodies)
+    assert {tuple(r) for r in found.collect()} == {("x", 599, "s000", 5, 2), ("\U00020000", 299, "s001", 4, 1), ("\0", 1, "s000", 5, 0), ("y", 3, None, 7, 1), ("z", 1, None, 7, 0)}
+    assert "shard" not in "".join(line for line in found._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line)
