@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions.text import TERMINATORS
-from tessera.operators import generation
+from tessera.operators import generation, ngram
 from tessera.plans import language_model as lm
 from tests.conftest import data_dir
 
@@ -75,7 +75,7 @@ def test_vocabulary_without_terminator_is_rejected(spark, fitted):
 @pytest.mark.parametrize("order", [1, 2, 3])
 def test_join_path_equals_broadcast_path(spark, fitted, order):
     fit, _ = fitted
-    counts = lm._with_totals(lm._order_counts(fit.encoded, [order]).drop("n"))
+    counts = lm._with_totals(ngram.order_counts(fit.encoded, [order]).drop("n"))
     small = lm.sampling_model(spark, fit.prep.vocab, counts, order, fit.vocab_size)
     large = lm.sampling_model(spark, fit.prep.vocab, counts, order, fit.vocab_size, max_rows=0)
     assert small.model is not None and large.model is None
