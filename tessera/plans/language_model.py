@@ -90,14 +90,11 @@ def lm_cross_entropy(spark: SparkSession, folder: str) -> DataFrame:
 def lm_loss_by_shard(spark: SparkSession, folder: str) -> DataFrame:
     """Per source file: sequences, targets, mean loss and unknown characters."""
     fit = Fitted(spark, folder)
-    per_shard = (
-        ngram.bigram_targets(fit.encoded, keep=["shard"])
-        .groupBy("shard", "context_id", "token_id").agg(F.count(F.lit(1)).alias("n"))
-    )
-    scored = per_shard.join(broadcast_if_small(fit.counts), ["context_id", "token_id"]).select(
-        "shard", "n", (F.col("n") * -F.log(ngram.smoothed_prob(F.col("count"), F.col("context_total"), fit.vocab_size))).alias("nll"))
+    # Looked up where the bodies stand: a count by shard and pair would be nearly as long as the corpus if files are many.
+    scored = ngram.bigram_targets(fit.encoded, keep=["shard"]).join(broadcast_if_small(fit.counts), ["context_id", "token_id"]).select(
+        "shard", (-F.log(ngram.smoothed_prob(F.col("count"), F.col("context_total"), fit.vocab_size))).alias("nll"))
     losses = scored.groupBy("shard").agg(
-        F.sum("n").cast("long").alias("targets"), (F.sum("nll") / F.sum("n")).alias("loss"))
+        F.count(F.lit(1)).alias("targets"), F.avg("nll").alias("loss"))
     sizes = fit.encoded.groupBy("shard").agg(
         F.count(F.lit(1)).alias("sequences"),
         F.sum(F.size(F.filter("ids", lambda i: i == F.lit(1)))).cast("long").alias("unknown"))
