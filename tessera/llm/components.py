@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_dir
+from tessera.session import checkpoint_dir, free_finished
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -35,5 +35,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if state == before:
             break
         before = state
+        free_finished(edges.sparkSession)
     roots = pairs.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("component"))
     return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).union(roots)

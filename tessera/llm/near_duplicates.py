@@ -15,7 +15,8 @@ shingles reaches a threshold.  Every pair that does is found:
   entry with all of them.
 * Documents under one entry are first compared with the one that has most common shingles, in a few rounds
   with another one each, which merges groups of near copies at a linear cost.
-  Only pairs still in different components are compared after that.
+  That settles all pairs with this one there, so it leaves the entry. Only pairs still in different components are
+  compared after that, under the first of the entries that follow each other in both sets.
 * A pair is compared by parity bits first.  Every shingle flips one bit of its
   set's sketch, so two sets differ in at least as many shingles as their sketches
   do in bits.  A short form of the sketch is compared within the join, the whole
@@ -26,6 +27,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -46,9 +48,9 @@ COMMON_FROM = 50
 MOST_COMMON = 4_000_000
 #: Rounds of comparing the documents under an entry with one of them.
 ROUNDS = 2
-#: 64-bit words of the short sketch that joins compare.
-MARKS = 4
-MARK_COLUMNS = [f"mark{i}" for i in range(MARKS)]
+#: 64-bit words of the short sketch that joins with one document compare, and of the one for all pairs under an entry.
+MARKS, PAIR_MARKS = 4, 16
+MARK_COLUMNS, PAIR_MARK_COLUMNS = [f"mark{i}" for i in range(MARKS)], [f"pair_mark{i}" for i in range(PAIR_MARKS)]
 
 
 def set_key(s: np.ndarray) -> tuple[int, int, int]:
@@ -57,8 +59,8 @@ def set_key(s: np.ndarray) -> tuple[int, int, int]:
 
 
 def sketch(s: np.ndarray) -> np.ndarray:
-    """Parity bits of a shingle set, as 64-bit words: two to four bits a shingle, and at least ``MARKS`` words."""
-    bits = max(64 * MARKS, 2 << len(s).bit_length())
+    """Parity bits of a shingle set, as 64-bit words: two to four bits a shingle, and at least ``PAIR_MARKS`` words."""
+    bits = max(64 * PAIR_MARKS, 2 << len(s).bit_length())
     at = (s & np.uint64(bits - 1)).astype(np.int64)
     return np.packbits(np.bincount(at, minlength=bits).astype(np.uint8) & 1).view(np.uint64)
 
@@ -82,10 +84,10 @@ def _set_keys(k: int):
         for batch in batches:
             for part in text_slices(batch):
                 n, k1, k2, sketches = zip(*((*set_key(s), sketch(s)) for s in shingle_sets(words_of(part.column("text")), k)), strict=True)
-                marks = np.array([folded(x, MARKS) for x in sketches]).T
+                marks = np.array([folded(x, PAIR_MARKS) for x in sketches]).T
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(n, pa.int64()), *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (k1, k2, *marks)), pa.array([x.tobytes() for x in sketches], pa.binary())],
-                    ["id", "n_shingles", "k1", "k2", *MARK_COLUMNS, "sketch"])
+                    ["id", "n_shingles", "k1", "k2", *PAIR_MARK_COLUMNS, "sketch"])
 
     return run
 
@@ -195,6 +197,39 @@ def _similar(k: int, similarity: Fraction):
     return run
 
 
+def may_link(a: str, b: str, marks: list[str], similarity: Fraction) -> Column:
+    """Whether the sizes and marks of two rows allow a link; joins test it before they make a row."""
+    both = F.col(f"{a}.n") + F.col(f"{b}.n")
+    differing = sum((F.bit_count(F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}"))) for x in marks), F.lit(0))
+    sizes_fit = F.least(f"{a}.n", f"{b}.n") * similarity.denominator >= F.greatest(f"{a}.n", f"{b}.n") * similarity.numerator
+    return sizes_fit & (differing * (similarity.denominator + similarity.numerator) <= both * (similarity.denominator - similarity.numerator))
+
+
+def leader(turn: int) -> Column:
+    """The row that all others under its entry are compared with in a round."""
+    return F.min(F.struct("rare", F.xxhash64(F.lit(turn), "node").alias("rank"), "node", "n", "part", *MARK_COLUMNS)).over(Window.partitionBy("entry"))
+
+
+def still_open(lists: DataFrame, turn: int) -> DataFrame:
+    """``lists`` after a round: without its leaders, and without entries whose other rows are all in one part."""
+    low, high = (f("part").over(Window.partitionBy("entry")) for f in (F.min, F.max))
+    return (lists.withColumn("leader", leader(turn)).where("node <> leader.node").drop("leader")
+            .withColumn("low", low).withColumn("high", high).where("low < high").drop("low", "high"))
+
+
+def open_pairs(lists: DataFrame, marks: DataFrame, similarity: Fraction) -> DataFrame:
+    """(a, b) of different parts that meet under an entry of ``lists`` and may link, by the ``marks`` of each node.
+
+    Near copies meet under very many entries. Where the entry before is the same for both, they have met there,
+    so the pair is made only where it differs; a pair can still come more than once.
+    """
+    earlier = F.lag("entry").over(Window.partitionBy("node").orderBy("entry"))
+    rows = lists.select("entry", "node", "n", "part", earlier.alias("earlier")).join(marks, "node")
+    apart = (F.col("l.part") < F.col("r.part")) & F.coalesce(F.col("l.earlier") != F.col("r.earlier"), F.lit(True))
+    return (rows.alias("l").join(rows.alias("r"), (F.col("l.entry") == F.col("r.entry")) & apart & may_link("l", "r", PAIR_MARK_COLUMNS, similarity))
+            .select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")))
+
+
 def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", k: int = SHINGLE_WORDS,
                               similarity: Fraction = SIMILARITY, common_from: int = COMMON_FROM) -> DataFrame:
     """(id, n_shingles, component_id) for every row of ``docs``.
@@ -209,10 +244,11 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         raise ValueError("the similarity must be from 4/5 to 1")
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    keyed = docs.mapInArrow(_set_keys(k), f"id long, n_shingles long, k1 long, k2 long, {', '.join(f'{x} long' for x in MARK_COLUMNS)}, sketch binary").checkpoint()
+    keyed = docs.mapInArrow(_set_keys(k), f"id long, n_shingles long, k1 long, k2 long, {', '.join(f'{x} long' for x in PAIR_MARK_COLUMNS)}, sketch binary").checkpoint()
     named = keyed.where("id is not null and n_shingles > 0")
     nodes = named.groupBy("n_shingles", "k1", "k2").agg(F.min("id").alias("node"))
-    members = named.join(nodes, ["n_shingles", "k1", "k2"]).select("id", "node", F.col("n_shingles").alias("n"), *MARK_COLUMNS).distinct().checkpoint()
+    marks = [reduce(Column.bitwiseXOR, map(F.col, PAIR_MARK_COLUMNS[i::MARKS])).alias(x) for i, x in enumerate(MARK_COLUMNS)]
+    members = named.join(nodes, ["n_shingles", "k1", "k2"]).select("id", "node", F.col("n_shingles").alias("n"), *marks).distinct().checkpoint()
     sketches = keyed.select("id", "sketch").join(members.where("id = node"), "id").select("node", "n", "sketch").dropDuplicates(["node"])
 
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs.where("id is not null"), k, similarity, common_from))
@@ -234,29 +270,19 @@ def near_duplicate_components(docs: DataFrame, id_col: str = "doc_id", text_col:
         return (near.join(texts.withColumnRenamed("id", "a"), "a").join(texts.withColumnsRenamed({"id": "b", "text": "text_b"}), "b")
                 .mapInArrow(_similar(k, similarity), "a long, b long").checkpoint())
 
-    def may_link(a: str, b: str) -> Column:
-        """Whether the sizes and marks of two rows allow a link; joins test it before they make a row."""
-        both = F.col(f"{a}.n") + F.col(f"{b}.n")
-        differing = sum((F.bit_count(F.col(f"{a}.{x}").bitwiseXOR(F.col(f"{b}.{x}"))) for x in MARK_COLUMNS), F.lit(0))
-        sizes_fit = F.least(f"{a}.n", f"{b}.n") * similarity.denominator >= F.greatest(f"{a}.n", f"{b}.n") * similarity.numerator
-        return sizes_fit & (differing * (similarity.denominator + similarity.numerator) <= both * (similarity.denominator - similarity.numerator))
-
     links, compared = None, None
     for turn in range(ROUNDS):
-        leader = F.min(F.struct("rare", F.xxhash64(F.lit(turn), "node").alias("rank"), "node", "n", "part", *MARK_COLUMNS)).over(Window.partitionBy("entry"))
-        led = open_lists.withColumn("r", leader).alias("l").where((F.col("l.part") != F.col("r.part")) & may_link("l", "r"))
+        led = open_lists.withColumn("r", leader(turn)).alias("l").where((F.col("l.part") != F.col("r.part")) & may_link("l", "r", MARK_COLUMNS, similarity))
         pairs = led.select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")).distinct()
         pairs = (pairs if compared is None else pairs.join(compared, ["a", "b"], "left_anti")).checkpoint()
         compared = pairs if compared is None else compared.union(pairs)
         links = linked(pairs) if links is None else links.union(linked(pairs))
         parts = connected_components(links)
-        placed = open_lists.drop("part").join(parts, "node", "left").select("entry", "node", "n", "rare", *MARK_COLUMNS, F.coalesce("component", "node").alias("part")).repartition("entry")
-        split = placed.groupBy("entry").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("entry")
-        open_lists = placed.join(split, "entry").checkpoint()
+        placed = open_lists.drop("part").join(parts, "node", "left").select("entry", "node", "n", "rare", *MARK_COLUMNS, F.coalesce("component", "node").alias("part"))
+        open_lists = still_open(placed, turn).checkpoint()
         free_finished(docs.sparkSession)
-    left, right = open_lists.alias("l"), open_lists.alias("r")
-    rest = (left.join(right, (F.col("l.entry") == F.col("r.entry")) & (F.col("l.part") < F.col("r.part")) & may_link("l", "r"))
-            .select(F.greatest("l.node", "r.node").alias("a"), F.least("l.node", "r.node").alias("b")).distinct().join(compared, ["a", "b"], "left_anti"))
+    rest = open_pairs(open_lists, keyed.select(F.col("id").alias("node"), *PAIR_MARK_COLUMNS).dropDuplicates(["node"]), similarity)
+    rest = rest.distinct().join(compared, ["a", "b"], "left_anti")
     parts = connected_components(links.union(linked(rest)))
 
     found = members.join(parts, "node", "left").groupBy("id").agg(F.min(F.coalesce("component", "node")).alias("component_id"))

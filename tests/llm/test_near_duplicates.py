@@ -7,7 +7,7 @@ import re
 
 import pytest
 
-from tessera.llm.near_duplicates import near_duplicate_components
+from tessera.llm.near_duplicates import PAIR_MARK_COLUMNS, SIMILARITY, near_duplicate_components, open_pairs, still_open
 
 
 def brute_force(rows: list[tuple]) -> dict[int, tuple[int, int]]:
@@ -67,3 +67,16 @@ def test_odd_tables(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, node string, id int")
     got = sorted((r["doc_id"] or 0, r["component_id"]) for r in near_duplicate_components(df).collect())
     assert got == [(0, None), (3, 3), (3, 3), (7, 3)]
+
+
+def test_pairs_that_meet_under_many_entries_are_made_once(spark):
+    rows = [(entry, node) for entry in range(30) for node in (1, 2, 3)] + [(40, 1), (40, 4), (41, 3), (41, 4), (50, 2), (50, 3)]
+    lists = spark.createDataFrame(rows, "entry long, node long").selectExpr("*", "100L n", "node part")
+    marks = spark.range(1, 5).selectExpr("id node", *(f"0L {x}" for x in PAIR_MARK_COLUMNS))
+    assert sorted(map(tuple, open_pairs(lists, marks, SIMILARITY).collect())) == [(2, 1), (3, 1), (3, 2), (3, 2), (4, 1), (4, 3)]
+
+
+def test_a_round_settles_its_leader_and_merged_entries(spark):
+    rows = [(1, 1, 1), (1, 2, 2), (2, 1, 1), (2, 2, 2), (2, 3, 3), (3, 1, 1), (3, 2, 2), (3, 3, 2)]
+    lists = spark.createDataFrame(rows, "entry long, node long, part long").selectExpr("*", "100L n", "node rare", *(f"0L mark{i}" for i in range(4)))
+    assert sorted((r.entry, r.node) for r in still_open(lists, 0).collect()) == [(2, 2), (2, 3)]
