@@ -79,3 +79,11 @@ def test_many_spans_of_few_texts_are_joined_by_a_shuffle(spark, monkeypatch):
 def test_result_is_the_same_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(rp, "BROADCAST_SPANS", 0)
     test_equals_a_count_of_all_strings(spark, 2, 40)
+
+
+def test_finished_steps_are_freed_before_texts_are_joined(spark, monkeypatch):
+    freed = []
+    monkeypatch.setattr(rp, "free_finished", freed.append)
+    texts = spark.createDataFrame([(1, "a")], "row long, text string")
+    rp.with_spans(texts, spark.createDataFrame([(1, [1, 2])], "row long, spans array<int>"), "spans")
+    assert freed == [spark]
