@@ -87,3 +87,25 @@ def test_finished_steps_are_freed_before_texts_are_joined(spark, monkeypatch):
     texts = spark.createDataFrame([(1, "a")], "row long, text string")
     rp.with_spans(texts, spark.createDataFrame([(1, [1, 2])], "row long, spans array<int>"), "spans")
     assert freed == [spark]
+
+
+def test_texts_that_repeat_nothing_are_not_joined_with_spans(spark, monkeypatch):
+    joined = []
+
+    def with_spans(texts, *args, join=rp.with_spans):
+        joined.append(texts.count())
+        return join(texts, *args)
+
+    monkeypatch.setattr(rp, "with_spans", with_spans)
+    rng = np.random.default_rng(5)
+    alone = ["".join(rng.choice(list("abcdefgh"), 90)) for _ in range(300)]
+    texts = [*alone, alone[0] + "x" + alone[1][:60], alone[2][20:70] + alone[3]]
+    found = rp.without_repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), length=32)
+    assert [(r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in sorted(found.collect())] == by_hand(texts, 32)
+    assert len(joined) == 2 and max(joined) <= 10
+
+
+def test_marks_miss_no_text_with_spans(spark):
+    texts = spark.range(-2000, 2000).selectExpr("xxhash64(id) row", "id")
+    found = rp.marked(texts, texts.where("id % 4 = 0").select("row")).groupBy((texts.id % 4 == 0).alias("has")).agg({"marked": "min", "*": "count"})
+    assert {r.has: r[1:] for r in found.collect()} == {True: (True, 1000), False: (False, 3000)}
